@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import diff_seconds, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
-from .quality import load_clean
+from .quality import FEEDS_SQL, load_clean
 
 # Order of event types at the same instant: deployment, then ride, then pickup.
 TYPE_RANK = {"deployments": 0, "rides": 1, "pickups": 2}
@@ -307,3 +307,152 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events set aside per event type and anomaly reason, kept included."""
     _, lab = _labelled(spark, data_dir)
     return summarize_anomalies(lab)
+
+
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.  It
+# labels boundaries with lag/lead over deployments and pickups only, and places
+# rides with ASOF joins on a single ordering key, a different route to the
+# same answer.  okey orders events of one vehicle by time, then type.
+
+
+
+TIMELINE_CTES = """
+events AS (
+  SELECT vehicle_id, 'deployments' AS event_type, task_id AS event_id,
+         time_task_resolved AS event_time, 0 AS type_rank FROM clean_deployments
+  UNION ALL SELECT vehicle_id, 'pickups', task_id, time_task_created, 2 FROM clean_pickups
+  UNION ALL SELECT vehicle_id, 'rides', ride_id, time_ride_start, 1 FROM clean_rides),
+keyed AS (SELECT *, epoch_us(event_time) * 4 + type_rank AS okey FROM events),
+bounds AS (
+  SELECT *, lag(event_type) OVER w AS prev_type, lag(event_id) OVER w AS prev_id,
+         lead(event_type) OVER w AS next_type, lead(event_id) OVER w AS next_id,
+         count(*) FILTER (WHERE event_type = 'deployments') OVER (w ROWS UNBOUNDED PRECEDING) AS deps_so_far
+  FROM keyed WHERE event_type <> 'rides'
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_time, type_rank, event_id)),
+last_bound AS (SELECT * FROM bounds QUALIFY row_number() OVER (PARTITION BY vehicle_id, okey ORDER BY event_id DESC) = 1),
+first_bound AS (SELECT * FROM bounds QUALIFY row_number() OVER (PARTITION BY vehicle_id, okey ORDER BY event_id) = 1),
+last_dep AS (SELECT * FROM bounds WHERE event_type = 'deployments'
+             QUALIFY row_number() OVER (PARTITION BY vehicle_id, okey ORDER BY event_id DESC) = 1),
+first_pick AS (SELECT * FROM bounds WHERE event_type = 'pickups'
+               QUALIFY row_number() OVER (PARTITION BY vehicle_id, okey ORDER BY event_id) = 1),
+ride_ctx AS (
+  SELECT r.*, pb.event_type AS prev_type, pb.event_id AS prev_id,
+         nb.event_type AS next_type, nb.event_id AS next_id, ld.event_id AS dep_id
+  FROM keyed r
+  ASOF LEFT JOIN last_bound pb ON r.vehicle_id = pb.vehicle_id AND r.okey > pb.okey
+  ASOF LEFT JOIN first_bound nb ON r.vehicle_id = nb.vehicle_id AND r.okey < nb.okey
+  ASOF LEFT JOIN last_dep ld ON r.vehicle_id = ld.vehicle_id AND r.okey > ld.okey
+  WHERE r.event_type = 'rides'),
+status_rows AS (
+  SELECT vehicle_id, event_type, event_id, event_time,
+         CASE WHEN dep_id IS NULL THEN 'no_deployment'
+              WHEN prev_type = 'pickups' THEN 'after_pickup'
+              WHEN next_type = 'deployments' THEN 'superseded' ELSE 'kept' END AS status,
+         prev_id, next_type, next_id
+  FROM ride_ctx
+  UNION ALL
+  SELECT vehicle_id, event_type, event_id, event_time,
+         CASE WHEN event_type = 'pickups' AND deps_so_far = 0 THEN 'no_deployment'
+              WHEN event_type = 'pickups' AND prev_type = 'pickups' THEN 'repeated_pickup'
+              WHEN event_type = 'deployments' AND next_type = 'deployments' THEN 'superseded'
+              ELSE 'kept' END,
+         prev_id, next_type, next_id
+  FROM bounds),
+event_status AS (
+  SELECT vehicle_id, event_type, event_id, event_time, status,
+         CASE WHEN status = 'kept' THEN
+              CASE WHEN event_type = 'deployments' THEN event_id ELSE prev_id END END AS deployment_id,
+         CASE WHEN status = 'kept' THEN
+              CASE WHEN event_type = 'pickups' THEN event_id
+                   WHEN next_type = 'pickups' THEN next_id END END AS pickup_id
+  FROM status_rows),
+ride_measures AS (
+  SELECT *, 2 * 6371000.0 * atan2(sqrt(a), sqrt(1 - a)) AS distance,
+         epoch_us(time_ride_end) // 1000000 - epoch_us(time_ride_start) // 1000000 AS ride_duration
+  FROM (SELECT *, CASE WHEN a0 > 1 THEN 1.0 ELSE a0 END AS a FROM (
+    SELECT *, pow(sin(radians(end_lat - start_lat) / 2), 2)
+              + cos(radians(start_lat)) * cos(radians(end_lat))
+                * pow(sin(radians(end_lng - start_lng) / 2), 2) AS a0
+    FROM clean_rides))),
+cycle_rides AS (
+  SELECT r.ride_id, r.vehicle_id, p.qr_code, s.deployment_id, s.pickup_id,
+         r.time_ride_start AS time_ride_started, r.time_ride_end AS time_ride_ended,
+         r.start_lat AS start_latitude, r.end_lat AS end_latitude,
+         r.start_lng AS start_longitude, r.end_lng AS end_longitude, r.gross_amount, r.distance
+  FROM event_status s JOIN ride_measures r ON s.event_id = r.ride_id
+  LEFT JOIN clean_pickups p ON p.task_id = s.pickup_id
+  WHERE s.event_type = 'rides' AND s.status = 'kept'),
+cycles AS (
+  SELECT d.vehicle_id, d.task_id AS deployment_id, p.qr_code,
+         d.time_task_created AS time_deployment_created, d.time_task_resolved AS time_cycle_started,
+         p.time_task_created AS time_cycle_ended, p.time_task_resolved AS time_pickup_done,
+         CAST(coalesce(r.n, 0) AS BIGINT) AS total_rides, r.amount AS total_amount,
+         r.dist AS total_distance,
+         epoch_us(p.time_task_created) // 1000000 - epoch_us(d.time_task_resolved) // 1000000 AS cycle_duration,
+         epoch_us(d.time_task_resolved) // 1000000 - epoch_us(d.time_task_created) // 1000000 AS deployment_duration,
+         epoch_us(p.time_task_resolved) // 1000000 - epoch_us(p.time_task_created) // 1000000 AS pickup_duration
+  FROM event_status s JOIN clean_deployments d ON s.event_id = d.task_id
+  LEFT JOIN clean_pickups p ON p.task_id = s.pickup_id
+  LEFT JOIN (SELECT deployment_id, count(*) AS n, sum(gross_amount) AS amount, sum(distance) AS dist
+             FROM cycle_rides GROUP BY deployment_id) r ON r.deployment_id = d.task_id
+  WHERE s.event_type = 'deployments' AND s.status = 'kept')
+"""
+
+CYCLE_BASE_SQL = f"WITH {FEEDS_SQL}, {TIMELINE_CTES}"
+
+VEHICLE_TIMELINE_SQL = CYCLE_BASE_SQL + """
+SELECT vehicle_id, event_type, event_id, event_time,
+       row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time, type_rank, event_id) AS position
+FROM events"""
+
+TIMELINE_FILLS_SQL = CYCLE_BASE_SQL + """
+SELECT e.vehicle_id, e.event_type, e.event_id, e.event_time,
+       CASE WHEN e.event_type = 'deployments' THEN e.event_id ELSE d.event_id END AS deployment_id,
+       CASE WHEN e.event_type = 'deployments' THEN e.event_time ELSE d.event_time END AS time_cycle_started,
+       CASE WHEN e.event_type = 'pickups' THEN e.event_id ELSE p.event_id END AS pickup_id,
+       CASE WHEN e.event_type = 'pickups' THEN cp.qr_code ELSE pp.qr_code END AS qr_code,
+       CASE WHEN e.event_type = 'pickups' THEN e.event_time ELSE p.event_time END AS time_cycle_ended,
+       CASE WHEN e.event_type = 'rides' THEN b.event_type ELSE e.event_type END AS previous_boundary_type
+FROM keyed e
+ASOF LEFT JOIN last_dep d ON e.vehicle_id = d.vehicle_id AND e.okey > d.okey
+ASOF LEFT JOIN first_pick p ON e.vehicle_id = p.vehicle_id AND e.okey < p.okey
+ASOF LEFT JOIN last_bound b ON e.vehicle_id = b.vehicle_id AND e.okey > b.okey
+LEFT JOIN clean_pickups cp ON cp.task_id = e.event_id AND e.event_type = 'pickups'
+LEFT JOIN clean_pickups pp ON pp.task_id = p.event_id"""
+
+EVENT_STATUS_SQL = CYCLE_BASE_SQL + " SELECT * FROM event_status"
+
+RIDE_METRICS_SQL = CYCLE_BASE_SQL + " SELECT ride_id, vehicle_id, distance, ride_duration FROM ride_measures"
+
+RIDE_CYCLE_MATCH_SQL = CYCLE_BASE_SQL + """
+SELECT event_id AS ride_id, vehicle_id, event_time AS time_ride_started, status, deployment_id, pickup_id
+FROM event_status WHERE event_type = 'rides'"""
+
+CYCLES_SQL = CYCLE_BASE_SQL + " SELECT * FROM cycles"
+
+CYCLE_RIDES_SQL = CYCLE_BASE_SQL + " SELECT * FROM cycle_rides"
+
+ANOMALY_SUMMARY_SQL = CYCLE_BASE_SQL + """
+SELECT event_type, status, events, vehicles, events / sum(events) OVER (PARTITION BY event_type) AS share
+FROM (SELECT event_type, status, CAST(count(*) AS BIGINT) AS events,
+             CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles
+      FROM event_status GROUP BY event_type, status)"""
+
+CYCLE_AUDIT_SQL = CYCLE_BASE_SQL + """,
+kept AS (SELECT * FROM event_status WHERE status = 'kept'),
+kept_order AS (SELECT *, lag(event_type) OVER (PARTITION BY vehicle_id ORDER BY event_time,
+               CASE event_type WHEN 'deployments' THEN 0 WHEN 'rides' THEN 1 ELSE 2 END, event_id) AS prev_type
+               FROM kept)
+SELECT 'union_row_count' AS "check", CAST(abs((SELECT count(*) FROM events)
+  - (SELECT count(*) FROM clean_deployments) - (SELECT count(*) FROM clean_pickups)
+  - (SELECT count(*) FROM clean_rides)) AS BIGINT) AS violations
+UNION ALL SELECT 'event_without_deployment', CAST(count(*) AS BIGINT) FROM kept WHERE deployment_id IS NULL
+UNION ALL SELECT 'deployment_with_many_pickups', CAST(count(*) AS BIGINT) FROM
+  (SELECT deployment_id FROM kept GROUP BY deployment_id HAVING count(DISTINCT pickup_id) > 1)
+UNION ALL SELECT 'pickup_with_many_deployments', CAST(count(*) AS BIGINT) FROM
+  (SELECT pickup_id FROM kept WHERE pickup_id IS NOT NULL GROUP BY pickup_id HAVING count(DISTINCT deployment_id) > 1)
+UNION ALL SELECT 'ride_directly_after_pickup', CAST(count(*) AS BIGINT) FROM kept_order
+  WHERE event_type = 'rides' AND prev_type = 'pickups'
+UNION ALL SELECT 'cycle_rows_vs_deployments', CAST(abs((SELECT count(*) FROM cycles)
+  - (SELECT count(*) FROM kept WHERE event_type = 'deployments')) AS BIGINT)
+UNION ALL SELECT 'negative_cycle_duration', CAST(count(*) AS BIGINT) FROM cycles WHERE cycle_duration < 0"""

@@ -199,3 +199,78 @@ def quality_rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the same results, over the raw tables registered
+# as views named deployments, pickups and rides.  It ranks copies with
+# row_number instead of a grouped max, and is used to test the jobs above.
+
+def _sql_time(c: str) -> str:
+    return (f"try_strptime(trim(replace({c}, 'UTC', '')), "
+            f"['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])")
+
+
+def _sql_num(c: str) -> str:
+    return f"TRY_CAST(trim({c}) AS DOUBLE)"
+
+
+def _sql_typed(feed: Feed) -> str:
+    cols = []
+    for f in feed.schema.fields:
+        t = f.dataType.typeName()
+        expr = _sql_time(f.name) if t == "timestamp" else _sql_num(f.name) if t == "double" else f.name
+        cols.append(f"{expr} AS {f.name}")
+    return f"typed_{feed.name} AS (SELECT {', '.join(cols)} FROM {feed.name})"
+
+
+def _sql_checked(feed: Feed) -> str:
+    conds = [f"{c} IS NOT NULL" for c in feed.columns]
+    if feed is RIDES:
+        conds += ["time_ride_start <= time_ride_end",
+                  "start_lat BETWEEN -90 AND 90", "end_lat BETWEEN -90 AND 90",
+                  "start_lng BETWEEN -180 AND 180", "end_lng BETWEEN -180 AND 180",
+                  "gross_amount >= 0"]
+    else:
+        conds.append("time_task_created <= time_task_resolved")
+    conds.append("rn = 1")
+    names = RULE_NAMES[feed.name]
+    reasons = ", ".join(f"CASE WHEN {c} THEN NULL ELSE '{n}' END" for c, n in zip(conds, names))
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in latest_order(feed))
+    cols = ", ".join(feed.columns)
+    return (f"ranked_{feed.name} AS (SELECT *, row_number() OVER (PARTITION BY {feed.id_col} "
+            f"ORDER BY {order}) AS rn FROM typed_{feed.name}), "
+            f"checked_{feed.name} AS (SELECT {cols}, "
+            f"list_filter([{reasons}], lambda x: x IS NOT NULL) AS quality_checks "
+            f"FROM ranked_{feed.name}), "
+            f"clean_{feed.name} AS (SELECT {cols} FROM checked_{feed.name} "
+            f"WHERE len(quality_checks) = 0)")
+
+
+# CTE bodies defining typed_*, checked_* and clean_* for the three feeds.
+FEEDS_SQL = ", ".join([_sql_typed(f) for f in FEEDS.values()]
+                      + [_sql_checked(f) for f in FEEDS.values()])
+
+TYPED_DEPLOYMENTS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM typed_deployments"
+TYPED_PICKUPS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM typed_pickups"
+TYPED_RIDES_SQL = f"WITH {FEEDS_SQL} SELECT * FROM typed_rides"
+DEPLOYMENT_REJECTS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM checked_deployments WHERE len(quality_checks) > 0"
+PICKUP_REJECTS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM checked_pickups WHERE len(quality_checks) > 0"
+RIDE_REJECTS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM checked_rides WHERE len(quality_checks) > 0"
+CLEAN_DEPLOYMENTS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM clean_deployments"
+CLEAN_PICKUPS_SQL = f"WITH {FEEDS_SQL} SELECT * FROM clean_pickups"
+CLEAN_RIDES_SQL = f"WITH {FEEDS_SQL} SELECT * FROM clean_rides"
+
+
+def _sql_profile(feed: Feed) -> str:
+    rules = " UNION ALL ".join(f"SELECT '{n}' AS rule" for n in RULE_NAMES[feed.name])
+    c = f"checked_{feed.name}"
+    return (f"SELECT feed, rule, failures, rows, failures / rows AS failure_rate, rejected_rows "
+            f"FROM (SELECT '{feed.name}' AS feed, r.rule, "
+            f"CAST((SELECT count(*) FROM {c} c WHERE list_contains(c.quality_checks, r.rule)) "
+            f"AS BIGINT) AS failures, CAST((SELECT count(*) FROM {c}) AS BIGINT) AS rows, "
+            f"CAST((SELECT count(*) FROM {c} WHERE len(quality_checks) > 0) AS BIGINT) "
+            f"AS rejected_rows FROM ({rules}) r)")
+
+
+QUALITY_RULE_PROFILE_SQL = (f"WITH {FEEDS_SQL} "
+                            + " UNION ALL ".join(_sql_profile(f) for f in FEEDS.values()))
