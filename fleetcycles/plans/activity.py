@@ -23,8 +23,18 @@ from .cycles import (
 from .quality import load_clean
 
 FEED_SIZE = 5
-CYCLE_ORDER = [F.col("time_cycle_started").desc(), F.col("deployment_id").desc()]
-RIDE_ORDER = [F.col("time_ride_started").desc(), F.col("ride_id").desc()]
+
+
+def cycle_order():
+    """Newest cycle first: start time, then deployment id, descending."""
+    return [F.col("time_cycle_started").desc(), F.col("deployment_id").desc()]
+
+
+def ride_order():
+    """Newest ride first: start time, then ride id, descending."""
+    return [F.col("time_ride_started").desc(), F.col("ride_id").desc()]
+
+
 
 RIDE_ITEM_FIELDS = ["ride_id", "time_ride_started", "distance", "gross_amount",
                     "start_latitude", "end_latitude", "start_longitude", "end_longitude"]
@@ -38,7 +48,7 @@ ITEM_COLUMNS = ["position", "item_kind", "ride_id", "deployment_id", "time_ride_
 
 def latest_cycles(cycles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest cycle per key: greatest start time, ties to the greater deployment id."""
-    return top_k_per_key(cycles, keys, CYCLE_ORDER, 1, "_rank").drop("_rank")
+    return top_k_per_key(cycles, keys, cycle_order(), 1, "_rank").drop("_rank")
 
 
 def activity_feed(matching: DataFrame, cycle_rides: DataFrame, keys: Sequence[str],
@@ -49,11 +59,11 @@ def activity_feed(matching: DataFrame, cycle_rides: DataFrame, keys: Sequence[st
     kept, and both cuts are per-key limits that Spark applies before shuffling.
     """
     keys = list(keys)
-    ranked = top_k_per_key(matching, keys, CYCLE_ORDER, k, "_cycle_rank")
+    ranked = top_k_per_key(matching, keys, cycle_order(), k, "_cycle_rank")
     latest = (ranked.where(F.col("_cycle_rank") == 1)
               .select(*keys, "deployment_id", F.col("total_rides").alias("_n")))
     rides = top_k_per_key(cycle_rides.select("deployment_id", *RIDE_ITEM_FIELDS),
-                          ["deployment_id"], RIDE_ORDER, k, "_ride_rank")
+                          ["deployment_id"], ride_order(), k, "_ride_rank")
     ride_items = latest.join(rides, "deployment_id").select(
         *keys, F.col("_ride_rank").alias("position"), F.lit("ride").alias("item_kind"),
         *RIDE_ITEM_FIELDS)
@@ -178,7 +188,7 @@ def latest_cycle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest rides of each vehicle's latest cycle."""
     cyc, rides = _cycle_tables(spark, data_dir)
     latest = latest_cycles(cyc, ["vehicle_id"]).select("vehicle_id", "deployment_id")
-    top = top_k_per_key(rides.drop("vehicle_id"), ["deployment_id"], RIDE_ORDER, FEED_SIZE)
+    top = top_k_per_key(rides.drop("vehicle_id"), ["deployment_id"], ride_order(), FEED_SIZE)
     return latest.join(top, "deployment_id").select(
         "vehicle_id", F.col("rank").cast("int").alias("rank"), "ride_id", "time_ride_started",
         "distance", "gross_amount")
@@ -187,7 +197,7 @@ def latest_cycle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_cycles_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest cycles of each vehicle."""
     cyc, _ = _cycle_tables(spark, data_dir)
-    return top_k_per_key(cyc, ["vehicle_id"], CYCLE_ORDER, FEED_SIZE).select(
+    return top_k_per_key(cyc, ["vehicle_id"], cycle_order(), FEED_SIZE).select(
         "vehicle_id", F.col("rank").cast("int").alias("rank"), "deployment_id",
         "time_deployment_created", "time_cycle_started", "total_distance", "total_amount")
 

@@ -11,12 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from ..functions.parsing import parse_double, parse_time
 
 ROW_UID = "_row_uid"
 
+_TYPES = {"string": StringType(), "timestamp": TimestampType(), "double": DoubleType()}
+
+
+def _schema(spec: str) -> StructType:
+    """Schema from 'name type, name type, ...' with every field nullable."""
+    fields = [item.split() for item in spec.split(",")]
+    return StructType([StructField(n, _TYPES[t], True) for n, t in fields])
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,9 +45,8 @@ class Feed:
 
 DEPLOYMENTS = Feed(
     name="deployments",
-    schema=StructType.fromDDL(
-        "task_id STRING, vehicle_id STRING, time_task_created TIMESTAMP, "
-        "time_task_resolved TIMESTAMP"),
+    schema=_schema("task_id string, vehicle_id string, time_task_created timestamp, "
+                   "time_task_resolved timestamp"),
     id_col="task_id",
     version_col="time_task_created",
     event_col="time_task_resolved",
@@ -47,9 +54,8 @@ DEPLOYMENTS = Feed(
 
 PICKUPS = Feed(
     name="pickups",
-    schema=StructType.fromDDL(
-        "task_id STRING, vehicle_id STRING, qr_code STRING, time_task_created TIMESTAMP, "
-        "time_task_resolved TIMESTAMP"),
+    schema=_schema("task_id string, vehicle_id string, qr_code string, "
+                   "time_task_created timestamp, time_task_resolved timestamp"),
     id_col="task_id",
     version_col="time_task_created",
     event_col="time_task_created",
@@ -57,9 +63,9 @@ PICKUPS = Feed(
 
 RIDES = Feed(
     name="rides",
-    schema=StructType.fromDDL(
-        "ride_id STRING, vehicle_id STRING, time_ride_start TIMESTAMP, time_ride_end TIMESTAMP, "
-        "start_lat DOUBLE, start_lng DOUBLE, end_lat DOUBLE, end_lng DOUBLE, gross_amount DOUBLE"),
+    schema=_schema("ride_id string, vehicle_id string, time_ride_start timestamp, "
+                   "time_ride_end timestamp, start_lat double, start_lng double, end_lat double, "
+                   "end_lng double, gross_amount double"),
     id_col="ride_id",
     version_col="time_ride_start",
     event_col="time_ride_start",
