@@ -22,7 +22,7 @@ from ..sources.feeds import FEEDS, feed_path, read_raw, typed
 from ..sources.sinks import (
     commit_run, latest_run, new_run, read_csv, read_json, write_csv, write_json)
 from .cycles import (
-    CYCLE_COLUMNS, CYCLE_RIDE_COLUMNS, cycle_rides_from_labelled, cycles_from_labelled,
+    CYCLE_BASE_SQL, CYCLES_SQL, CYCLE_COLUMNS, CYCLE_RIDE_COLUMNS, cycle_rides_from_labelled, cycles_from_labelled,
     labelled_timeline)
 from .quality import check_feed
 
@@ -161,3 +161,13 @@ def rides_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     write_by_date(with_date(rides_job(spark, data_dir), "time_ride_started", "ride_date"),
                   path, "ride_date")
     return spark.read.parquet(path).select(*CYCLE_RIDE_COLUMNS, "ride_date")
+
+
+# Reference SQL (DuckDB): the published tables, read back, equal the batch results.
+
+CYCLE_ETL_RUN_SQL = CYCLES_SQL
+PUBLISHED_TABLES_RELOAD_SQL = CYCLES_SQL
+CYCLES_BY_START_DATE_SQL = CYCLE_BASE_SQL + (
+    " SELECT *, CAST(time_cycle_started AS DATE) AS cycle_date FROM cycles")
+RIDES_BY_START_DATE_SQL = CYCLE_BASE_SQL + (
+    " SELECT *, CAST(time_ride_started AS DATE) AS ride_date FROM cycle_rides")

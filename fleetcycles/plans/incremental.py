@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, run_folder, use_utc
 from ..sources.feeds import FEEDS, ROW_UID, typed_columns
 from .cycles import CYCLE_COLUMNS, cycles_from_labelled, labelled_timeline
-from .etl import raw_feeds, with_date
+from .cycles import CYCLES_SQL
+from .etl import CYCLES_BY_START_DATE_SQL, raw_feeds, with_date
 from .quality import check_feed
 from .reports import file_date
 
@@ -138,3 +139,9 @@ def cycles_upsert(spark: SparkSession, data_dir: str,
     source = cycles_for(raw, scope).checkpoint()
     upsert_cycles_table(spark, path, source, scope)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB): an incremental refresh or merge ends equal to a full run.
+
+INCREMENTAL_CYCLE_REFRESH_SQL = CYCLES_BY_START_DATE_SQL
+CYCLES_UPSERT_SQL = CYCLES_SQL

@@ -39,3 +39,18 @@ def feed_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files inside the retention window, with their rows."""
     raw = {name: read_raw(spark, feed_path(data_dir, name)) for name in FEEDS}
     return files_in_window(raw)
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+def _sql_files(name: str) -> str:
+    return (f"SELECT '{name}' AS feed, source_file, "
+            f"CAST(strptime(regexp_extract(source_file, '(\\d{{8}})', 1), '%Y%m%d') AS DATE) AS file_date, "
+            f"CAST(count(*) AS BIGINT) AS rows FROM {name} GROUP BY source_file")
+
+
+FEED_RETENTION_SQL = (
+    "WITH files AS (" + " UNION ALL ".join(_sql_files(n) for n in RETENTION_DAYS) + ") "
+    "SELECT feed, source_file, file_date, rows FROM files "
+    "WHERE file_date BETWEEN (SELECT max(file_date) FROM files) "
+    "- (CASE feed WHEN 'deployments' THEN 6 ELSE 13 END) AND (SELECT max(file_date) FROM files)")

@@ -77,3 +77,8 @@ def latest_run(spark: SparkSession, root: str) -> str:
     if not names:
         raise FileNotFoundError(f"no committed run under {root}")
     return f"{root.rstrip('/')}/{RUNS}/{names[-1]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
