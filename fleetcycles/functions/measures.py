@@ -39,3 +39,19 @@ def haversine_m(start_lat: Column | str, start_lng: Column | str,
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# Money and distances are summed as decimals with ten places and read back as
+# doubles, so a sum does not depend on the order rows are added in: reruns and
+# differently partitioned runs give identical values.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Order-independent sum of a double column (NULL if no non-NULL values)."""
+    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Order-independent mean of a double column."""
+    return (F.sum(_col(c).cast(EXACT_SUM_TYPE)) / F.count(_col(c))).cast("double")

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.measures import diff_seconds, haversine_m
+from ..functions.measures import diff_seconds, exact_sum, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
 from .quality import FEEDS_SQL, load_clean
@@ -160,8 +160,8 @@ def cycles_from_labelled(labelled: DataFrame) -> DataFrame:
         F.max(F.when(t == "pickups", F.col("event_time"))).alias("time_cycle_ended"),
         F.max("time_pickup_done").alias("time_pickup_done"),
         F.count_if(t == "rides").alias("total_rides"),
-        F.sum("gross_amount").alias("total_amount"),
-        F.sum("distance").alias("total_distance"),
+        exact_sum("gross_amount").alias("total_amount"),
+        exact_sum("distance").alias("total_distance"),
     )
     return agg.withColumns({
         "cycle_duration": diff_seconds("time_cycle_started", "time_cycle_ended"),
@@ -393,7 +393,7 @@ cycles AS (
          epoch_us(p.time_task_resolved) // 1000000 - epoch_us(p.time_task_created) // 1000000 AS pickup_duration
   FROM event_status s JOIN clean_deployments d ON s.event_id = d.task_id
   LEFT JOIN clean_pickups p ON p.task_id = s.pickup_id
-  LEFT JOIN (SELECT deployment_id, count(*) AS n, sum(gross_amount) AS amount, sum(distance) AS dist
+  LEFT JOIN (SELECT deployment_id, count(*) AS n, CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS amount, CAST(sum(CAST(distance AS DECIMAL(38, 10))) AS DOUBLE) AS dist
              FROM cycle_rides GROUP BY deployment_id) r ON r.deployment_id = d.task_id
   WHERE s.event_type = 'deployments' AND s.status = 'kept')
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.grid import cell_center, cell_id, cell_index
-from ..functions.measures import diff_seconds
+from ..functions.measures import diff_seconds, exact_avg, exact_sum
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
 from ..operators.topk import top_k_per_key
 from .cycles import (
@@ -141,8 +141,8 @@ def cycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metrics(dates: DataFrame, rides: DataFrame, cycles: DataFrame) -> DataFrame:
     """Per date: ride counts and sums, active vehicles, cycles started and open."""
     r = (rides.withColumn("date_key", date_key("time_ride_started")).groupBy("date_key")
-         .agg(F.count(F.lit(1)).alias("rides"), F.sum("gross_amount").alias("revenue"),
-              F.sum("distance").alias("distance"),
+         .agg(F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
+              exact_sum("distance").alias("distance"),
               F.count_distinct("vehicle_id").alias("active_vehicles")))
     c = (cycles.withColumn("date_key", date_key("time_cycle_started")).groupBy("date_key")
          .agg(F.count(F.lit(1)).alias("cycles_started"),
@@ -169,7 +169,7 @@ def hourly_demand_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.date_trunc("hour", "time_ride_started").alias("hour"))
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_distinct("vehicle_id").alias("vehicles"),
-                 F.sum("gross_amount").alias("revenue")))
+                 exact_sum("gross_amount").alias("revenue")))
 
 
 def grid_origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,16 +177,16 @@ def grid_origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, rides = _tables(spark, data_dir)
     od = rides.groupBy(cell_id("start_latitude", "start_longitude").alias("start_cell_id"),
                        cell_id("end_latitude", "end_longitude").alias("end_cell_id")).agg(
-        F.count(F.lit(1)).alias("rides"), F.sum("gross_amount").alias("revenue"),
-        F.avg("distance").alias("avg_distance"))
+        F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
+        exact_avg("distance").alias("avg_distance"))
     return od.withColumn("same_cell", F.col("start_cell_id") == F.col("end_cell_id"))
 
 
 def utilization(rides: DataFrame) -> DataFrame:
     """Per vehicle and UTC start day: kept rides, revenue, distance and riding seconds."""
     return (rides.groupBy("vehicle_id", F.to_date("time_ride_started").alias("ride_date"))
-            .agg(F.count(F.lit(1)).alias("rides"), F.sum("gross_amount").alias("revenue"),
-                 F.sum("distance").alias("distance"),
+            .agg(F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
+                 exact_sum("distance").alias("distance"),
                  F.sum(diff_seconds("time_ride_started", "time_ride_ended")).alias("ride_seconds")))
 
 
@@ -216,7 +216,7 @@ def rides_per_cycle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles by number of rides, split into open and closed."""
     _, _, cyc, _ = _tables(spark, data_dir)
     return (cyc.groupBy("total_rides", F.col("time_cycle_ended").isNull().alias("is_open"))
-            .agg(F.count(F.lit(1)).alias("cycles"), F.sum("total_amount").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("cycles"), exact_sum("total_amount").alias("revenue")))
 
 
 def long_cycles(spark: SparkSession, data_dir: str, max_seconds: int = WEEK_SECONDS) -> DataFrame:
@@ -360,8 +360,8 @@ SELECT d.date_key, CAST(coalesce(r.rides, 0) AS BIGINT) AS rides, r.revenue, r.d
        CAST(coalesce(c.cycles_started, 0) AS BIGINT) AS cycles_started,
        CAST(coalesce(c.open_cycles, 0) AS BIGINT) AS open_cycles, c.avg_cycle_duration
 FROM date_dimension d
-LEFT JOIN (SELECT {_dk('time_ride_started')} AS date_key, count(*) AS rides, sum(gross_amount) AS revenue,
-                  sum(distance) AS distance, count(DISTINCT vehicle_id) AS active_vehicles
+LEFT JOIN (SELECT {_dk('time_ride_started')} AS date_key, count(*) AS rides, CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue,
+                  CAST(sum(CAST(distance AS DECIMAL(38, 10))) AS DOUBLE) AS distance, count(DISTINCT vehicle_id) AS active_vehicles
            FROM cycle_rides GROUP BY 1) r USING (date_key)
 LEFT JOIN (SELECT {_dk('time_cycle_started')} AS date_key, count(*) AS cycles_started,
                   count(*) FILTER (WHERE time_cycle_ended IS NULL) AS open_cycles,
@@ -373,19 +373,19 @@ _CELL = "CAST(floor({0} * 100) AS INTEGER) || '_' || CAST(floor({1} * 100) AS IN
 HOURLY_DEMAND_BY_CELL_SQL = CYCLE_BASE_SQL + f"""
 SELECT {_CELL.format('start_latitude', 'start_longitude')} AS start_cell_id,
        date_trunc('hour', time_ride_started) AS hour, CAST(count(*) AS BIGINT) AS rides,
-       CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles, sum(gross_amount) AS revenue
+       CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles, CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
 FROM cycle_rides GROUP BY 1, 2"""
 
 GRID_ORIGIN_DESTINATION_SQL = CYCLE_BASE_SQL + f"""
 SELECT *, start_cell_id = end_cell_id AS same_cell FROM (
   SELECT {_CELL.format('start_latitude', 'start_longitude')} AS start_cell_id,
          {_CELL.format('end_latitude', 'end_longitude')} AS end_cell_id,
-         CAST(count(*) AS BIGINT) AS rides, sum(gross_amount) AS revenue, avg(distance) AS avg_distance
+         CAST(count(*) AS BIGINT) AS rides, CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, CAST(sum(CAST(distance AS DECIMAL(38, 10))) / count(distance) AS DOUBLE) AS avg_distance
   FROM cycle_rides GROUP BY 1, 2)"""
 
 _UTILIZATION = f"""
 SELECT vehicle_id, CAST(time_ride_started AS DATE) AS ride_date, CAST(count(*) AS BIGINT) AS rides,
-       sum(gross_amount) AS revenue, sum(distance) AS distance,
+       CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, CAST(sum(CAST(distance AS DECIMAL(38, 10))) AS DOUBLE) AS distance,
        CAST(sum({_SECS.format('time_ride_ended')} - {_SECS.format('time_ride_started')}) AS BIGINT) AS ride_seconds
 FROM cycle_rides GROUP BY 1, 2"""
 
@@ -401,7 +401,7 @@ FROM (SELECT vehicle_id, CAST(time_ride_started AS DATE) AS ride_date,
 
 RIDES_PER_CYCLE_HISTOGRAM_SQL = CYCLE_BASE_SQL + """
 SELECT total_rides, time_cycle_ended IS NULL AS is_open, CAST(count(*) AS BIGINT) AS cycles,
-       sum(total_amount) AS revenue
+       CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
 FROM cycles GROUP BY 1, 2"""
 
 LONG_CYCLES_SQL = CYCLE_BASE_SQL + """

@@ -18,13 +18,15 @@ from pyspark.sql.types import StructType
 # Times keep microseconds and an explicit offset, so a round trip is exact
 # whatever the reader's session time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV text of a NULL; empty text stays a quoted empty field, so the two differ.
+CSV_NULL = "\\N"
 COMMITS = "_commits"
 RUNS = "runs"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as CSV files with a header."""
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
@@ -38,10 +40,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` back under its declared schema.
 
     Columns are checked against the header by name, so a file whose columns
-    come in another order is rejected instead of misread.  Empty fields are
-    NULL again.
+    come in another order is rejected instead of misread.  NULLs, written as
+    ``\\N``, are NULL again and empty text stays empty.
     """
     return (spark.read.option("header", True).option("enforceSchema", False)
+            .option("nullValue", CSV_NULL)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
             .schema(schema).csv(path))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.measures import exact_sum
 from ..functions.parsing import parse_time
 from ..operators.quality import CHECKS_COL, check
 from ..plans.activity import LOOKUP_KEYS, activity_feed, requests_with_keys
@@ -144,8 +145,8 @@ def hourly_ride_metrics_stream(spark: SparkSession, source: str, root: str,
         clean = check_feed(rows.drop("_day").join(day_ids, "ride_id", "left_semi"), RIDES).clean
         agg = (ride_measures(clean).where(F.to_date("time_ride_start").isin(day_list))
                .groupBy(F.date_trunc("hour", "time_ride_start").alias("hour_start"))
-               .agg(F.count(F.lit(1)).alias("rides"), F.sum("gross_amount").alias("revenue"),
-                    F.sum("distance").alias("distance"))
+               .agg(F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
+                    exact_sum("distance").alias("distance"))
                .withColumn("day", F.to_date("hour_start")))
         _write_days(agg.checkpoint(), table, day_list, "day")
 
@@ -316,7 +317,7 @@ def lookup_stream(spark: SparkSession, source: str, cycles: DataFrame, cycle_rid
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     from .sources import stream_path
-    requests = requests_with_keys(reader.parquet(stream_path(source)))
+    requests = requests_with_keys(reader.parquet(stream_path(spark, source)))
     answers = requests.join(feeds, LOOKUP_KEYS).select(
         "request_id", "position", "item_kind", "ride_id", "deployment_id", "time_ride_started",
         "time_cycle_started")

@@ -89,7 +89,7 @@ STREAM_DEDUP_RIDES_SQL = f"WITH {FEEDS_SQL} SELECT DISTINCT * FROM typed_rides"
 
 STREAM_HOURLY_RIDE_METRICS_SQL = CYCLE_BASE_SQL + """
 SELECT date_trunc('hour', time_ride_start) AS hour_start, CAST(count(*) AS BIGINT) AS rides,
-       sum(gross_amount) AS revenue, sum(distance) AS distance
+       CAST(sum(CAST(gross_amount AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, CAST(sum(CAST(distance AS DECIMAL(38, 10))) AS DOUBLE) AS distance
 FROM ride_measures GROUP BY 1"""
 
 STREAM_CLOSED_CYCLES_SQL = CYCLE_BASE_SQL + " SELECT * FROM cycles WHERE time_cycle_ended IS NOT NULL"

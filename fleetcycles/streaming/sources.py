@@ -10,13 +10,16 @@ from ..sources.feeds import FEEDS, ROW_UID
 FEED_COL = "feed"
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch.
 
     File streams watch folders or globs; a single landed table file is
     addressed by a glob that matches exactly that file.
     """
-    if path.endswith("/") or "*" in path or "[" in path:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" in path or "[" in path or not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
@@ -27,7 +30,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files: int | None = Non
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(stream_path(path))
+    df = reader.parquet(stream_path(spark, path))
     return df.withColumn(ROW_UID, F.struct(F.col("_metadata.file_path").alias("file"),
                                            F.col("_metadata.row_index").alias("row")))
 
