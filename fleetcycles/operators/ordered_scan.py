@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 BEFORE = "before"
 AFTER = "after"
 
@@ -53,13 +55,19 @@ def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
 
 
 def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
-                 fills: Sequence[Fill], position: str | None = None) -> DataFrame:
+                 fills: Sequence[Fill], position: str | None = None,
+                 materialize_input: bool = True) -> DataFrame:
     """Add each fill (and a 1-based ``position`` per key) to every row.
 
     ``bucket`` must not decrease along ``order`` within a key, and ``order``
     must be unique within a key.  Rows with a NULL key are not supported.
+    The input feeds both the bucket scans and the bucket summaries, so it is
+    materialized once (see ``session.materialize``) unless the caller already
+    did so.
     """
     staged = df.withColumns({f"_v_{f.name}": f.value for f in fills})
+    if materialize_input:
+        staged = materialize(staged)
     part = [key, bucket]
     asc = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])

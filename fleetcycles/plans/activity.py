@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.topk import top_k_per_key
-from ..session import run_folder, use_utc
+from ..session import materialize, run_folder, use_utc
 from ..sources.feeds import feed_path
 from .cycles import (
     CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
@@ -161,8 +161,9 @@ def lookup_responses(lookups: DataFrame, cycles: DataFrame, cycle_rides: DataFra
 # Queries over a data folder holding the raw feed tables and the lookup log.
 
 def _cycle_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lab = labelled_timeline(load_clean(spark, data_dir))
-    return cycles_from_labelled(lab), cycle_rides_from_labelled(lab)
+    """Cycles and published rides, each computed once for jobs that read them repeatedly."""
+    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
+    return materialize(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab)
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:

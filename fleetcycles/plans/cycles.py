@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import diff_seconds, exact_sum, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
+from ..session import materialize
 from .quality import FEEDS_SQL, load_clean
 
 # Order of event types at the same instant: deployment, then ride, then pickup.
@@ -237,6 +238,12 @@ def _labelled(spark: SparkSession, data_dir: str, with_position: bool = False):
     return clean, labelled_timeline(clean, with_position=with_position)
 
 
+def _shared_labelled(spark: SparkSession, data_dir: str):
+    """Clean feeds and the labelled timeline, materialized for jobs with several branches."""
+    clean = load_clean(spark, data_dir)
+    return clean, materialize(labelled_timeline(clean))
+
+
 def vehicle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered event timeline per vehicle from the three clean feeds."""
     clean = load_clean(spark, data_dir)
@@ -299,7 +306,7 @@ def cycle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invariant checks of the built cycles; every count should be zero."""
-    clean, lab = _labelled(spark, data_dir)
+    clean, lab = _shared_labelled(spark, data_dir)
     return audit_cycles(lab, clean, cycles_from_labelled(lab))
 
 

@@ -13,6 +13,7 @@ from ..functions.grid import cell_center, cell_id, cell_index
 from ..functions.measures import diff_seconds, exact_avg, exact_sum
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
 from ..operators.topk import top_k_per_key
+from ..session import materialize
 from .cycles import (
     CYCLE_BASE_SQL, DEFAULT_BUCKET_SECONDS, build_timeline, cycle_rides_from_labelled, cycles_from_labelled,
     labelled_timeline)
@@ -97,8 +98,9 @@ def cycles_with_pickup(labelled: DataFrame) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str):
+    """Clean feeds, labelled timeline, cycles and rides; the timeline computed once."""
     clean = load_clean(spark, data_dir)
-    lab = labelled_timeline(clean)
+    lab = materialize(labelled_timeline(clean))
     return clean, lab, cycles_from_labelled(lab), cycle_rides_from_labelled(lab)
 
 

@@ -48,3 +48,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, in the shared checkpoint folder.
+
+    Used where one result feeds several branches of a plan: without it, Spark
+    recomputes the whole upstream (scans, parsing, deduplication) per branch.
+    The files live in reliable shared storage, so a lost executor costs no
+    recomputation of what was already written.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -100,7 +100,21 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
                        F.monotonically_increasing_id().alias("row"))
     else:
         raise ValueError(f"unknown raw format {fmt!r}")
-    return df.withColumn(ROW_UID, uid)
+    return spread_small(df.withColumn(ROW_UID, uid))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Only a small input (a few files of one row group each) scans in fewer
+    splits than the cluster has cores; it is dealt out round-robin so that
+    parsing and checking run in parallel.  Inputs with enough splits are left
+    as they are, so large inputs get no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def typed_columns(feed: Feed) -> list[Column]:
