@@ -79,11 +79,12 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
     """Read raw feed rows with a stable per-row id in ``_row_uid``.
 
     ``fmt`` is 'parquet' for a landed table or 'csv' for the delivered daily
-    files (a folder, file or glob, with a header; every value stays text).
+    files (a folder, file or glob, with a header and ``sep`` between values;
+    every value stays text, and ``source_file`` is taken from the file name).
     The row id is the source file and the row's index in it, so it is the
     same every time the file is read and survives task retries.
     """
@@ -95,7 +96,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
         # enforceSchema=False makes a file whose header order differs an error
         # instead of a silent misread; every column stays text.
         df = (spark.read.option("header", True).option("enforceSchema", False)
-              .option("inferSchema", False).csv(path))
+              .option("inferSchema", False).option("sep", sep).csv(path))
+        df = df.withColumn("source_file", F.col("_metadata.file_name"))
         uid = F.struct(F.col("_metadata.file_path").alias("file"),
                        F.monotonically_increasing_id().alias("row"))
     else:
@@ -107,13 +109,14 @@ def spread_small(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it has fewer splits than cores.
 
     Only a small input (a few files of one row group each) scans in fewer
-    splits than the cluster has cores; it is dealt out round-robin so that
-    parsing and checking run in parallel.  Inputs with enough splits are left
-    as they are, so large inputs get no extra shuffle.
+    splits than the cluster has cores; it is dealt out by a hash of the stable
+    row id, so parsing and checking run in parallel and a retried task gets
+    the same rows.  Inputs with enough splits are left as they are, so large
+    inputs get no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.col(ROW_UID))
     return df
 
 
