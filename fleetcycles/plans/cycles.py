@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import diff_seconds, exact_sum, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
-from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
+from ..operators.ordered_scan import AFTER, BEFORE, BucketSplit, Fill, ordered_scan, time_bucket
 from ..session import materialize
 from .quality import FEEDS_SQL, load_clean
 
@@ -105,8 +105,12 @@ def _point(*payload: str):
 
 
 def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  with_position: bool = False) -> DataFrame:
-    """Add the nearest deployments, pickups and boundaries around each event."""
+                  with_position: bool = False, max_bucket_rows: int = 2_000_000) -> DataFrame:
+    """Add the nearest deployments, pickups and boundaries around each event.
+
+    Buckets of one vehicle and ``bucket_seconds`` holding more than
+    ``max_bucket_rows`` events are split into finer spans of time.
+    """
     is_d = F.col("event_type") == "deployments"
     is_p = F.col("event_type") == "pickups"
     fills = [
@@ -116,8 +120,9 @@ def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         Fill("next_boundary", F.when(is_d | is_p, _point("qr_code")), AFTER, inclusive=False),
     ]
     bucketed = events.withColumn("_bucket", time_bucket("event_time", bucket_seconds))
+    split = BucketSplit("event_time", bucket_seconds, max_bucket_rows)
     scanned = ordered_scan(bucketed, "vehicle_id", "_bucket", ORDER, fills,
-                           position="position" if with_position else None)
+                           position="position" if with_position else None, split=split)
     return scanned.drop("_bucket")
 
 
@@ -145,9 +150,9 @@ def label_events(scanned: DataFrame) -> DataFrame:
 
 
 def labelled_timeline(clean: dict[str, DataFrame], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      with_position: bool = False) -> DataFrame:
+                      with_position: bool = False, max_bucket_rows: int = 2_000_000) -> DataFrame:
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-    return label_events(scan_timeline(events, bucket_seconds, with_position))
+    return label_events(scan_timeline(events, bucket_seconds, with_position, max_bucket_rows))
 
 
 def cycles_from_labelled(labelled: DataFrame) -> DataFrame:

@@ -112,16 +112,19 @@ def test_random_timelines_match_the_rules_across_bucket_sizes(spark):
     want = {}
     for v in range(60):
         want.update(model_status([e for e in events if e[2] == f"V{v}"]))
-    for bucket in (1, 300, 3600, 10 ** 9):
+    for bucket, heavy in ((1, 2_000_000), (300, 2_000_000), (3600, 2_000_000), (10 ** 9, 2_000_000),
+                          (3600, 1), (10 ** 9, 3)):
         got = {r.event_id: (r.status, r.deployment_id, r.pickup_id)
-               for r in labelled_timeline(feeds, bucket_seconds=bucket).collect()}
-        assert got == want, bucket
+               for r in labelled_timeline(feeds, bucket_seconds=bucket, max_bucket_rows=heavy).collect()}
+        assert got == want, (bucket, heavy)
 
 
 def test_position_counts_across_buckets(spark):
     events = parse_history("D1 r1 r2 r3 P1 r4 D2 r5", step_minutes=45)
     feeds = feeds_from_events(spark, events)
     ev = build_timeline(feeds["deployments"], feeds["pickups"], feeds["rides"])
-    rows = scan_timeline(ev, bucket_seconds=3600, with_position=True).orderBy("position").collect()
-    assert [r.event_id for r in rows] == ["D1", "r1", "r2", "r3", "P1", "r4", "D2", "r5"]
-    assert [r.position for r in rows] == list(range(1, 9))
+    for heavy in (2_000_000, 1):
+        rows = scan_timeline(ev, bucket_seconds=3600, with_position=True,
+                             max_bucket_rows=heavy).orderBy("position").collect()
+        assert [r.event_id for r in rows] == ["D1", "r1", "r2", "r3", "P1", "r4", "D2", "r5"]
+        assert [r.position for r in rows] == list(range(1, 9))
