@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grid import cell_center, cell_id, cell_index
 from ..functions.measures import diff_seconds, exact_avg, exact_sum
-from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
+from ..operators.ordered_scan import BEFORE, Fill, ordered_scan, time_bucket
 from ..operators.topk import top_k_per_key
 from ..session import materialize
 from .cycles import (

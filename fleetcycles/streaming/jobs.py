@@ -30,7 +30,7 @@ from ..session import checkpoint_root, use_utc
 from ..sources.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, typed
 from ..sources.sinks import path_exists
 from .landing import BATCH_COL, land, landed
-from .sources import FEED_COL, read_events_stream, read_feed_stream, split_feeds
+from .sources import read_events_stream, read_feed_stream, split_feeds
 
 VEHICLE_BUCKETS = 64
 BUCKET_COL = "vehicle_bucket"

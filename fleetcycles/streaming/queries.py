@@ -8,11 +8,10 @@ returns the job's final output as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..plans.cycles import cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline
 from ..plans.activity import LOOKUP_ACTIVITY_FEEDS_SQL
-from ..plans.cycles import CYCLE_BASE_SQL
+from ..plans.cycles import (
+    CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
 from ..plans.quality import FEEDS_SQL, RIDE_REJECTS_SQL, load_clean
 from ..session import run_folder
 from ..sources.feeds import FEEDS, RIDES, feed_path
