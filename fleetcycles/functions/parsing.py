@@ -10,9 +10,26 @@ from pyspark.sql import functions as F
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS] xxx"
 
 
+# The expressions are written as SQL text and built with one call each: a
+# job's plan holds many of them, and each Column call is a round trip to the JVM.
+
+def clean_timestamp_sql(name: str) -> str:
+    return f"trim(regexp_replace(`{name}`, 'UTC', ''))"
+
+
+def parse_time_sql(name: str) -> str:
+    return f"try_to_timestamp(concat({clean_timestamp_sql(name)}, ' +00:00'), '{TIME_PATTERN}')"
+
+
+def parse_double_sql(name: str) -> str:
+    return f"try_cast(trim(`{name}`) AS DOUBLE)"
+
+
 def clean_timestamp(text: Column | str) -> Column:
     """Remove every 'UTC' (case-sensitive) and trim surrounding spaces."""
-    return F.trim(F.regexp_replace(_col(text), "UTC", ""))
+    if isinstance(text, str):
+        return F.expr(clean_timestamp_sql(text))
+    return F.trim(F.regexp_replace(text, "UTC", ""))
 
 
 def parse_time(text: Column | str) -> Column:
@@ -21,14 +38,15 @@ def parse_time(text: Column | str) -> Column:
     The zone is fixed in the pattern, so the session time zone plays no part.
     Invalid dates such as 30 February give NULL rather than an error.
     """
+    if isinstance(text, str):
+        return F.expr(parse_time_sql(text))
     return F.try_to_timestamp(F.concat(clean_timestamp(text), F.lit(" +00:00")),
                               F.lit(TIME_PATTERN))
 
 
 def parse_double(text: Column | str) -> Column:
     """Read trimmed decimal text as a double; anything else gives NULL."""
-    return F.trim(_col(text)).try_cast("double")
-
+    if isinstance(text, str):
+        return F.expr(parse_double_sql(text))
+    return F.trim(text).try_cast("double")
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c

@@ -19,40 +19,59 @@ CHECKS_COL = "quality_checks"
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check; ``condition`` is true for rows that pass."""
+    """A named check; ``condition`` is true for rows that pass.
+
+    The condition is a Column, or SQL text such as ``"amount >= 0"``; rule
+    lists written as SQL text are combined into a single expression.
+    """
 
     name: str
-    condition: Column
+    condition: Column | str
 
 
-def not_null(c: str) -> Column:
-    return F.col(c).isNotNull()
+# Built-in checks, as SQL text.
 
+def not_null(c: str) -> str:
+    return f"`{c}` IS NOT NULL"
 
-def valid_latitude(c: str) -> Column:
-    return F.col(c).between(-90, 90)
 
+def valid_latitude(c: str) -> str:
+    return f"`{c}` BETWEEN -90 AND 90"
 
-def valid_longitude(c: str) -> Column:
-    return F.col(c).between(-180, 180)
 
+def valid_longitude(c: str) -> str:
+    return f"`{c}` BETWEEN -180 AND 180"
 
-def not_after(start: str, end: str) -> Column:
+
+def not_after(start: str, end: str) -> str:
     """Start is not after end; equal passes."""
-    return F.col(start) <= F.col(end)
+    return f"`{start}` <= `{end}`"
+
 
+def non_negative(c: str) -> str:
+    return f"`{c}` >= 0"
 
-def non_negative(c: str) -> Column:
-    return F.col(c) >= 0
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def reason(rule: Rule) -> Column:
     """NULL when the rule passes; its name when the condition is false or NULL."""
+    if isinstance(rule.condition, str):
+        return F.expr(_reason_sql(rule))
     return F.when(rule.condition, F.lit(None).cast("string")).otherwise(F.lit(rule.name))
 
 
+def _reason_sql(rule: Rule) -> str:
+    return f"CASE WHEN {rule.condition} THEN CAST(NULL AS STRING) ELSE {_quoted(rule.name)} END"
+
+
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """Names of the failed rules, in rule order, each once; empty if clean."""
+    if all(isinstance(r.condition, str) for r in rules):
+        parts = ", ".join(_reason_sql(r) for r in rules)
+        return F.expr(f"array_distinct(array_compact(array({parts})))")
     return F.array_distinct(F.array_compact(F.array(*[reason(r) for r in rules])))
 
 

@@ -105,11 +105,12 @@ def _point(*payload: str):
 
 
 def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  with_position: bool = False, max_bucket_rows: int = 2_000_000) -> DataFrame:
+                  with_position: bool = False,
+                  max_bucket_rows: int | None = 2_000_000) -> DataFrame:
     """Add the nearest deployments, pickups and boundaries around each event.
 
     Buckets of one vehicle and ``bucket_seconds`` holding more than
-    ``max_bucket_rows`` events are split into finer spans of time.
+    ``max_bucket_rows`` events are split into finer spans of time (None: never).
     """
     is_d = F.col("event_type") == "deployments"
     is_p = F.col("event_type") == "pickups"
@@ -120,7 +121,8 @@ def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         Fill("next_boundary", F.when(is_d | is_p, _point("qr_code")), AFTER, inclusive=False),
     ]
     bucketed = events.withColumn("_bucket", time_bucket("event_time", bucket_seconds))
-    split = BucketSplit("event_time", bucket_seconds, max_bucket_rows)
+    split = (BucketSplit("event_time", bucket_seconds, max_bucket_rows)
+             if max_bucket_rows is not None else None)
     scanned = ordered_scan(bucketed, "vehicle_id", "_bucket", ORDER, fills,
                            position="position" if with_position else None, split=split)
     return scanned.drop("_bucket")
@@ -150,7 +152,8 @@ def label_events(scanned: DataFrame) -> DataFrame:
 
 
 def labelled_timeline(clean: dict[str, DataFrame], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      with_position: bool = False, max_bucket_rows: int = 2_000_000) -> DataFrame:
+                      with_position: bool = False,
+                      max_bucket_rows: int | None = 2_000_000) -> DataFrame:
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
     return label_events(scan_timeline(events, bucket_seconds, with_position, max_bucket_rows))
 

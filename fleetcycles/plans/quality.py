@@ -71,7 +71,7 @@ def _conditions(feed: Feed) -> list:
                   non_negative("gross_amount")]
     else:
         conds.append(not_after("time_task_created", "time_task_resolved"))
-    conds.append(F.col(LATEST))
+    conds.append(f"`{LATEST}`")
     return conds
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from ..functions.parsing import parse_double, parse_time
+from ..functions.parsing import parse_double_sql, parse_time_sql
 
 ROW_UID = "_row_uid"
 
@@ -102,20 +102,33 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",
                        F.monotonically_increasing_id().alias("row"))
     else:
         raise ValueError(f"unknown raw format {fmt!r}")
-    return spread_small(df.withColumn(ROW_UID, uid))
+    return spread_small(df.withColumn(ROW_UID, uid), path)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files a path or glob names, from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(p) or []
+    return sum(fs.getContentSummary(st.getPath()).getLength() for st in statuses)
 
-    Only a small input (a few files of one row group each) scans in fewer
-    splits than the cluster has cores; it is dealt out by a hash of the stable
-    row id, so parsing and checking run in parallel and a retried task gets
-    the same rows.  Inputs with enough splits are left as they are, so large
-    inputs get no extra shuffle.
+
+def spread_small(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input's scan over all cores.
+
+    Only an input smaller than (cores x the split size) can scan in fewer
+    splits than the cluster has cores.  Such an input is dealt out by a hash
+    of the stable row id, so parsing and checking run in parallel and a
+    retried task gets the same rows.  Larger inputs are left as they are, so
+    they get no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    split_bytes = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+                      .byteStringAsBytes(split))
+    if input_bytes(spark, path) < cores * split_bytes:
         return df.repartition(cores, F.col(ROW_UID))
     return df
 
@@ -126,11 +139,12 @@ def typed_columns(feed: Feed) -> list[Column]:
     for field in feed.schema.fields:
         t = field.dataType.typeName()
         if t == "timestamp":
-            out.append(parse_time(F.col(field.name)).alias(field.name))
+            expr = parse_time_sql(field.name)
         elif t == "double":
-            out.append(parse_double(F.col(field.name)).alias(field.name))
+            expr = parse_double_sql(field.name)
         else:
-            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            expr = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+        out.append(F.expr(f"{expr} AS `{field.name}`"))
     return out
 
 

@@ -10,24 +10,26 @@ from fleetcycles.sources.feeds import DEPLOYMENTS, RIDES, ROW_UID, typed
 
 def test_range_rules_are_inclusive(spark):
     df = spark.createDataFrame([(v,) for v in [90.0, -90.0, 90.1, -90.1, 180.0, -180.0, 180.1, -180.1, None]], "x double")
-    got = df.select(valid_latitude("x").alias("lat"), valid_longitude("x").alias("lng")).collect()
+    got = df.select(F.expr(valid_latitude("x")).alias("lat"), F.expr(valid_longitude("x")).alias("lng")).collect()
     assert [r.lat for r in got] == [True, True, False, False, False, False, False, False, None]
     assert [r.lng for r in got] == [True, True, True, True, True, True, False, False, None]
 
 
 def test_null_condition_fails_and_names_keep_rule_order(spark):
     df = spark.createDataFrame([(0,), (None,)], "input int")
-    rules = [Rule("positive", F.col("input") > 0), Rule("zero", F.col("input") == 0),
-             Rule("present", not_null("input"))]
-    got = [r[0] for r in df.select(failed_rules(rules)).collect()]
-    assert got == [["positive"], ["positive", "zero", "present"]]
+    as_columns = [Rule("positive", F.col("input") > 0), Rule("zero", F.col("input") == 0),
+                  Rule("present", F.expr(not_null("input")))]
+    as_sql = [Rule("positive", "input > 0"), Rule("zero", "input = 0"), Rule("present", not_null("input"))]
+    for rules in (as_columns, as_sql):
+        got = [r[0] for r in df.select(failed_rules(rules)).collect()]
+        assert got == [["positive"], ["positive", "zero", "present"]]
 
 
 def test_start_not_after_end(spark):
     t = dt.datetime(2019, 5, 1, 10, 0, 0, 5000)
     df = spark.createDataFrame([(t, t), (t, t + dt.timedelta(milliseconds=1)), (t, t - dt.timedelta(milliseconds=1))],
                                "a timestamp, b timestamp")
-    assert [r[0] for r in df.select(not_after("a", "b")).collect()] == [True, True, False]
+    assert [r[0] for r in df.select(F.expr(not_after("a", "b"))).collect()] == [True, True, False]
 
 
 def test_mark_latest_keeps_one_row_per_key_including_null_keys_and_copies(spark):
