@@ -105,7 +105,7 @@ def probability_good(model: Model, cast: dict[str, Column]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def fit(docs: DataFrame, rounds: int = 50, tolerance: float = 1e-4, doubt: float = 0.02) -> Model:
+def fit(docs: DataFrame, rounds: int = 30, tolerance: float = 1e-3, doubt: float = 0.02) -> Model:
     """Estimate the rules' accuracies from the votes on all documents, without labels.
 
     Votes are counted by pattern first, so each round reads at most 3 to the
@@ -117,17 +117,17 @@ def fit(docs: DataFrame, rounds: int = 50, tolerance: float = 1e-4, doubt: float
         *(v.alias(k) for k, v in votes(m).items()))).alias("v")).groupBy("v").count()
     patterns = materialize(counted.select("v.*", "count").coalesce(1))
     names = patterns.columns[:-1]
+    cast = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.col(name).alias("vote")) for name in names)))
     good = F.when(F.array_contains(F.array(*names), -1), 0.1).otherwise(0.95)
     share = 0.0
     for _ in range(rounds):
-        weights = {True: F.col("count") * F.col("good"), False: F.col("count") * (1 - F.col("good"))}
-        sums = patterns.withColumn("good", good).agg(
-            *(F.coalesce(F.sum(w), F.lit(0.0)).alias(f"{y}") for y, w in weights.items()),
-            *(F.coalesce(F.sum(F.when(F.col(name) == v - 1, w)), F.lit(0.0)).alias(f"{name}_{v}_{y}")
-              for name in names for v in range(3) for y, w in weights.items())).first()
-        rules = {name: {y: [max(doubt, (sums[f"{name}_{v}_{y}"] + 1) / (sums[f"{y}"] + 3)) for v in range(3)]
-                        for y in weights} for name in names}
-        before, share = share, min(max((sums["True"] + 1) / (sums["True"] + sums["False"] + 2), 0.05), 0.95)
+        seen = {(r.rule, r.vote): {True: r.good, False: r.n - r.good} for r in (
+            patterns.select("count", good.alias("good"), cast.alias("cast")).groupBy("cast.rule", "cast.vote")
+            .agg(F.sum("count").alias("n"), F.sum(F.col("good") * F.col("count")).alias("good")).collect())}
+        of = {y: sum(seen.get((names[0], v), {y: 0})[y] for v in (-1, 0, 1)) for y in (True, False)}
+        rules = {name: {y: [max(doubt, (seen.get((name, v), {y: 0})[y] + 1) / (of[y] + 3)) for v in (-1, 0, 1)]
+                        for y in (True, False)} for name in names}
+        before, share = share, min(max((of[True] + 1) / (of[True] + of[False] + 2), 0.05), 0.95)
         good = probability_good((rules, share), {name: F.col(name) for name in names})
         if abs(share - before) < tolerance:
             break
