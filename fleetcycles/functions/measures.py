@@ -43,15 +43,19 @@ def _col(c: Column | str) -> Column:
 
 # Money and distances are summed as decimals with ten places and read back as
 # doubles, so a sum does not depend on the order rows are added in: reruns and
-# differently partitioned runs give identical values.
+# differently partitioned runs give identical values.  Values that such decimals
+# cannot hold, infinities included, are summed as doubles, so they show.
 EXACT_SUM_TYPE = "decimal(38,10)"
+EXACT_LIMIT = 1e15
 
 
 def exact_sum(c: Column | str) -> Column:
     """Order-independent sum of a double column (NULL if no non-NULL values)."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    exact = F.try_sum(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")
+    return F.when(F.max(F.abs(_col(c))) >= EXACT_LIMIT, F.sum(_col(c))).otherwise(exact)
 
 
 def exact_avg(c: Column | str) -> Column:
     """Order-independent mean of a double column."""
-    return (F.sum(_col(c).cast(EXACT_SUM_TYPE)) / F.count(_col(c))).cast("double")
+    exact = (F.try_sum(_col(c).try_cast(EXACT_SUM_TYPE)) / F.nullif(F.count(_col(c)), F.lit(0))).cast("double")
+    return F.when(F.max(F.abs(_col(c))) >= EXACT_LIMIT, F.avg(_col(c))).otherwise(exact)

@@ -6,47 +6,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed times look like '2026-03-05 08:01:02.39 UTC': a date, a time, an optional
-# fraction of up to six digits, and a 'UTC' marker that is not always present.
+# fraction (digits beyond the sixth are cut), and a 'UTC' marker that is not always present.
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS] xxx"
 
 
 # The expressions are written as SQL text and built with one call each: a
 # job's plan holds many of them, and each Column call is a round trip to the JVM.
 
+WHITE_SPACE = r" \t\n\x0b\f\r"
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def trimmed_sql(sql: str) -> str:
+    return rf"regexp_replace({sql}, r'^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '')"
+
+
 def clean_timestamp_sql(name: str) -> str:
-    return f"trim(regexp_replace(`{name}`, 'UTC', ''))"
+    return trimmed_sql(f"regexp_replace(`{name}`, 'UTC', '')")
 
 
 def parse_time_sql(name: str) -> str:
-    return f"try_to_timestamp(concat({clean_timestamp_sql(name)}, ' +00:00'), '{TIME_PATTERN}')"
+    short = rf"regexp_replace({clean_timestamp_sql(name)}, r'([.][0-9]{{6}})[0-9]+$', '$1')"
+    return f"try_to_timestamp(concat({short}, ' +00:00'), '{TIME_PATTERN}')"
 
 
 def parse_double_sql(name: str) -> str:
-    return f"try_cast(trim(`{name}`) AS DOUBLE)"
+    text = trimmed_sql(f"`{name}`")
+    return f"CASE WHEN {text} RLIKE r'{DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
 
 
-def clean_timestamp(text: Column | str) -> Column:
-    """Remove every 'UTC' (case-sensitive) and trim surrounding spaces."""
-    if isinstance(text, str):
-        return F.expr(clean_timestamp_sql(text))
-    return F.trim(F.regexp_replace(text, "UTC", ""))
+def clean_timestamp(name: str) -> Column:
+    """Remove every 'UTC' (case-sensitive) and trim surrounding white space."""
+    return F.expr(clean_timestamp_sql(name))
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(name: str) -> Column:
     """Read feed time text as a UTC instant; anything unreadable gives NULL.
 
     The zone is fixed in the pattern, so the session time zone plays no part.
     Invalid dates such as 30 February give NULL rather than an error.
     """
-    if isinstance(text, str):
-        return F.expr(parse_time_sql(text))
-    return F.try_to_timestamp(F.concat(clean_timestamp(text), F.lit(" +00:00")),
-                              F.lit(TIME_PATTERN))
+    return F.expr(parse_time_sql(name))
 
 
-def parse_double(text: Column | str) -> Column:
+def parse_double(name: str) -> Column:
     """Read trimmed decimal text as a double; anything else gives NULL."""
-    if isinstance(text, str):
-        return F.expr(parse_double_sql(text))
-    return F.trim(text).try_cast("double")
-
+    return F.expr(parse_double_sql(name))

@@ -54,41 +54,9 @@ def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
-@dataclass(frozen=True)
-class BucketSplit:
-    """Split time buckets holding more than ``max_rows`` rows into finer ones.
-
-    ``time_col`` and ``bucket_seconds`` must be those the bucket was made
-    from.  A heavy bucket is cut into ``pieces`` equal spans of time, which
-    keeps the order, so one busy hour of one key is spread over many tasks.
-    """
-
-    time_col: str
-    bucket_seconds: int
-    max_rows: int = 2_000_000
-    pieces: int = 1024
-
-
-def split_heavy_buckets(df: DataFrame, key: str, bucket: str, split: BucketSplit) -> DataFrame:
-    """Replace ``bucket`` by (bucket, piece), with piece 0 outside heavy buckets.
-
-    Bucket sizes are counted with a pre-aggregated grouping.  The heavy ones
-    are at most (rows / max_rows) in number; adaptive execution broadcasts
-    that list when it measures small and shuffles it otherwise.
-    """
-    heavy = (df.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > split.max_rows).select(key, bucket, F.lit(True).alias("_heavy")))
-    width = split.bucket_seconds * 1_000_000
-    offset = F.unix_micros(F.col(split.time_col)) - F.col(bucket) * F.lit(width)
-    piece = F.when(F.col("_heavy"), F.floor(offset * split.pieces / F.lit(width))).otherwise(F.lit(0))
-    return (df.join(heavy, [key, bucket], "left")
-            .withColumn(bucket, F.struct(F.col(bucket).alias("span"), piece.cast("long").alias("piece")))
-            .drop("_heavy"))
-
-
 def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
                  fills: Sequence[Fill], position: str | None = None,
-                 materialize_input: bool = True, split: BucketSplit | None = None) -> DataFrame:
+                 materialize_input: bool = True) -> DataFrame:
     """Add each fill (and a 1-based ``position`` per key) to every row.
 
     ``bucket`` must not decrease along ``order`` within a key, and ``order``
@@ -97,11 +65,8 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     materialized once (see ``session.materialize``) unless the caller already
     did so.
     """
-    staged = df.withColumns({f"_v_{f.name}": f.value for f in fills})
-    if materialize_input:
-        staged = materialize(staged)
-    if split is not None:
-        staged = split_heavy_buckets(staged, key, bucket, split)
+    staged = materialize(df) if materialize_input else df
+    staged = staged.withColumns({f"_v_{f.name}": f.value for f in fills})
     part = [key, bucket]
     asc = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
@@ -144,7 +109,4 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     if position:
         final[position] = (F.col("_in_pos") + F.col("_c_rows")).cast("long")
     drop = [c for c in out.columns if c.startswith(("_v_", "_in_", "_c_"))]
-    out = out.withColumns(final).drop(*drop)
-    if split is not None:
-        out = out.withColumn(bucket, F.col(f"{bucket}.span"))
-    return out
+    return out.withColumns(final).drop(*drop)

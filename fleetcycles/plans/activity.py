@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.topk import top_k_per_key
 from ..session import materialize, run_folder, use_utc
 from ..sources.feeds import feed_path
+from ..sources.sinks import TIMESTAMP_FORMAT
 from .cycles import (
     CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
 from .quality import load_clean
@@ -62,7 +63,8 @@ def activity_feed(matching: DataFrame, cycle_rides: DataFrame, keys: Sequence[st
     ranked = top_k_per_key(matching, keys, cycle_order(), k, "_cycle_rank")
     latest = (ranked.where(F.col("_cycle_rank") == 1)
               .select(*keys, "deployment_id", F.col("total_rides").alias("_n")))
-    rides = top_k_per_key(cycle_rides.select("deployment_id", *RIDE_ITEM_FIELDS),
+    of_latest = cycle_rides.join(latest.select("deployment_id").distinct(), "deployment_id", "left_semi")
+    rides = top_k_per_key(of_latest.select("deployment_id", *RIDE_ITEM_FIELDS),
                           ["deployment_id"], ride_order(), k, "_ride_rank")
     ride_items = latest.join(rides, "deployment_id").select(
         *keys, F.col("_ride_rank").alias("position"), F.lit("ride").alias("item_kind"),
@@ -138,7 +140,7 @@ def unanswered_lookups(lookups: DataFrame, cycles: DataFrame) -> DataFrame:
 
 def feed_json(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One JSON array per key, items in position order, NULLs written as null."""
-    opts = {"ignoreNullFields": "false"}
+    opts = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
     item = F.when(F.col("item_kind") == "ride",
                   F.to_json(F.struct(*RIDE_ITEM_FIELDS), opts)).otherwise(
         F.to_json(F.struct(*CYCLE_ITEM_FIELDS), opts))
@@ -166,6 +168,34 @@ def _cycle_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return materialize(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab)
 
 
+def _cycles_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycles for jobs that read them a single time."""
+    return cycles_from_labelled(labelled_timeline(load_clean(spark, data_dir)))
+
+
+def activity_for(cycles: DataFrame, cycle_rides: DataFrame, vehicle: str | None = None,
+                 qrcode: str | None = None) -> DataFrame:
+    """The activity feed of one vehicle, one QR code, or the cycles that match both.
+
+    Empty text counts as absent; without any key a ValueError is raised.  Keys
+    match exactly, and filter the tables before anything is ranked.
+    """
+    keys = {"vehicle_id": vehicle, "qr_code": qrcode}
+    keys = {name: value for name, value in keys.items() if value}
+    if not keys:
+        raise ValueError("give a vehicle, a QR code, or both")
+    for name, value in keys.items():
+        cycles = cycles.where(F.col(name) == F.lit(value))
+    return activity_feed(cycles.withColumn("_key", F.lit(1)), cycle_rides, ["_key"]).select(*ITEM_COLUMNS)
+
+
+def activity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity feed of one caller: the first vehicle by id."""
+    cyc, rides = _cycle_tables(spark, data_dir)
+    first = cyc.where("vehicle_id != ''").agg(F.min("vehicle_id")).first()[0]
+    return activity_for(cyc, rides, vehicle=first) if first else activity_for(cyc, rides, vehicle="none")
+
+
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return spark.read.parquet(feed_path(data_dir, "lookups"))
@@ -173,14 +203,14 @@ def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_cycle_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's latest cycle and its ride count."""
-    cyc, _ = _cycle_tables(spark, data_dir)
+    cyc = _cycles_once(spark, data_dir)
     return latest_cycles(cyc, ["vehicle_id"]).select(
         "vehicle_id", "deployment_id", "time_cycle_started", "total_rides")
 
 
 def latest_cycle_by_qr_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each QR code, the latest cycle closed under it, on any vehicle."""
-    cyc, _ = _cycle_tables(spark, data_dir)
+    cyc = _cycles_once(spark, data_dir)
     return latest_cycles(cyc.where(F.col("qr_code").isNotNull()), ["qr_code"]).select(
         "qr_code", "vehicle_id", "deployment_id", "time_cycle_started", "total_rides")
 
@@ -189,7 +219,8 @@ def latest_cycle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest rides of each vehicle's latest cycle."""
     cyc, rides = _cycle_tables(spark, data_dir)
     latest = latest_cycles(cyc, ["vehicle_id"]).select("vehicle_id", "deployment_id")
-    top = top_k_per_key(rides.drop("vehicle_id"), ["deployment_id"], ride_order(), FEED_SIZE)
+    of_latest = rides.drop("vehicle_id").join(latest.select("deployment_id"), "deployment_id", "left_semi")
+    top = top_k_per_key(of_latest, ["deployment_id"], ride_order(), FEED_SIZE)
     return latest.join(top, "deployment_id").select(
         "vehicle_id", F.col("rank").cast("int").alias("rank"), "ride_id", "time_ride_started",
         "distance", "gross_amount")
@@ -197,7 +228,7 @@ def latest_cycle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_cycles_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest cycles of each vehicle."""
-    cyc, _ = _cycle_tables(spark, data_dir)
+    cyc = _cycles_once(spark, data_dir)
     return top_k_per_key(cyc, ["vehicle_id"], cycle_order(), FEED_SIZE).select(
         "vehicle_id", F.col("rank").cast("int").alias("rank"), "deployment_id",
         "time_deployment_created", "time_cycle_started", "total_distance", "total_amount")

@@ -17,7 +17,7 @@ event is labelled by the first rule that matches:
 A boundary is a deployment or a pickup; previous and next mean nearest strictly
 before or after.  Kept events take their deployment from themselves or their
 previous boundary and their pickup from themselves or their next boundary.
-The whole labelling is one shuffle of the timeline (see ``ordered_scan``), and
+Events are scanned in time buckets of each vehicle (see ``ordered_scan``), and
 the cycle metrics are a grouped aggregate of the kept events, with no join.
 """
 
@@ -28,15 +28,17 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import diff_seconds, exact_sum, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
-from ..operators.ordered_scan import AFTER, BEFORE, BucketSplit, Fill, ordered_scan, time_bucket
+from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
 from ..session import materialize
 from .quality import FEEDS_SQL, load_clean
 
 # Order of event types at the same instant: deployment, then ride, then pickup.
 TYPE_RANK = {"deployments": 0, "rides": 1, "pickups": 2}
 ORDER = ["event_time", "type_rank", "event_id"]
-# Width of the time buckets the per-vehicle scans are split into.
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of the time buckets that every per-vehicle scan is split into, whatever
+# the size of the data.  A vehicle's events of one bucket meet in one task, and
+# each bucket with events adds one row to the summary.
+DEFAULT_BUCKET_SECONDS = 900
 
 # Business names of the feed columns.
 DEPLOYMENT_NAMES = {"task_id": "deployment_id",
@@ -105,13 +107,8 @@ def _point(*payload: str):
 
 
 def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  with_position: bool = False,
-                  max_bucket_rows: int | None = 2_000_000) -> DataFrame:
-    """Add the nearest deployments, pickups and boundaries around each event.
-
-    Buckets of one vehicle and ``bucket_seconds`` holding more than
-    ``max_bucket_rows`` events are split into finer spans of time (None: never).
-    """
+                  with_position: bool = False) -> DataFrame:
+    """Add the nearest deployments, pickups and boundaries around each event."""
     is_d = F.col("event_type") == "deployments"
     is_p = F.col("event_type") == "pickups"
     fills = [
@@ -121,10 +118,8 @@ def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         Fill("next_boundary", F.when(is_d | is_p, _point("qr_code")), AFTER, inclusive=False),
     ]
     bucketed = events.withColumn("_bucket", time_bucket("event_time", bucket_seconds))
-    split = (BucketSplit("event_time", bucket_seconds, max_bucket_rows)
-             if max_bucket_rows is not None else None)
     scanned = ordered_scan(bucketed, "vehicle_id", "_bucket", ORDER, fills,
-                           position="position" if with_position else None, split=split)
+                           position="position" if with_position else None)
     return scanned.drop("_bucket")
 
 
@@ -152,10 +147,9 @@ def label_events(scanned: DataFrame) -> DataFrame:
 
 
 def labelled_timeline(clean: dict[str, DataFrame], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      with_position: bool = False,
-                      max_bucket_rows: int | None = 2_000_000) -> DataFrame:
+                      with_position: bool = False) -> DataFrame:
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-    return label_events(scan_timeline(events, bucket_seconds, with_position, max_bucket_rows))
+    return label_events(scan_timeline(events, bucket_seconds, with_position))
 
 
 def cycles_from_labelled(labelled: DataFrame) -> DataFrame:

@@ -83,10 +83,10 @@ def run_cycle_etl(spark: SparkSession, raw: dict[str, DataFrame], out_root: str)
     return folder
 
 
-def read_published(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The newest committed outputs, typed: cycles, rides and the three reject sets."""
+def read_published(spark: SparkSession, out_root: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Outputs of the run in ``folder``, by default the newest: cycles, rides and the three reject sets."""
     use_utc(spark)
-    folder = latest_run(spark, out_root)
+    folder = folder or latest_run(spark, out_root)
     out = {"cycles": read_csv(spark, f"{folder}/cycles", CYCLES_SCHEMA),
            "rides": read_csv(spark, f"{folder}/rides", RIDES_SCHEMA)}
     for name, sub in REJECT_FOLDERS.items():
@@ -116,20 +116,14 @@ def raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def cycle_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job and return the published cycles as read back."""
     root = output_root(spark, "cycle_etl", data_dir)
-    run_cycle_etl(spark, raw_feeds(spark, data_dir), root)
-    return read_published(spark, root)["cycles"]
+    folder = run_cycle_etl(spark, raw_feeds(spark, data_dir), root)
+    return read_published(spark, root, folder)["cycles"]
 
 
 def published_tables_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the published cycles and rides as typed tables registered for SQL.
-
-    Publishes first if nothing has been published for this input yet.
-    """
+    """Publish the feeds as they are now, and reload cycles and rides as typed tables for SQL."""
     root = output_root(spark, "cycle_etl", data_dir)
-    try:
-        latest_run(spark, root)
-    except FileNotFoundError:
-        run_cycle_etl(spark, raw_feeds(spark, data_dir), root)
+    run_cycle_etl(spark, raw_feeds(spark, data_dir), root)
     return register_published(spark, root)["cycles"]
 
 

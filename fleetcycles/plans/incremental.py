@@ -14,12 +14,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..session import checkpoint_root, run_folder, use_utc
 from ..sources.feeds import FEEDS, ROW_UID, typed_columns
+from ..sources.sinks import read_partitions, replace_partitions
 from .cycles import CYCLE_COLUMNS, cycles_from_labelled, labelled_timeline
 from .cycles import CYCLES_SQL
-from .etl import CYCLES_BY_START_DATE_SQL, raw_feeds, with_date
+from .etl import CYCLES_BY_START_DATE_SQL, CYCLES_SCHEMA, raw_feeds, with_date
 from .quality import check_feed
 from .reports import file_date
 
@@ -59,42 +61,44 @@ def cycles_for(raw: dict[str, DataFrame], vehicles: DataFrame | None = None) ->
     return cycles_from_labelled(labelled_timeline(clean))
 
 
-def write_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite only the date partitions present in ``df``."""
-    (df.repartition(DATE_COL).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COL).parquet(path))
+def stored_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The cycles table at ``root`` as last committed."""
+    return read_partitions(spark, root, StructType([*CYCLES_SCHEMA.fields, StructField(DATE_COL, DateType())]))
+
+
+def store_cycles(cycles: DataFrame, root: str) -> None:
+    """Store a first version of the date-partitioned cycles table."""
+    replace_partitions(with_date(cycles, "time_cycle_started", DATE_COL), root, DATE_COL, [])
+
+
+def replace_changed(root: str, kept: DataFrame, old: DataFrame, fresh: DataFrame) -> list[dt.date]:
+    """Store ``kept`` and ``fresh`` in place of ``kept`` and ``old``; returns the rewritten dates.
+
+    Only dates on which old and fresh rows differ are written, each with its
+    complete new content, and all of them appear at once.
+    """
+    changed = (old.exceptAll(fresh).unionByName(fresh.exceptAll(old)).select(DATE_COL).distinct()).checkpoint()
+    dates = sorted(r[0] for r in changed.collect())
+    if dates:
+        replace_partitions(kept.unionByName(fresh).join(changed, DATE_COL, "left_semi"), root, DATE_COL, dates)
+    return dates
 
 
 def refresh_cycles_table(spark: SparkSession, path: str, raw: dict[str, DataFrame],
                          is_new: Column) -> list[dt.date]:
     """Bring the date-partitioned cycles table at ``path`` up to date; returns rewritten dates.
 
-    Stored and recomputed cycles of the affected vehicles are compared date by
-    date; only dates whose rows differ are rewritten, each with its complete
-    new content.  A date left without cycles is replaced by an empty partition.
-    Rerunning after a stop compares against whatever was written and finishes
-    the same table.
+    Cycles of the affected vehicles are recomputed and compared with the stored
+    ones.  A run stopped before its commit leaves the table as it was, so the
+    next run starts from the same rows and ends with the same table.
     """
     use_utc(spark)
     checkpoint_root(spark)
     vehicles = affected_vehicles(raw, is_new).checkpoint()
-    fresh = with_date(cycles_for(raw, vehicles), "time_cycle_started", DATE_COL)
-    stored = spark.read.parquet(path).select(*CYCLE_COLUMNS, DATE_COL)
-    kept = stored.join(vehicles, "vehicle_id", "left_anti")
-    old = stored.join(vehicles, "vehicle_id", "left_semi")
-    changed = (old.exceptAll(fresh).unionByName(fresh.exceptAll(old))
-               .select(DATE_COL).distinct())
-    # Materialized before writing, as the job reads the table it overwrites.
-    content = (kept.unionByName(fresh).join(changed, DATE_COL, "left_semi")
-               .select(*CYCLE_COLUMNS, DATE_COL).checkpoint())
-    dates = sorted(r[0] for r in changed.checkpoint().collect())
-    write_partitions(content, path)
-    filled = {r[0] for r in content.select(DATE_COL).distinct().collect()}
-    for d in dates:
-        if d not in filled:
-            empty = content.where(F.lit(False)).drop(DATE_COL)
-            empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{DATE_COL}={d.isoformat()}")
-    return dates
+    fresh = with_date(cycles_for(raw, vehicles), "time_cycle_started", DATE_COL).checkpoint()
+    stored = stored_cycles(spark, path)
+    return replace_changed(path, stored.join(vehicles, "vehicle_id", "left_anti"),
+                           stored.join(vehicles, "vehicle_id", "left_semi"), fresh)
 
 
 def incremental_cycle_refresh(spark: SparkSession, data_dir: str,
@@ -103,27 +107,23 @@ def incremental_cycle_refresh(spark: SparkSession, data_dir: str,
     use_utc(spark)
     raw = raw_feeds(spark, data_dir)
     path = f"{run_folder(spark, 'incremental_cycle_refresh')}/cycles"
-    early = {n: df.where(delivered_before(cutoff)) for n, df in raw.items()}
-    initial = with_date(cycles_for(early), "time_cycle_started", DATE_COL)
-    initial.repartition(DATE_COL).write.mode("overwrite").partitionBy(DATE_COL).parquet(path)
+    store_cycles(cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}), path)
     refresh_cycles_table(spark, path, raw, ~delivered_before(cutoff))
-    return spark.read.parquet(path).select(*CYCLE_COLUMNS, DATE_COL)
+    return stored_cycles(spark, path)
 
 
-def merge_cycles(target: DataFrame, source: DataFrame, scope: DataFrame) -> DataFrame:
-    """Merge by deployment id: source rows replace or add, and target rows of
-    vehicles in ``scope`` that the source no longer has are deleted."""
-    keep = target.join(scope, "vehicle_id", "left_anti").join(
-        source.select("deployment_id"), "deployment_id", "left_anti")
-    return keep.select(*CYCLE_COLUMNS).unionByName(source.select(*CYCLE_COLUMNS))
+def upsert_cycles_table(spark: SparkSession, path: str, source: DataFrame, scope: DataFrame) -> list[dt.date]:
+    """Merge ``source`` into the table at ``path`` by deployment id; returns the rewritten dates.
 
-
-def upsert_cycles_table(spark: SparkSession, path: str, source: DataFrame,
-                        scope: DataFrame) -> None:
-    """Merge ``source`` into the stored table at ``path`` and store the result."""
+    Source rows replace or add; rows of vehicles in ``scope`` that the source no
+    longer has are deleted.
+    """
     checkpoint_root(spark)
-    merged = merge_cycles(spark.read.parquet(path), source, scope).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    fresh = with_date(source, "time_cycle_started", DATE_COL)
+    stored = stored_cycles(spark, path)
+    kept = stored.join(scope, "vehicle_id", "left_anti").join(fresh.select("deployment_id"), "deployment_id", "left_anti")
+    kept = kept.select(stored.columns)
+    return replace_changed(path, kept, stored.exceptAll(kept), fresh)
 
 
 def cycles_upsert(spark: SparkSession, data_dir: str,
@@ -133,12 +133,10 @@ def cycles_upsert(spark: SparkSession, data_dir: str,
     checkpoint_root(spark)
     raw = raw_feeds(spark, data_dir)
     path = f"{run_folder(spark, 'cycles_upsert')}/cycles"
-    early = {n: df.where(delivered_before(cutoff)) for n, df in raw.items()}
-    cycles_for(early).write.mode("overwrite").parquet(path)
+    store_cycles(cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}), path)
     scope = affected_vehicles(raw, ~delivered_before(cutoff)).checkpoint()
-    source = cycles_for(raw, scope).checkpoint()
-    upsert_cycles_table(spark, path, source, scope)
-    return spark.read.parquet(path)
+    upsert_cycles_table(spark, path, cycles_for(raw, scope).checkpoint(), scope)
+    return stored_cycles(spark, path).select(*CYCLE_COLUMNS)
 
 
 # Reference SQL (DuckDB): an incremental refresh or merge ends equal to a full run.

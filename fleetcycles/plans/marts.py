@@ -6,7 +6,7 @@ Dates are UTC calendar days; ``date_key`` is year*10000 + month*100 + day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.grid import cell_center, cell_id, cell_index
@@ -61,11 +61,21 @@ def date_dimension_from(cycles: DataFrame, rides: DataFrame) -> DataFrame:
         F.weekofyear("date").alias("iso_week"), dow.isin(1, 7).alias("is_weekend"))
 
 
+KEY_SPREAD = 1 << 16
+
+
+def with_vehicle_key(vehicles: DataFrame) -> DataFrame:
+    """Number the rows (one per vehicle): place within a hash group, then the group."""
+    group = F.pmod(F.xxhash64("vehicle_id"), F.lit(KEY_SPREAD))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("vehicle_id")).cast("long")
+    return vehicles.withColumn("vehicle_key", place * KEY_SPREAD + group)
+
+
 def vehicle_dimension_from(clean: dict[str, DataFrame]) -> DataFrame:
     """One row per vehicle with a surrogate key, activity span and current QR code.
 
-    The key is assigned after a hash shuffle on vehicle_id and a sort within
-    each partition, so a retried task gives every vehicle the same key again.
+    The key depends on the set of vehicles alone, not on how Spark deals them
+    out, so facts and dimension built by different jobs fit together.
     """
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
     span = events.groupBy("vehicle_id").agg(F.min("event_time").alias("first_seen"),
@@ -74,8 +84,7 @@ def vehicle_dimension_from(clean: dict[str, DataFrame]) -> DataFrame:
                .agg(F.max(F.struct("time_task_created", "task_id", "qr_code")).alias("_p"))
                .select("vehicle_id", F.col("_p.qr_code").alias("current_qr_code")))
     dim = span.join(current, "vehicle_id", "left")
-    keyed = (dim.repartition("vehicle_id").sortWithinPartitions("vehicle_id")
-             .withColumn("vehicle_key", F.monotonically_increasing_id()))
+    keyed = with_vehicle_key(dim)
     return keyed.select("vehicle_id", "vehicle_key", "first_seen", "last_seen", "current_qr_code")
 
 
@@ -97,16 +106,21 @@ def cycles_with_pickup(labelled: DataFrame) -> DataFrame:
     return cycles_from_labelled(labelled).join(pick, "deployment_id", "left")
 
 
-def _tables(spark: SparkSession, data_dir: str):
-    """Clean feeds, labelled timeline, cycles and rides; the timeline computed once."""
+def _tables(spark: SparkSession, data_dir: str, shared: bool = True):
+    """Clean feeds, labelled timeline, cycles and rides.
+
+    With ``shared`` the timeline is computed once and stored, for jobs that read
+    more than one of the results, or one of them more than once.
+    """
     clean = load_clean(spark, data_dir)
-    lab = materialize(labelled_timeline(clean))
+    lab = labelled_timeline(clean)
+    lab = materialize(lab) if shared else lab
     return clean, lab, cycles_from_labelled(lab), cycle_rides_from_labelled(lab)
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-cell location dimension of kept ride starts and ends."""
-    _, _, _, rides = _tables(spark, data_dir)
+    _, _, _, rides = _tables(spark, data_dir, shared=False)
     return location_dimension_from(rides)
 
 
@@ -194,7 +208,7 @@ def utilization(rides: DataFrame) -> DataFrame:
 
 def vehicle_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle and day: kept rides, revenue, distance and time in use."""
-    _, _, _, rides = _tables(spark, data_dir)
+    _, _, _, rides = _tables(spark, data_dir, shared=False)
     return utilization(rides)
 
 
@@ -216,14 +230,14 @@ def top_vehicles_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def rides_per_cycle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles by number of rides, split into open and closed."""
-    _, _, cyc, _ = _tables(spark, data_dir)
+    _, _, cyc, _ = _tables(spark, data_dir, shared=False)
     return (cyc.groupBy("total_rides", F.col("time_cycle_ended").isNull().alias("is_open"))
             .agg(F.count(F.lit(1)).alias("cycles"), exact_sum("total_amount").alias("revenue")))
 
 
 def long_cycles(spark: SparkSession, data_dir: str, max_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Closed cycles longer than seven days, and by how many days."""
-    _, _, cyc, _ = _tables(spark, data_dir)
+    _, _, cyc, _ = _tables(spark, data_dir, shared=False)
     return (cyc.where(F.col("cycle_duration") > max_seconds)
             .select("deployment_id", "vehicle_id", "time_cycle_started", "time_cycle_ended",
                     "cycle_duration", "total_rides",
@@ -268,7 +282,7 @@ def idle_between(cycles: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 
 def idle_time_between_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time each vehicle spends off the street between consecutive cycles."""
-    _, _, cyc, _ = _tables(spark, data_dir)
+    _, _, cyc, _ = _tables(spark, data_dir, shared=False)
     return idle_between(cyc)
 
 
@@ -311,7 +325,7 @@ def approx_daily_active_vehicles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_cycle_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate revenue quartiles of closed cycles with rides, by ISO week of start."""
-    _, _, cyc, _ = _tables(spark, data_dir)
+    _, _, cyc, _ = _tables(spark, data_dir, shared=False)
     closed = cyc.where(F.col("time_cycle_ended").isNotNull() & (F.col("total_rides") > 0))
     q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75], 10000)
     return (closed.groupBy(F.to_date(F.date_trunc("week", "time_cycle_started")).alias("week_start"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ..operators.quality import (
     CHECKS_COL, Rule, check, mark_latest, non_negative, not_after, not_null,
     split_checked, valid_latitude, valid_longitude)
-from ..session import use_utc
+from ..session import checkpoint_root, use_utc
 from ..sources.feeds import (
     DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, feed_path, read_raw, typed)
+from ..sources.sinks import commit_run, new_run, write_json
 
 LATEST = "_is_latest"
 
@@ -122,6 +123,25 @@ def load_clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: load_checked(spark, data_dir, f).clean for name, f in FEEDS.items()}
 
 
+def quarantine(checked: CheckedFeed, root: str) -> str:
+    """Write the feed's rejects as JSON Lines and publish them in place of earlier ones.
+
+    Returns the folder; ``latest_run(spark, root)`` names the newest one.
+    """
+    spark = checked.checked.sparkSession
+    run_id, folder = new_run(root)
+    write_json(checked.rejects, folder)
+    commit_run(spark, root, run_id)
+    return folder
+
+
+def load_quarantined(spark: SparkSession, data_dir: str, feed: Feed) -> CheckedFeed:
+    """Check a feed and set its rejects aside under the shared folder."""
+    checked = load_checked(spark, data_dir, feed)
+    quarantine(checked, f"{checkpoint_root(spark)}/fleetcycles/rejects/{feed.name}")
+    return checked
+
+
 # Queries over a data folder holding the raw feed tables.
 
 def typed_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,32 +164,32 @@ def typed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed deployments rows failing any rule, with the names of the failed rules."""
-    return load_checked(spark, data_dir, DEPLOYMENTS).rejects
+    return load_quarantined(spark, data_dir, DEPLOYMENTS).rejects
 
 
 def pickup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed pickups rows failing any rule, with the names of the failed rules."""
-    return load_checked(spark, data_dir, PICKUPS).rejects
+    return load_quarantined(spark, data_dir, PICKUPS).rejects
 
 
 def ride_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rides rows failing any rule, with the names of the failed rules."""
-    return load_checked(spark, data_dir, RIDES).rejects
+    return load_quarantined(spark, data_dir, RIDES).rejects
 
 
 def clean_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deployments that pass every rule: one row per task id."""
-    return load_checked(spark, data_dir, DEPLOYMENTS).clean
+    return load_quarantined(spark, data_dir, DEPLOYMENTS).clean
 
 
 def clean_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups that pass every rule: one row per task id."""
-    return load_checked(spark, data_dir, PICKUPS).clean
+    return load_quarantined(spark, data_dir, PICKUPS).clean
 
 
 def clean_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that pass every rule: one row per ride id."""
-    return load_checked(spark, data_dir, RIDES).clean
+    return load_quarantined(spark, data_dir, RIDES).clean
 
 
 def rule_profile(checked: CheckedFeed) -> DataFrame:
@@ -188,7 +208,7 @@ def rule_profile(checked: CheckedFeed) -> DataFrame:
         for i, n in enumerate(names)]))
     return (wide.select("rows", "rejected_rows", stack)
             .select(F.lit(checked.feed.name).alias("feed"), "rule", "failures", "rows",
-                    (F.col("failures") / F.col("rows")).alias("failure_rate"),
+                    F.try_divide("failures", "rows").alias("failure_rate"),
                     "rejected_rows"))
 
 

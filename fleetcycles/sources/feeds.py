@@ -85,8 +85,9 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",
     ``fmt`` is 'parquet' for a landed table or 'csv' for the delivered daily
     files (a folder, file or glob, with a header and ``sep`` between values;
     every value stays text, and ``source_file`` is taken from the file name).
-    The row id is the source file and the row's index in it, so it is the
-    same every time the file is read and survives task retries.
+    The row id is the source file and the row's place in it, or for CSV the
+    row's place in its split.  It is the same whenever the same files are read
+    under the same settings, so it survives task retries.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -102,35 +103,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",
                        F.monotonically_increasing_id().alias("row"))
     else:
         raise ValueError(f"unknown raw format {fmt!r}")
-    return spread_small(df.withColumn(ROW_UID, uid), path)
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files a path or glob names, from the file system listing."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(p) or []
-    return sum(fs.getContentSummary(st.getPath()).getLength() for st in statuses)
-
-
-def spread_small(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small input's scan over all cores.
-
-    Only an input smaller than (cores x the split size) can scan in fewer
-    splits than the cluster has cores.  Such an input is dealt out by a hash
-    of the stable row id, so parsing and checking run in parallel and a
-    retried task gets the same rows.  Larger inputs are left as they are, so
-    they get no extra shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
-    split_bytes = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
-                      .byteStringAsBytes(split))
-    if input_bytes(spark, path) < cores * split_bytes:
-        return df.repartition(cores, F.col(ROW_UID))
-    return df
+    return df.withColumn(ROW_UID, uid)
 
 
 def typed_columns(feed: Feed) -> list[Column]:

@@ -9,30 +9,38 @@ so the root can be any storage the cluster can reach.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Times keep microseconds and an explicit offset, so a round trip is exact
 # whatever the reader's session time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV text of a NULL; empty text stays a quoted empty field, so the two differ.
+# Real text that starts with a backslash gets a second one, so it never reads as NULL.
 CSV_NULL = "\\N"
+# Quotes are doubled inside quoted text; backslashes and outer spaces are plain text.
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "timestampFormat": TIMESTAMP_FORMAT, "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 COMMITS = "_commits"
 RUNS = "runs"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV files with a header."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
-     .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    """Write ``df`` to the new folder ``path`` as CSV files with a header."""
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
+              for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(marked).write.options(**CSV_OPTIONS).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as JSON Lines, NULL fields kept."""
-    (df.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT)
+    """Write ``df`` to the new folder ``path`` as JSON Lines, NULL fields kept."""
+    (df.write.option("timestampFormat", TIMESTAMP_FORMAT)
      .option("ignoreNullFields", False).json(path))
 
 
@@ -43,10 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     come in another order is rejected instead of misread.  NULLs, written as
     ``\\N``, are NULL again and empty text stays empty.
     """
-    return (spark.read.option("header", True).option("enforceSchema", False)
-            .option("nullValue", CSV_NULL)
-            .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+    df = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", False).option("multiLine", True)
+          .option("mode", "FAILFAST").schema(schema).csv(path))
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, 2 ** 31 - 1)).otherwise(F.col(c))
+                           for c, kind in df.dtypes if kind == "string"})
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -85,3 +93,44 @@ def latest_run(spark: SparkSession, root: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+# Partitioned tables that change in place for their readers, but not on disk:
+# every update writes new partition folders, and a manifest then names the folder
+# of each partition.  Readers follow the newest manifest, so an update stopped
+# part way changes nothing, and running it again finishes it.
+
+def live_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Version folder of each partition (``column=value``) of the table at ``root``."""
+    fs, p = _fs(spark, f"{root}/manifests")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    names = [n for n in names if n.endswith(".json")]
+    return json.loads(spark.read.text(f"{root}/manifests/{names[-1]}", wholetext=True).first()[0]) if names else {}
+
+
+def replace_partitions(content: DataFrame, root: str, column: str, values: Iterable) -> None:
+    """Make ``content`` the rows of the partitions it has and of those named in ``values``.
+
+    A partition in ``values`` without rows disappears.  All other partitions stay.
+    """
+    spark = content.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    content.repartition(column).write.partitionBy(column).parquet(f"{root}/parts/version={version}")
+    fs, p = _fs(spark, f"{root}/parts/version={version}")
+    new = {s.getPath().getName(): version for s in fs.listStatus(p) if s.isDirectory()}
+    gone = {f"{column}={v}" for v in values}
+    live = {k: v for k, v in live_partitions(spark, root).items() if k not in gone} | new
+    fs, part = _fs(spark, f"{root}/manifests/{version}.part")
+    out = fs.create(part, False)
+    out.write(bytearray(json.dumps(live).encode()))
+    out.close()
+    fs.rename(part, _fs(spark, f"{root}/manifests/{version}.json")[1])
+
+
+def read_partitions(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
+    """The table at ``root`` as of its newest manifest; no rows if there is none."""
+    paths = [f"{root}/parts/version={v}/{k}" for k, v in live_partitions(spark, root).items()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.option("basePath", f"{root}/parts").parquet(*paths).select(*names)

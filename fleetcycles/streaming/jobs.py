@@ -24,11 +24,12 @@ from ..functions.parsing import parse_time
 from ..operators.quality import CHECKS_COL, check
 from ..plans.activity import LOOKUP_KEYS, activity_feed, requests_with_keys
 from ..plans.cycles import CYCLE_COLUMNS, ride_measures
+from ..plans.etl import CYCLES_SCHEMA
 from ..plans.incremental import affected_vehicles, cycles_for
 from ..plans.quality import check_feed, feed_rules
 from ..session import checkpoint_root, use_utc
 from ..sources.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, typed
-from ..sources.sinks import path_exists
+from ..sources.sinks import live_partitions, read_partitions, replace_partitions
 from .landing import BATCH_COL, land, landed
 from .sources import read_events_stream, read_feed_stream, split_feeds
 
@@ -107,17 +108,6 @@ def dedup_stream(spark: SparkSession, source: str, root: str, max_files: int | N
 
 # Hourly ride metrics.
 
-def _write_days(df: DataFrame, path: str, days: Iterable, day_col: str) -> None:
-    """Replace the given day partitions with ``df``'s rows for them."""
-    (df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
-    filled = {r[0] for r in df.select(day_col).distinct().collect()}
-    for d in days:
-        if d not in filled:
-            df.where(F.lit(False)).drop(day_col).coalesce(1).write.mode("overwrite").parquet(
-                f"{path}/{day_col}={d.isoformat()}")
-
-
 def hourly_ride_metrics_stream(spark: SparkSession, source: str, root: str,
                                max_files: int | None = None) -> DataFrame:
     """Hourly counts, revenue and distance of clean rides, kept current per batch.
@@ -148,12 +138,10 @@ def hourly_ride_metrics_stream(spark: SparkSession, source: str, root: str,
                .agg(F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
                     exact_sum("distance").alias("distance"))
                .withColumn("day", F.to_date("hour_start")))
-        _write_days(agg.checkpoint(), table, day_list, "day")
+        replace_partitions(agg, table, "day", day_list)
 
     _run(stream, root, each)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], "hour_start timestamp, rides bigint, revenue double, distance double")
-    return spark.read.parquet(table).select("hour_start", "rides", "revenue", "distance")
+    return read_partitions(spark, table, "hour_start timestamp, rides bigint, revenue double, distance double")
 
 
 # Cycle streams over the three feeds.
@@ -170,21 +158,21 @@ def upsert_by_vehicle(spark: SparkSession, path: str, fresh: DataFrame, vehicles
     vehicles = vehicles.withColumn(BUCKET_COL, vehicle_bucket())
     fresh = fresh.withColumn(BUCKET_COL, vehicle_bucket())
     buckets = [r[0] for r in vehicles.select(BUCKET_COL).distinct().collect()]
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*fresh.columns)
-        keep = (stored.where(F.col(BUCKET_COL).isin(buckets))
-                .join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti"))
-        content = keep.unionByName(fresh)
-    else:
-        content = fresh
-    content = content.checkpoint()
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
-    filled = {r[0] for r in content.select(BUCKET_COL).distinct().collect()}
-    for b in buckets:
-        if b not in filled:
-            content.where(F.lit(False)).drop(BUCKET_COL).coalesce(1).write.mode("overwrite").parquet(
-                f"{path}/{BUCKET_COL}={b}")
+    keep = (read_partitions(spark, path, fresh.schema).where(F.col(BUCKET_COL).isin(buckets))
+            .join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti").select(fresh.columns))
+    if buckets:
+        replace_partitions(keep.unionByName(fresh), path, BUCKET_COL, buckets)
+
+
+def stream_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Cycles kept by a cycle stream under ``root``, as of its last finished batch."""
+    return read_partitions(spark, f"{root}/cycles", CYCLES_SCHEMA)
+
+
+def vehicle_states(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table of latest cycles kept by a cycle stream under ``root``."""
+    return read_partitions(spark, f"{root}/state", "vehicle_id string, deployment_id string, time_cycle_started timestamp, "
+                           "total_rides long, total_amount double, is_open boolean")
 
 
 def latest_per_vehicle(cycles: DataFrame) -> DataFrame:
@@ -224,7 +212,7 @@ def cycle_stream(spark: SparkSession, sources: dict[str, str], root: str,
         seen = prior.agg(F.max("max_time")).first()[0]
         times = {}
         for name, rows in feeds.items():
-            t = parse_time(F.col(EVENT_TIME[name]))
+            t = parse_time(EVENT_TIME[name])
             if no_lateness or seen is None:
                 late = F.lit(False)
             else:
@@ -262,7 +250,7 @@ def cycle_stream(spark: SparkSession, sources: dict[str, str], root: str,
 
 def emit_closed(spark: SparkSession, root: str, batch_id: int, final: Column) -> None:
     """Emit closed cycles that are final and not yet emitted, as batch ``batch_id``."""
-    cycles = spark.read.parquet(f"{root}/cycles").select(*CYCLE_COLUMNS)
+    cycles = stream_cycles(spark, root)
     done = emitted(spark, root, upto=batch_id - 1).select("deployment_id")
     fresh = (cycles.where(F.col("time_cycle_ended").isNotNull() & final)
              .join(done, "deployment_id", "left_anti").select(*CYCLE_COLUMNS))
@@ -270,7 +258,6 @@ def emit_closed(spark: SparkSession, root: str, batch_id: int, final: Column) ->
 
 
 def emitted(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    from ..plans.etl import CYCLES_SCHEMA
     return landed(spark, f"{root}/closed", CYCLES_SCHEMA, upto=upto)
 
 
@@ -279,7 +266,7 @@ def closed_cycles_stream(spark: SparkSession, sources: dict[str, str], root: str
                          max_files: int | None = None) -> DataFrame:
     """Emit each cycle once it is closed; a final pass emits the rest at end of input."""
     cycle_stream(spark, sources, root, lateness_seconds, max_files, outputs=("closed",))
-    if not path_exists(spark, f"{root}/cycles"):
+    if not live_partitions(spark, f"{root}/cycles"):
         return emitted(spark, root)
     # End of input: no admitted row can still arrive, so every closed cycle is final.
     emit_closed(spark, root, 1 << 40, F.lit(True))

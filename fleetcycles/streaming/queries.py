@@ -13,11 +13,11 @@ from ..plans.activity import LOOKUP_ACTIVITY_FEEDS_SQL
 from ..plans.cycles import (
     CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
 from ..plans.quality import FEEDS_SQL, RIDE_REJECTS_SQL, load_clean
-from ..session import run_folder
+from ..session import materialize, run_folder
 from ..sources.feeds import FEEDS, RIDES, feed_path
 from .jobs import (
     closed_cycles_stream, cycle_stream, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
-    quality_stream, task_quality_stream)
+    quality_stream, task_quality_stream, vehicle_states)
 
 
 def _sources(data_dir: str) -> dict[str, str]:
@@ -55,8 +55,7 @@ def stream_vehicle_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """Serving table of each vehicle's latest cycle, upserted per batch."""
     root = run_folder(spark, "stream_vehicle_state_upsert")
     cycle_stream(spark, _sources(data_dir), root, outputs=("state",))
-    return spark.read.parquet(f"{root}/state").select(
-        "vehicle_id", "deployment_id", "time_cycle_started", "total_rides", "total_amount", "is_open")
+    return vehicle_states(spark, root)
 
 
 def stream_cycle_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,9 @@ def stream_cycle_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests answered as they stream in against the published tables."""
-    lab = labelled_timeline(load_clean(spark, data_dir))
-    return lookup_stream(spark, feed_path(data_dir, "lookups"), cycles_from_labelled(lab),
-                         cycle_rides_from_labelled(lab), run_folder(spark, "stream_lookup_responses"))
+    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
+    return lookup_stream(spark, feed_path(data_dir, "lookups"), materialize(cycles_from_labelled(lab)),
+                         materialize(cycle_rides_from_labelled(lab)), run_folder(spark, "stream_lookup_responses"))
 
 
 # Reference SQL (DuckDB) for the final results of the stream jobs, which equal

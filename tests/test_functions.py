@@ -4,7 +4,7 @@ import math
 from pyspark.sql import functions as F
 
 from fleetcycles.functions.grid import cell_id
-from fleetcycles.functions.measures import diff_seconds, haversine_m
+from fleetcycles.functions.measures import diff_seconds, exact_avg, exact_sum, haversine_m
 from fleetcycles.functions.parsing import clean_timestamp, parse_double, parse_time
 
 
@@ -12,6 +12,8 @@ def test_parse_time_reads_valid_text_and_nulls_the_rest(spark):
     rows = [("2019-05-02 22:08:13.39 UTC", dt.datetime(2019, 5, 2, 22, 8, 13, 390000)),
             ("2026-03-05 08:01:02", dt.datetime(2026, 3, 5, 8, 1, 2)),
             ("  2026-03-05 08:01:02.123456  ", dt.datetime(2026, 3, 5, 8, 1, 2, 123456)),
+            ("\t2026-03-05 08:01:02 UTC\r\n", dt.datetime(2026, 3, 5, 8, 1, 2)),
+            ("2026-03-05 08:01:02.1234567 UTC", dt.datetime(2026, 3, 5, 8, 1, 2, 123456)),
             ("1970-01-01 00:00:01 UTC", dt.datetime(1970, 1, 1, 0, 0, 1)),
             ("2026-02-30 10:00:00 UTC", None), ("2026-03-1O 10:00:00 UTC", None),
             ("N/A", None), ("", None), (None, None)]
@@ -27,8 +29,11 @@ def test_clean_timestamp_strips_every_utc_case_sensitively(spark):
 
 
 def test_parse_double(spark):
-    df = spark.createDataFrame([(v,) for v in ["2.9", " 3.10 ", "n/a", "2,50", "EUR 3.10", "", None, "-1"]], "s string")
-    assert [r[0] for r in df.select(parse_double("s")).collect()] == [2.9, 3.1, None, None, None, None, None, -1.0]
+    df = spark.createDataFrame([(v,) for v in ["2.9", " 3.10 ", "n/a", "2,50", "EUR 3.10", "", None, "-1",
+                                                   "2.9f", "1d", "0x1p3", "\t7\
+", "1e3", ".5", "5."]], "s string")
+    assert [r[0] for r in df.select(parse_double("s")).collect()] == [
+        2.9, 3.1, None, None, None, None, None, -1.0, None, None, None, 7.0, 1000.0, 0.5, 5.0]
 
 
 def test_diff_seconds_drops_fractions_first(spark):
@@ -66,3 +71,10 @@ def test_haversine_is_never_nan_for_antipodes_and_null_stays_null(spark):
 def test_cell_id(spark):
     df = spark.createDataFrame([(50.11, 8.68), (-0.001, -0.001)], "a double, b double")
     assert [r[0] for r in df.select(cell_id("a", "b")).collect()] == ["5011_868", "-1_-1"]
+
+
+def test_sums_are_exact_and_show_values_beyond_decimals(spark):
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", None), ("b", 1e29), ("b", 1.0), ("c", float("inf")), ("d", None)],
+                               "k string, x double")
+    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(exact_sum("x").alias("s"), exact_avg("x").alias("m")).collect()}
+    assert got == {"a": (0.3, 0.15), "b": (1e29, 5e28), "c": (math.inf, math.inf), "d": (None, None)}

@@ -1,11 +1,11 @@
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetcycles.plans.etl import CYCLES_SCHEMA, read_published, run_cycle_etl
-from fleetcycles.sources.sinks import commit_run, latest_run, new_run, read_csv, write_csv
+from fleetcycles.sources.sinks import (
+    commit_run, latest_run, live_partitions, new_run, read_csv, read_json, read_partitions, replace_partitions, write_csv)
 
 
 def test_csv_round_trip_is_exact(spark, scratch):
@@ -57,23 +57,66 @@ def test_batch_job_outputs_equal_the_queries(spark, data_root, scratch):
     assert rej.exceptAll(want).count() == 0 and want.exceptAll(rej).count() == 0
 
 
-def test_refresh_rewrites_only_changed_partitions(spark, data_root, scratch):
-    import datetime as dt
-    from fleetcycles.plans.etl import raw_feeds, with_date
+def same(a, b):
+    b = b.select(a.columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_refresh_and_upsert_rewrite_only_changed_dates(spark, data_root, scratch):
+    from fleetcycles.plans.etl import raw_feeds
     from fleetcycles.plans.incremental import (
-        DATE_COL, cycles_for, delivered_before, refresh_cycles_table)
-    d = f"{data_root}/sf0.01"
+        affected_vehicles, cycles_for, delivered_before, refresh_cycles_table, store_cycles, stored_cycles, upsert_cycles_table)
     cutoff = dt.date(2026, 3, 28)
-    raw = raw_feeds(spark, d)
-    early = {n: df.where(delivered_before(cutoff)) for n, df in raw.items()}
-    path = f"{scratch}/cycles"
-    with_date(cycles_for(early), "time_cycle_started", DATE_COL).write.partitionBy(DATE_COL).parquet(path)
-    before = {p: sorted(os.listdir(f"{path}/{p}")) for p in os.listdir(path) if p.startswith(DATE_COL)}
-    changed = refresh_cycles_table(spark, path, raw, ~delivered_before(cutoff))
-    after = {p: sorted(os.listdir(f"{path}/{p}")) for p in os.listdir(path) if p.startswith(DATE_COL)}
-    untouched = [p for p in before if dt.date.fromisoformat(p.split("=")[1]) not in changed]
-    assert untouched and all(before[p] == after[p] for p in untouched)
-    full = with_date(cycles_for(raw), "time_cycle_started", DATE_COL)
-    table = spark.read.parquet(path)
-    assert table.exceptAll(full.select(table.columns)).count() == 0
-    assert full.select(table.columns).exceptAll(table).count() == 0
+    raw = raw_feeds(spark, f"{data_root}/sf0.001")
+    full = cycles_for(raw).checkpoint()
+    early = cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}).checkpoint()
+    scope = affected_vehicles(raw, ~delivered_before(cutoff)).checkpoint()
+    for name in ("refresh", "upsert"):
+        path = f"{scratch}/{name}"
+        store_cycles(early, path)
+        before = live_partitions(spark, path)
+
+        def update():
+            if name == "refresh":
+                return refresh_cycles_table(spark, path, raw, ~delivered_before(cutoff))
+            return upsert_cycles_table(spark, path, cycles_for(raw, scope), scope)
+
+        # A run that stopped after writing some partitions, before its commit.
+        early.withColumn("cycle_date", F.to_date("time_cycle_started")).limit(3).write.partitionBy("cycle_date").parquet(
+            f"{path}/parts/version=9-stopped")
+        assert same(stored_cycles(spark, path).drop("cycle_date"), early)
+        changed = {f"cycle_date={d}" for d in update()}
+        after = live_partitions(spark, path)
+        assert changed and {k for k in before if before[k] == after.get(k)} == before.keys() - changed
+        assert same(stored_cycles(spark, path).drop("cycle_date"), full)
+        assert update() == [] and live_partitions(spark, path) == after
+
+
+def test_partitions_are_replaced_and_removed(spark, scratch):
+    table = lambda: sorted(map(tuple, read_partitions(spark, f"{scratch}/t", "a int, p int").collect()))
+    assert table() == []
+    replace_partitions(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "a int, p int"), f"{scratch}/t", "p", [])
+    replace_partitions(spark.createDataFrame([(4, 2)], "a int, p int"), f"{scratch}/t", "p", [2, 3])
+    assert table() == [(1, 1), (4, 2)]
+    replace_partitions(spark.createDataFrame([], "a int, p int"), f"{scratch}/t", "p", [1, 2])
+    assert table() == []
+
+
+def test_text_survives_csv(spark, scratch):
+    texts = [" a ", "\\N", "\\", "\\\\x", "line\nbreak", "cr\r\nlf", 'say "hi"', '\\"', "", None, "\t", "a,b", "#x", "'q'"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, s string")
+    write_csv(df, f"{scratch}/c")
+    assert dict(map(tuple, read_csv(spark, f"{scratch}/c", df.schema).collect())) == dict(enumerate(texts))
+
+
+def test_rejects_are_written_and_replaced(spark, data_root):
+    from fleetcycles.plans import quality
+    from fleetcycles.plans.etl import reject_schema
+    from fleetcycles.session import checkpoint_root
+    root = f"{checkpoint_root(spark)}/fleetcycles/rejects/pickups"
+    want = quality.pickup_rejects(spark, f"{data_root}/sf0.001")
+    first = latest_run(spark, root)
+    assert same(read_json(spark, first, reject_schema("pickups")), want)
+    quality.clean_pickups(spark, f"{data_root}/sf0.001")
+    assert latest_run(spark, root) != first
+    assert same(read_json(spark, latest_run(spark, root), reject_schema("pickups")), want)
