@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
+from ..session import materialize
 from .cycles import CYCLE_BASE_SQL
 from .quality import load_clean
 
@@ -62,29 +64,12 @@ def qr_code_shared_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_code_components(pickups: DataFrame) -> DataFrame:
-    """Connected components of the vehicle-code graph, labelled by least vehicle id.
-
-    Minimum-label propagation over the distinct (vehicle, code) edges: each
-    round a code takes the least label of its vehicles and a vehicle the least
-    label of its codes.  Rounds repeat until no label changes, so the number of
-    rounds follows the graph's diameter, not its size.  Each round's labels are
-    checkpointed to the shared checkpoint folder to keep the plan short.
-    """
-    spark = pickups.sparkSession
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
-    edges = pickups.select("vehicle_id", "qr_code").distinct().checkpoint()
-    labels = edges.select("vehicle_id").distinct().withColumn("label", F.col("vehicle_id"))
-    while True:
-        code_lbl = (edges.join(labels, "vehicle_id").groupBy("qr_code")
-                    .agg(F.min("label").alias("label")))
-        new = (edges.join(code_lbl, "qr_code").groupBy("vehicle_id")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "vehicle_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
+    """Connected components of the vehicle-code graph, labelled by least vehicle id."""
+    edges = materialize(pickups.select("vehicle_id", "qr_code").distinct())
+    # Vehicles sort before codes, so the least node of a component is a vehicle.
+    nodes = edges.select(F.concat(F.lit("0"), "vehicle_id"), F.concat(F.lit("1"), "qr_code")).toDF("a", "b")
+    labels = connected_components(nodes).where("node LIKE '0%'").select(
+        F.expr("substring(node, 2)").alias("vehicle_id"), F.expr("substring(component, 2)").alias("label"))
     sizes = (edges.join(labels, "vehicle_id").groupBy("label")
              .agg(F.count_distinct("vehicle_id").alias("group_vehicles"),
                   F.count_distinct("qr_code").alias("group_codes")))
