@@ -2,22 +2,24 @@
 
 The tokenizers this serves drop white space, so no token spans two words and
 the count at a prefix is the count at the previous word's end plus that of one
-word.  Each distinct word is encoded once per task and remembered.
+word.  Each distinct word is encoded once and remembered, also for later tasks.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from .words import Words, pieces
 
-#: Words remembered per task, none of them longer than so many bytes.
-REMEMBERED, LONGEST = 300_000, 64
+#: Words remembered per worker process, none of them longer than so many bytes.
+REMEMBERED, LONGEST = 1_000_000, 64
 
 
 class WordCounts(dict):
@@ -42,6 +44,16 @@ class WordCounts(dict):
         return counts
 
 
+@cache
+def word_counts(tokenizer_file: str) -> WordCounts:
+    """The counts of this worker process, kept from task to task."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordCounts(tokenizer)
+
+
 def token_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Where each word of a text ends and how many tokens the text has up to there.
 
@@ -51,7 +63,6 @@ def token_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     to the columns of ``docs`` other than text.  A NULL text counts as empty:
     zero bytes, empty arrays.
     """
-    from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
     rest = [c for c in docs.columns if c not in ("text", "n_bytes", "prefix_bytes", "prefix_tokens")]
     rows = docs.select(F.struct(*rest).alias("_rest"), "text")
     numbers = ArrayType(IntegerType(), False)
@@ -59,11 +70,7 @@ def token_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                          StructField("prefix_bytes", numbers), StructField("prefix_tokens", numbers)])
 
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        counts = WordCounts(tokenizer)
+        counts = word_counts(tokenizer_file)
         for batch in pieces(batches):
             words = Words.of(batch["text"])
             tokens = np.concatenate([[0], np.cumsum(counts.count(words.words))])
