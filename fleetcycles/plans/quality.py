@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.quality import (
     CHECKS_COL, Rule, check, mark_latest, non_negative, not_after, not_null,
     split_checked, valid_latitude, valid_longitude)
-from ..session import checkpoint_root, use_utc
+from ..session import checkpoint_root, materialize, use_utc
 from ..sources.feeds import (
     DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, feed_path, read_raw, typed)
 from ..sources.sinks import commit_run, new_run, write_json
@@ -136,8 +136,8 @@ def quarantine(checked: CheckedFeed, root: str) -> str:
 
 
 def load_quarantined(spark: SparkSession, data_dir: str, feed: Feed) -> CheckedFeed:
-    """Check a feed and set its rejects aside under the shared folder."""
-    checked = load_checked(spark, data_dir, feed)
+    """Check a feed once, and set its rejects aside under the shared folder."""
+    checked = CheckedFeed(feed, materialize(load_checked(spark, data_dir, feed).checked))
     quarantine(checked, f"{checkpoint_root(spark)}/fleetcycles/rejects/{feed.name}")
     return checked
 
