@@ -259,9 +259,9 @@ def lookup_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_lookup_responses(responses: DataFrame, unanswered: DataFrame, path: str) -> None:
-    """Write responses and unanswered requests as JSON Lines under ``path``."""
-    responses.write.mode("overwrite").json(f"{path}/responses")
-    unanswered.write.mode("overwrite").json(f"{path}/not_found")
+    """Write responses and unanswered requests as JSON Lines under the new folder ``path``."""
+    responses.write.json(f"{path}/responses")
+    unanswered.write.json(f"{path}/not_found")
 
 
 def lookup_responses_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,30 +131,36 @@ def with_date(df: DataFrame, ts: str, name: str) -> DataFrame:
     return df.withColumn(name, F.to_date(F.col(ts)))
 
 
-def write_by_date(df: DataFrame, path: str, date_col: str) -> None:
-    """Replace the table at ``path`` with ``df`` as Parquet partitioned by ``date_col``.
+def write_by_date(df: DataFrame, path: str, date_col: str) -> DataFrame:
+    """Write ``df`` as Parquet partitioned by ``date_col`` to the new folder ``path``, and read it back.
 
-    Rows are clustered by date before writing, so each task writes few files.
+    Rows are clustered by date before writing, so each task writes few files;
+    a date with very many rows is spread over several tasks.
     """
-    (df.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path))
+    df.hint("rebalance", date_col).write.partitionBy(date_col).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def publish_by_date(spark: SparkSession, df: DataFrame, root: str, date_col: str) -> DataFrame:
+    """Publish ``df`` by date in place of earlier runs under ``root``, and read it back."""
+    run_id, folder = new_run(root)
+    table = write_by_date(df, folder, date_col)
+    commit_run(spark, root, run_id)
+    return table
 
 
 def cycles_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles as Parquet partitioned by the UTC start date, read back."""
     from .cycles import cycles as cycles_job
-    path = output_root(spark, "cycles_by_start_date", data_dir)
-    write_by_date(with_date(cycles_job(spark, data_dir), "time_cycle_started", "cycle_date"),
-                  path, "cycle_date")
-    return spark.read.parquet(path).select(*CYCLE_COLUMNS, "cycle_date")
+    return publish_by_date(spark, with_date(cycles_job(spark, data_dir), "time_cycle_started", "cycle_date"),
+                           output_root(spark, "cycles_by_start_date", data_dir), "cycle_date")
 
 
 def rides_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published rides as Parquet partitioned by the UTC ride start date, read back."""
     from .cycles import cycle_rides as rides_job
-    path = output_root(spark, "rides_by_start_date", data_dir)
-    write_by_date(with_date(rides_job(spark, data_dir), "time_ride_started", "ride_date"),
-                  path, "ride_date")
-    return spark.read.parquet(path).select(*CYCLE_RIDE_COLUMNS, "ride_date")
+    return publish_by_date(spark, with_date(rides_job(spark, data_dir), "time_ride_started", "ride_date"),
+                           output_root(spark, "rides_by_start_date", data_dir), "ride_date")
 
 
 # Reference SQL (DuckDB): the published tables, read back, equal the batch results.

@@ -50,13 +50,16 @@ def affected_vehicles(raw: dict[str, DataFrame], is_new: Column) -> DataFrame:
 def cycles_for(raw: dict[str, DataFrame], vehicles: DataFrame | None = None) -> DataFrame:
     """Cycles from raw feeds, optionally only for the given vehicles.
 
-    The quality checks always see every row, as a copy of an id elsewhere
-    decides which version is clean; the timeline is built for the chosen
-    vehicles only.
+    A copy of an id on another vehicle can decide which version is clean, so the
+    quality checks see every row whose id the given vehicles have, and no other.
     """
     clean = {}
     for name, feed in FEEDS.items():
-        rows = check_feed(raw[name].select(*typed_columns(feed), ROW_UID), feed).clean
+        rows = raw[name]
+        if vehicles is not None:
+            ids = rows.join(vehicles, "vehicle_id", "left_semi").select(feed.id_col).distinct()
+            rows = rows.join(ids, feed.id_col, "left_semi")
+        rows = check_feed(rows.select(*typed_columns(feed), ROW_UID), feed).clean
         clean[name] = rows if vehicles is None else rows.join(vehicles, "vehicle_id", "left_semi")
     return cycles_from_labelled(labelled_timeline(clean))
 

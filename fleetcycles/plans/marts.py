@@ -106,6 +106,16 @@ def cycles_with_pickup(labelled: DataFrame) -> DataFrame:
     return cycles_from_labelled(labelled).join(pick, "deployment_id", "left")
 
 
+def cycle_facts_from(cycles: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """One row per cycle (from ``cycles_with_pickup``) with dimension keys and measures."""
+    return (cycles.join(vehicles.select("vehicle_id", "vehicle_key"), "vehicle_id")
+            .select("deployment_id", "pickup_id", "vehicle_key",
+                    date_key("time_cycle_started").alias("date_key"),
+                    F.col("time_cycle_ended").isNull().alias("is_open"), "total_rides",
+                    "total_amount", "total_distance", "cycle_duration", "deployment_duration",
+                    "pickup_duration"))
+
+
 def _tables(spark: SparkSession, data_dir: str, shared: bool = True):
     """Clean feeds, labelled timeline, cycles and rides.
 
@@ -144,14 +154,7 @@ def ride_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycle fact table: one row per cycle."""
     clean, lab, _, _ = _tables(spark, data_dir)
-    cyc = cycles_with_pickup(lab)
-    vehicles = vehicle_dimension_from(clean)
-    return (cyc.join(vehicles.select("vehicle_id", "vehicle_key"), "vehicle_id")
-            .select("deployment_id", "pickup_id", "vehicle_key",
-                    date_key("time_cycle_started").alias("date_key"),
-                    F.col("time_cycle_ended").isNull().alias("is_open"), "total_rides",
-                    "total_amount", "total_distance", "cycle_duration", "deployment_duration",
-                    "pickup_duration"))
+    return cycle_facts_from(cycles_with_pickup(lab), vehicle_dimension_from(clean))
 
 
 def daily_metrics(dates: DataFrame, rides: DataFrame, cycles: DataFrame) -> DataFrame:

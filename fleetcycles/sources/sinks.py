@@ -90,11 +90,6 @@ def latest_run(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{RUNS}/{names[-1]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 # Partitioned tables that change in place for their readers, but not on disk:
 # every update writes new partition folders, and a manifest then names the folder
 # of each partition.  Readers follow the newest manifest, so an update stopped
@@ -108,14 +103,17 @@ def live_partitions(spark: SparkSession, root: str) -> dict[str, str]:
     return json.loads(spark.read.text(f"{root}/manifests/{names[-1]}", wholetext=True).first()[0]) if names else {}
 
 
-def replace_partitions(content: DataFrame, root: str, column: str, values: Iterable) -> None:
+def replace_partitions(content: DataFrame, root: str, column: str, values: Iterable, cluster: bool = True) -> None:
     """Make ``content`` the rows of the partitions it has and of those named in ``values``.
 
     A partition in ``values`` without rows disappears.  All other partitions stay.
+    Rows are clustered by partition first, a large one over several tasks;
+    ``cluster=False`` saves that for content of a single partition.
     """
     spark = content.sparkSession
+    content = content.hint("rebalance", column) if cluster else content
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    content.repartition(column).write.partitionBy(column).parquet(f"{root}/parts/version={version}")
+    content.write.partitionBy(column).parquet(f"{root}/parts/version={version}")
     fs, p = _fs(spark, f"{root}/parts/version={version}")
     new = {s.getPath().getName(): version for s in fs.listStatus(p) if s.isDirectory()}
     gone = {f"{column}={v}" for v in values}
@@ -133,4 +131,4 @@ def read_partitions(spark: SparkSession, root: str, schema: str | StructType) ->
     if not paths:
         return spark.createDataFrame([], schema)
     names = spark.createDataFrame([], schema).columns
-    return spark.read.option("basePath", f"{root}/parts").parquet(*paths).select(*names)
+    return spark.read.schema(schema).option("basePath", f"{root}/parts").parquet(*paths).select(*names)

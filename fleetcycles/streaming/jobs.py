@@ -29,7 +29,7 @@ from ..plans.incremental import affected_vehicles, cycles_for
 from ..plans.quality import check_feed, feed_rules
 from ..session import checkpoint_root, use_utc
 from ..sources.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, typed
-from ..sources.sinks import live_partitions, read_partitions, replace_partitions
+from ..sources.sinks import commit_run, live_partitions, new_run, read_partitions, replace_partitions
 from .landing import BATCH_COL, land, landed
 from .sources import read_events_stream, read_feed_stream, split_feeds
 
@@ -76,11 +76,13 @@ def quality_stream(spark: SparkSession, feed: Feed, source: str, root: str,
 
 
 def settle_rejects(spark: SparkSession, feed: Feed, root: str, raw_schema: StructType) -> DataFrame:
-    """Rejects over every landed row, written to ``root/rejects`` and read back."""
+    """Rejects over every landed row, published under ``root/rejects`` in place of earlier ones."""
     rows = landed(spark, f"{root}/landed", raw_schema)
     rejects = check_feed(typed(rows, feed, keep_uid=True), feed).rejects
-    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
-    return spark.read.parquet(f"{root}/rejects")
+    run_id, folder = new_run(f"{root}/rejects")
+    rejects.write.parquet(folder)
+    commit_run(spark, f"{root}/rejects", run_id)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 def task_quality_stream(spark: SparkSession, sources: dict[str, str], root: str,
@@ -175,6 +177,13 @@ def vehicle_states(spark: SparkSession, root: str) -> DataFrame:
                            "total_rides long, total_amount double, is_open boolean")
 
 
+def cycle_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Open cycles as each batch of a cycle stream under ``root`` left them."""
+    return landed(spark, f"{root}/updates", StructType.fromDDL(
+        "update_batch long, vehicle_id string, deployment_id string, time_cycle_started timestamp, rides_so_far long, "
+        "revenue_so_far double, distance_so_far double"))
+
+
 def latest_per_vehicle(cycles: DataFrame) -> DataFrame:
     from ..plans.activity import latest_cycles
     return latest_cycles(cycles, ["vehicle_id"]).select(

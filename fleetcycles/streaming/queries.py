@@ -16,7 +16,7 @@ from ..plans.quality import FEEDS_SQL, RIDE_REJECTS_SQL, load_clean
 from ..session import materialize, run_folder
 from ..sources.feeds import FEEDS, RIDES, feed_path
 from .jobs import (
-    closed_cycles_stream, cycle_stream, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
+    closed_cycles_stream, cycle_stream, cycle_updates, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
     quality_stream, task_quality_stream, vehicle_states)
 
 
@@ -62,7 +62,7 @@ def stream_cycle_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional state of open cycles (rides, revenue, distance so far) per batch."""
     root = run_folder(spark, "stream_cycle_updates")
     cycle_stream(spark, _sources(data_dir), root, outputs=("updates",))
-    return spark.read.parquet(f"{root}/updates").drop("batch_id")
+    return cycle_updates(spark, root)
 
 
 def stream_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from fleetcycles.sources.feeds import FEEDS, RIDES, read_raw, typed
 from fleetcycles.streaming.jobs import (
     closed_cycles_stream, cycle_stream, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
     quality_stream)
+from fleetcycles.streaming.landing import land, landed
 
 PARTS = 3
 
@@ -65,7 +66,8 @@ def test_ride_quality_stream_survives_restart(spark, feeds_split, scratch):
     want = check_feed(typed(read_raw(spark, live), RIDES, keep_uid=True), RIDES).rejects
     assert got.count() > 0 and same(got.withColumn("q", F.array_join("quality_checks", "|")).drop("quality_checks"),
                                     want.withColumn("q", F.array_join("quality_checks", "|")).drop("quality_checks"))
-    assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+    quarantined = landed(spark, f"{scratch}/quarantine", got.schema)
+    assert quarantined.count() > 0 and quarantined.where("size(quality_checks) = 0").isEmpty()
 
 
 def test_dedup_stream(spark, feeds_split, scratch):
@@ -123,12 +125,24 @@ def test_lateness_sets_rows_aside(spark, feeds_split, scratch):
         for n in FEEDS:
             deliver(staged[n], lives[n], i)
     cycle_stream(spark, lives, scratch, lateness_seconds=0, max_files=1, outputs=("closed", "state"))
+    late = {}
     for n in FEEDS:
         total = spark.read.parquet(lives[n]).count()
-        landed = spark.read.parquet(f"{scratch}/landed/{n}").count()
-        late = spark.read.parquet(f"{scratch}/late/{n}").count()
-        assert landed + late == total
-    assert sum(spark.read.parquet(f"{scratch}/late/{n}").count() for n in FEEDS) > 0
+        schema = spark.read.parquet(lives[n]).schema
+        admitted = landed(spark, f"{scratch}/landed/{n}", schema).count()
+        late[n] = landed(spark, f"{scratch}/late/{n}", schema).count()
+        assert admitted + late[n] == total
+    assert sum(late.values()) > 0
+
+
+def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
+    rows = lambda *n: spark.createDataFrame([(i,) for i in n], "n long")
+    land(rows(1, 2), scratch, 0)
+    land(rows(3, 4), scratch, 1)
+    land(rows(5), scratch, 1)
+    land(rows(), scratch, 2)
+    read = lambda **options: sorted(r.n for r in landed(spark, scratch, rows().schema, **options).collect())
+    assert read() == [1, 2, 5] and read(upto=0) == [1, 2]
 
 
 def test_lookup_stream(spark, data_root, feeds_split, scratch):
