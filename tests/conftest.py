@@ -1,9 +1,12 @@
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
+os.environ["TZ"] = "UTC"   # collected timestamps come in local time
+time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
