@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from ..session import materialize
-from .words import Words, pieces, row_key, window_hashes
+from .words import Words, pieces, row_key, unused, window_hashes
 
 WIDTH = 8
 #: Words in a window that must not be placeholders.
@@ -115,8 +115,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, plai
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    keys = contaminated(docs, benchmark).select(F.col("row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", row_key()).join(keys, "_row_key", "left_anti").drop("_row_key")
+    key = unused(docs, "_row_key")
+    keys = contaminated(docs, benchmark).select(F.col("row_key").alias(key))
+    return docs.withColumn(key, row_key()).join(keys, key, "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections import defaultdict, deque
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import materialize
-from .words import SPACE
+from .words import SPACE, columns_but
 
 WEIGHTS = (5, 2, 1)
 COPIES = 2
@@ -147,8 +147,9 @@ def mix(docs: DataFrame, sources: Column | None = None, epochs: float = 1.5, wei
     """Decide how often each document enters a mix of ``epochs`` times the words of ``docs``.
 
     ``sources`` is the array of sources a document belongs to, its column source
-    alone by default.  Adds a struct ``mix`` with size (in words), source_size
-    and target (of its first source) and copies (0, 1 or 2).  Sources and their
+    alone by default.  Adds a struct ``mix``, in place of any column of that name,
+    with size (in words), source_size and target (of its first source) and
+    copies (0, 1 or 2).  Sources and their
     sets are added up on the driver, so there should be thousands of them, not
     millions.  A NULL source is one like any other; an empty array takes no
     part.  A NULL text has no words.  The same rows and seed give the same mix
@@ -156,10 +157,9 @@ def mix(docs: DataFrame, sources: Column | None = None, epochs: float = 1.5, wei
     """
     spark = docs.sparkSession
     groups = F.array_sort(F.array_distinct(F.array("source") if sources is None else sources))
-    marked = docs.withColumn("_set", F.to_json(groups)).withColumn(
-        "_place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - ORDER_BITS))
-    sized = materialize(marked.select(F.col("_set").alias("set"), F.col("_place").alias("place"), n_words().alias("size"),
-                                      groups.alias("members")))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - ORDER_BITS)
+    marks = (F.to_json(groups).alias("set"), place.alias("place"), n_words().alias("size"))
+    sized = materialize(docs.select(*marks, groups.alias("members")))
     sets = sized.groupBy("set").agg(F.sum("size").alias("size"), F.first("members").alias("members")).collect()
     members = {r["set"]: r["members"] or [] for r in sets}
     supply = {r["set"]: r["size"] for r in sets}
@@ -173,18 +173,19 @@ def mix(docs: DataFrame, sources: Column | None = None, epochs: float = 1.5, wei
     chosen = bands(sized.select("set", "place", "size"), {k: used[k] - whole[k] * v for k, v in supply.items()})
     plan = spark.createDataFrame(
         [(k, whole[k], chosen[k], sizes[m[0]] if m else 0, target[m[0]] if m else 0.0) for k, m in members.items()],
-        "_set string, _whole int, _bands array<struct<from: long, to: long, most: long>>, _size long, _target double")
-    size = F.col("_words")
-    taken = F.exists("_bands", lambda b: (F.col("_place") >= b["from"]) & (F.col("_place") < b["to"]) & (size <= b["most"]))
-    return marked.withColumn("_words", n_words()).join(F.broadcast(plan), "_set").withColumn("mix", F.struct(
-        size.alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_whole") + taken.cast("int")).alias("copies"))).select(*docs.columns, "mix")
+        "set string, whole int, bands array<struct<from: long, to: long, most: long>>, source_size long, target double")
+    taken = F.exists("bands", lambda b: (F.col("place") >= b["from"]) & (F.col("place") < b["to"]) & (F.col("size") <= b["most"]))
+    rows = docs.select(F.struct(*columns_but(docs, "mix")).alias("row"), *marks)
+    return rows.join(F.broadcast(plan), "set").withColumn("mix", F.struct(
+        "size", "source_size", "target", (F.col("whole") + taken.cast("int")).alias("copies"))).select("row.*", "mix")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes, each once, with the number of its ``copies``."""
-    out = mix(docs, **options).where("mix.copies > 0")
-    return out.select(*(c for c in docs.columns if c != "copies"), "mix.copies")
+    """The documents that the mix takes, each once, with the number of its ``copies``.
+
+    Columns of the input named copies or mix are left out.
+    """
+    return mix(docs, **options).where("mix.copies > 0").select(*columns_but(docs, "copies", "mix"), "mix.copies")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from ..operators.components import connected_components
 from ..session import materialize
-from .words import pieces, row_key
+from .words import pieces, row_key, unused
 
 SHINGLE, MAX_BITS = 4, 4
 #: Fingerprints of one cell that one task compares with each other.
@@ -171,9 +171,9 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     groups = near_duplicates(docs, shingle, max_bits)
     first = groups.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("first"))
-    keys = first.select(F.col("first.row_key").alias("_row_key"))
-    kept = docs.withColumn("_row_key", row_key()).join(keys, "_row_key", "left_semi")
-    return kept.dropDuplicates(["_row_key"]).drop("_row_key")
+    key = unused(docs, "_row_key")
+    keys = first.select(F.col("first.row_key").alias(key))
+    return docs.withColumn(key, row_key()).join(keys, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

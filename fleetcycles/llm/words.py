@@ -122,5 +122,12 @@ def anchors(grams: np.ndarray, least: np.ndarray, left: np.ndarray, gram: int, w
     return np.flatnonzero((highest == grams) & (left >= gram) & (highest > 0))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes for ``df`` to have no such column."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 def columns_but(df: DataFrame, *names: str) -> list[str]:
     return [c for c in df.columns if c not in names]

@@ -3,8 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpus import documents, odd_texts, words
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from fleetcycles.llm.decontamination import without_contaminated
 from fleetcycles.llm.simhash_dedup import cell_links, cells_of, keep_one, links, near_duplicates
 from fleetcycles.llm.substring_dedup import remove_repeats
 from fleetcycles.llm.suffix_repeats import repeated_passages
@@ -103,6 +105,14 @@ def test_links_connect_all_close_fingerprints(spark, block):
     assert pairs(group) == pairs(components(prints))
 
 
+def test_columns_named_like_internal_ones_stay(spark):
+    docs = documents(spark).withColumns({c: F.lit(c) for c in ("_row_key", "_key", "_rest", "key", "row_key", "runs", "fingerprint")})
+    benchmark = spark.createDataFrame([(1, words(4, 50))], "item_id long, text string")
+    for out in (keep_one(docs), without_contaminated(docs, benchmark), remove_repeats(docs).drop("n_words", "n_removed")):
+        assert out.columns == docs.columns
+        assert {(r._row_key, r._key, r._rest, r.runs) for r in out.collect()} == {("_row_key", "_key", "_rest", "runs")}
+
+
 def test_fingerprints_four_bits_apart_share_a_cell():
     draw = np.random.default_rng(5)
     a = draw.integers(0, 1 << 63, 2000, dtype=np.uint64)

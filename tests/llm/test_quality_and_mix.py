@@ -83,6 +83,17 @@ def test_overlapping_sources_share_documents(spark):
     assert out.count() == 90 and out.where("copies > 1").count() == 0
 
 
+def test_columns_named_like_those_of_the_mix(spark):
+    names = ("mix", "copies", "set", "place", "size", "members", "row", "target", "quality", "measures", "v")
+    docs = documents(spark).withColumns({c: F.lit(c) for c in names})
+    plain = Counter((r.doc_id, r.mix) for r in mix(documents(spark)).collect())
+    assert Counter((r.doc_id, r.mix) for r in mix(docs).collect()) == plain
+    out = mixed(docs)
+    assert out.columns == [c for c in docs.columns if c not in ("mix", "copies")] + ["copies"]
+    assert {(r["set"], r.place, r.size, r.row) for r in out.collect()} == {("set", "place", "size", "row")}
+    assert keep_good(docs).columns == docs.columns and judge(docs).count() == docs.count()
+
+
 def test_mix_of_odd_and_of_no_rows(spark):
     assert mix(documents(spark)).count() == len(odd_texts())
     assert mix(documents(spark, [])).count() == mixed(documents(spark, [])).count() == 0
