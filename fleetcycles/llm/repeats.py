@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from ..session import materialize
 
 PACKED = "bucket int, hashes binary, keys binary, places binary, known binary, runs binary"
 PACKED_ARROW = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("hashes", "keys", "places", "known", "runs")]])
@@ -21,6 +23,8 @@ RUNS = "key long, start int, stop int"
 RUNS_ARROW = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 #: Windows that a task packs at a time.
 CHUNK = 1_500_000
+#: One document row in so many is looked at to find crowded routes.
+SAMPLE = 32
 
 #: hash, route (equal for equal hashes), key of the document row, place in words
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -100,12 +104,40 @@ def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield run_batch(*runs_of(keys[order][again], places[order][again]))
 
 
+def task_count(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(docs: DataFrame, windows: Callable[[Iterable[pa.RecordBatch]], Iterator[Windows]]) -> Callable:
+    """The same ``windows``, with those of crowded routes sent by their own hash instead.
+
+    A passage that very many documents go on from in different ways would
+    otherwise send all those windows to one task.  A route is crowded if it has
+    over a quarter of a task's share of the different windows in a sample of the
+    rows of ``docs`` (by column _key).  That decides where windows meet, not
+    which are found.
+    """
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, route, _, _ in windows(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (route, hashes)], names=["route", "hash"])
+
+    def moved(batches: Iterable[pa.RecordBatch]) -> Iterator[Windows]:
+        for hashes, route, keys, places in windows(batches):
+            yield hashes, np.where(np.isin(route, crowded), hashes, route), keys, places
+
+    sample = docs.where(F.pmod("_key", F.lit(SAMPLE)) == 0).mapInArrow(pairs, "route long, hash long")
+    counts = materialize(sample.distinct().groupBy("route").count())
+    most = (counts.agg(F.sum("count")).first()[0] or 0) / (4 * task_count(docs))
+    crowded = np.array([r["route"] for r in counts.where(F.col("count") > most).collect()], np.int64).view(np.uint64)
+    return moved
+
+
 def repeated(docs: DataFrame, windows: Callable[[Iterable[pa.RecordBatch]], Iterator[Windows]]) -> DataFrame:
     """Runs of places (key, start, stop) whose windows occur more than once in ``docs``.
 
     ``windows`` turns batches of the rows into windows.  A run says that the
     windows starting at start, ..., stop - 1 are repeated.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = task_count(docs)
     sent = docs.mapInArrow(lambda batches: packed(windows(batches), buckets), PACKED)
     return sent.repartitionById(buckets, "bucket").mapInArrow(answer, RUNS)

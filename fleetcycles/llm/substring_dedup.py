@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .repeats import Windows, repeated
+from ..session import materialize
+from .repeats import Windows, repeated, spread
 from .words import SPACE, Words, anchors, behind, columns_but, least_grams, pieces, row_key, slide, window_hashes
 
 WIDTH = 35
@@ -83,7 +84,8 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     first, *rest = levels(width)
     runs = repeated(texts, first_level(first, width))
     for length in rest:
-        runs = repeated(texts.join(by_document(runs), "_key"), next_level(first, length, levels(width)[0]))
+        near = texts.join(by_document(materialize(runs)), "_key")
+        runs = repeated(near, spread(near, next_level(first, length, levels(width)[0])))
         first = length
     return runs
 

@@ -4,7 +4,9 @@ Of all suffixes only those stay that begin at the least gram of some full
 window of words; equal passages choose equal places.  Suffixes whose gram is
 unique in the corpus leave next.  The rest is sorted over the cluster by the
 words that follow, so that the longest matches become neighbours, and each pair
-of neighbours is extended to the left and to the right.
+of neighbours is extended to the left and to the right.  Where more suffixes
+begin alike than are compared, a better match to the left may lie further off;
+the windows around those places are therefore looked up by hash as well.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..session import materialize
-from .repeats import repeated
-from .substring_dedup import by_document, first_level, keys_of, marks
+from .repeats import repeated, spread
+from .substring_dedup import by_document, first_level, keys_of, marks, next_level
 from .words import Words, pieces, row_key
 
 WIDTH = 50
@@ -69,13 +71,25 @@ def common(a: tuple, step: int) -> np.ndarray:
 
 
 def neighbours(width: int, edges: bool):
-    """Matches of at least ``width`` words among rows in suffix order; with ``edges``, also the outermost rows."""
+    """Matches of at least ``width`` words among rows in suffix order; with ``edges``, also the outermost rows.
+
+    Rows without a stop are places where too many suffixes begin alike to be all
+    compared.  Of suffixes with the same surroundings, which match each other,
+    one stands for all.
+    """
     def outer(table: pa.Table) -> pa.RecordBatch:
         none = [pa.nulls(len(table), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())]
         return pa.RecordBatch.from_arrays(
             [*none, *(c.combine_chunks() for c in table.columns)],
             names=["row_key", "start", "stop", "other_key", "after", "before", "edge_key", "place"])
 
+    def plain(*columns: np.ndarray | None) -> pa.RecordBatch:
+        size = len(columns[0])
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(size, t) if c is None else pa.array(c).cast(t) for c, t in zip([*columns, *[None] * 4], kinds, strict=True)],
+            names=["row_key", "start", "stop", "other_key", "after", "before", "edge_key", "place"])
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, first = None, True
         for batch in batches:
@@ -89,17 +103,21 @@ def neighbours(width: int, edges: bool):
             after, before = (matrix(rows[c].combine_chunks()) for c in ("after", "before"))
             key, place = (rows[c].to_numpy() for c in ("row_key", "place"))
             best = np.zeros((4, len(rows)), np.int64)   # words, start, stop, other key
+            crowded = np.zeros(len(rows), bool)
             for step in range(1, min(NEAR, len(rows) - 1) + 1):
                 right, left = common(after, step), common(before, step)
                 for own, other in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
                     found = np.stack([right + left, place[own] - left, place[own] + right, key[other]])
                     best[:, own] = np.where(found[0] > best[0, own], found, best[:, own])
+                    if step == NEAR:
+                        crowded[own] |= right >= width // 2
+            if len(rows) > 1:
+                crowded[:-1] &= ~np.logical_and.reduce(
+                    [(x[1][:-1] == x[1][1:]) & (common(x, 1) == x[1][1:]) for x in (after, before)])
+            at = np.flatnonzero(crowded)
+            yield plain(key[at], place[at], None, None)
             at = np.flatnonzero(best[0] >= width)
-            none = [pa.nulls(len(at), t) for t in (pa.binary(), pa.binary(), pa.int64(), pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[at]), pa.array(best[1, at].astype(np.int32)), pa.array(best[2, at].astype(np.int32)),
-                 pa.array(best[3, at]), *none],
-                names=["row_key", "start", "stop", "other_key", "after", "before", "edge_key", "place"])
+            yield plain(key[at], *best[1:, at])
         if edges and held is not None:
             yield outer(held)
     return compare
@@ -109,8 +127,8 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Passages of ``width`` or more words that occur more than once, in one document or several.
 
     Returns row_key, doc_id, start and stop (in words) and other_doc_id, a
-    document that holds (part of) the passage too; overlapping matches are
-    joined.  Repeated rows of the table match each other.  NULL and short texts
+    document that holds (part of) the passage too, NULL if only a lookup by hash
+    found it; overlapping matches are joined.  Repeated rows of the table match each other.  NULL and short texts
     match nothing.
     """
     texts = docs.select(row_key().alias("_key"), "text")
@@ -123,6 +141,11 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     ends = (found.where("edge_key IS NOT NULL").select("after", "before", F.col("edge_key").alias("row_key"), "place")
             .distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(neighbours(width, edges=False), FOUND))
     spans = found.where("edge_key IS NULL").unionByName(ends).select("row_key", "start", "stop", "other_key")
+    crowded = by_document(spans.where("stop IS NULL").select(F.col("row_key").alias("key"), "start", (F.col("start") + 1).alias("stop")))
+    near = texts.join(crowded, "_key")
+    more = repeated(near, spread(near, next_level(width // 2, width, width // 2))).select(
+        F.col("key").alias("row_key"), "start", (F.col("stop") + (width - 1)).alias("stop"), F.lit(None).cast("long").alias("other_key"))
+    spans = spans.where("stop IS NOT NULL").unionByName(more)
     so_far = Window.partitionBy("row_key").orderBy("start", "stop")
     new = F.col("start") > F.coalesce(F.max("stop").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     joined = (spans.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(so_far))
@@ -130,7 +153,7 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                                                  F.min("other_key").alias("other_key")))
     ids = docs.select(row_key().alias("row_key"), "doc_id").distinct()
     return joined.join(ids, "row_key").join(
-        ids.select(F.col("row_key").alias("other_key"), F.col("doc_id").alias("other_doc_id")), "other_key").select(
+        ids.select(F.col("row_key").alias("other_key"), F.col("doc_id").alias("other_doc_id")), "other_key", "left").select(
         "row_key", "doc_id", "start", "stop", "other_doc_id")
 
 

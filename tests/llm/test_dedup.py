@@ -52,6 +52,30 @@ def test_passages_cover_what_repeats(spark):
     assert found == [{i for i, g in enumerate(gone) if g} for _, gone in covered(texts, 50)]
 
 
+def crowded_texts():
+    """A passage that many texts go on from alike, hiding two texts that share more of what comes before it."""
+    common, lead = words(1, 45), words(2, 6)
+    alike = [f"{words(100 + i, 30)} {common} {words(3, 40)}" for i in range(12)]
+    after = words(3, 40).split()
+    pair = [f"{words(300 + i, 9)} {lead} {common} {' '.join(after[:k])} {words(400 + i, 40)}" for i, k in enumerate((0, 39))]
+    apart = [f"{words(500 + i, 30)} {common} {words(600 + i, 40)}" for i in range(60)]
+    return list(enumerate([*alike, *pair, *apart]))
+
+
+def test_a_match_is_found_behind_many_others(spark):
+    texts = crowded_texts()
+    found = [set() for _ in texts]
+    for r in repeated_passages(documents(spark, texts)).collect():
+        found[r.doc_id].update(range(r.start, r.stop))
+    assert found == [{i for i, g in enumerate(gone) if g} for _, gone in covered(texts, 50)]
+
+
+def test_crowded_routes_lose_no_repeat(spark):
+    texts = crowded_texts()
+    got = {r.doc_id: r.n_removed for r in remove_repeats(documents(spark, texts)).collect()}
+    assert got == {i: sum(gone) for (i, _), (_, gone) in zip(texts, covered(texts, 35))}
+
+
 def test_nothing_repeats_in_an_empty_table(spark):
     empty = documents(spark, [])
     assert remove_repeats(empty).count() == repeated_passages(empty).count() == near_duplicates(empty).count() == 0
