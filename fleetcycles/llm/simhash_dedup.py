@@ -145,8 +145,9 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Da
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_bits`` bits, directly or through others.
 
-    Returns doc_id, row_key, fingerprint (16 hex digits) and component_id, the
-    least doc_id of the group, one row per row of ``docs``.  Texts without words,
+    Returns doc_id, row_key, fingerprint (16 hex digits), component_id, the least
+    doc_id of the group, and component, a number that no two groups share even if
+    ids are NULL or reused.  One row per row of ``docs``.  Texts without words,
     NULL ones included, have fingerprint zero and are linked like any other.  A
     row with a NULL doc_id joins groups but names none, unless all of a group
     have NULL.
@@ -158,9 +159,10 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     member = ids.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     named = member.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = member.select("fingerprint", "component").join(named, "component").select("fingerprint", "component_id")
+    groups = member.select("fingerprint", "component").join(named, "component").select("fingerprint", "component_id", "component")
     return own.join(groups, "fingerprint").select(
-        "doc_id", "row_key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "row_key", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+        "component")
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
@@ -169,7 +171,7 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     Repeated rows are copies, too.  Columns stay as they are.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("first"))
     key = unused(docs, "_row_key")
     keys = first.select(F.col("first.row_key").alias(key))

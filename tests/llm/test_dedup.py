@@ -112,6 +112,11 @@ def test_near_duplicates_as_in_brute_force(spark):
     assert kept.count() == len(set(group))
 
 
+def test_groups_with_null_or_reused_ids_keep_one_document_each(spark):
+    texts = [(i, words(seed, 60)) for i, seed in ((None, 1), (None, 2), (None, 2), (None, 3), (5, 4), (5, 5), (6, 5))]
+    assert Counter(r.text for r in keep_one(documents(spark, texts)).collect()) == Counter({t for _, t in texts})
+
+
 @pytest.mark.parametrize("block", [4096, 50])
 def test_links_connect_all_close_fingerprints(spark, block):
     draw = np.random.default_rng(3)
