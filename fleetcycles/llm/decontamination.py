@@ -1,14 +1,16 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Both sides are reduced to templates: numbers, units and capitalised words
-become typed placeholders.  Windows of template words are joined by hash, and a
-match counts only if the values in the placeholders correspond one to one.
+become typed placeholders.  Windows of template words are joined by hash and added up
+in order, and a match counts only if equal values of the question are equal in
+the document, too.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ WIDTH = 8
 PLAIN = 4
 #: Share of a question's windows that a document must hold.
 SHARE = 0.5
+#: Words that may be added or left out between two windows of a question.
+NEARBY = 16
 
 #: Units of measure, time and money, in singular and plural.
 UNITS = frozenset("""
@@ -32,13 +36,28 @@ UNITS = frozenset("""
     second seconds minute minutes hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros percent degree degrees kmh mph
 """.split())
-NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*(%|[a-z]{1,3})?$", re.I)
+NUMBER = re.compile(r"[$€£]?([+-]?\d[\d.,:/]*)(?:%|[a-z]{1,3})?$", re.I)
 AROUND = ".,;:!?()[]{}\"'“”‘’«»"
 #: Bits of the filter that spares most windows the shuffle; its size does not depend on the data.
 FILTER_BITS = 24
 WINDOWS = "row_key long, id long, place int, hash long, slots array<string>"
 
 
+def kind_hash(kind: str) -> int:
+    """Hash of a placeholder; those of other words are even."""
+    return xxh64_intdigest(kind) | 1
+
+
+def value(word: bytes) -> str:
+    """What a placeholder stands for: a number without its unit, a unit in the singular, or a name."""
+    core = word.decode().strip(AROUND)
+    if number := NUMBER.match(core):
+        return number[1]
+    if (unit := core.lower()) in UNITS:
+        return {"feet": "foot", "inches": "inch"}.get(unit, unit[:-1] if unit[:-1] in UNITS else unit)
+    return core
+
+
 class Template(dict):
     """Hash of each word's template, and whether that is a placeholder."""
 
@@ -48,28 +67,37 @@ class Template(dict):
                 else "#name" if core[:1].isupper() and not core.isupper() else None)
         if len(self) > 500_000:
             self.clear()
-        self[word] = found = (xxh64_intdigest(kind or core.lower()) & ~1 | (kind is not None), kind is not None)
+        self[word] = found = (kind_hash(kind) if kind else xxh64_intdigest(core.lower()) & ~1, kind is not None)
         return found
 
 
 def template_windows(rows: DataFrame, width: int, plain: int, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of the texts (_key, id, text); with ``known``, only those that the filter may hold."""
+    """Template windows of the texts (_key, id, text); with ``known``, only those that the filter may hold.
+
+    A name of several words is one placeholder, and so is a number with its unit.
+    """
+    number, unit, name = map(kind_hash, ("#number", "#unit", "#name"))
+
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template()
         for batch in pieces(batches):
             words = Words.of(batch["text"])
             hashes = np.fromiter((template[w][0] for w in words.words), np.uint64, len(words.words))
+            first = np.ones(len(hashes), bool)
+            before, here = hashes[:-1], hashes[1:]
+            first[1:] = ~((here == name) & (before == name) | (here == unit) & (before == number)) | (np.diff(words.text) > 0)
+            words = Words(list(compress(words.words, first.tolist())), np.concatenate([[0], np.cumsum(first)])[words.starts])
+            hashes = hashes[first]
             slot = (hashes & np.uint64(1)).astype(bool)
             count = np.concatenate([[0], np.cumsum(~slot)])
             found = window_hashes(hashes, width)
             good = words.left >= width
             good[:len(good) - width + 1] &= (count[width:] - count[:-width] >= plain) if len(good) >= width else True
             if known is not None:
-                bit = found >> np.uint64(64 - FILTER_BITS)
-                good &= (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+                good &= in_filter(known, found)
             at = np.flatnonzero(good)
             text = words.text[at]
-            slots = [[words.words[j].decode().strip(AROUND) for j in range(i, i + width) if slot[j]] for i in at.tolist()]
+            slots = [[value(words.words[j]) for j in range(i, i + width) if slot[j]] for i in at.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(batch["_key"].to_numpy(zero_copy_only=False)[text], pa.int64()), batch["id"].take(pa.array(text)),
                  pa.array((at - words.starts[text]).astype(np.int32)), pa.array(found[at].view(np.int64)),
@@ -88,29 +116,60 @@ def bit_filter(windows: DataFrame) -> np.ndarray:
     return out
 
 
+def windows_in_order(matches):
+    """Most windows of an item that a document holds in their order, at nearby offsets.
+
+    ``matches`` have place, item_place, slots and item_slots.  A run of windows
+    that puts different values for equal ones of the item does not count.
+    """
+    matches = sorted(matches, key=lambda m: (m["place"], m["item_place"]))
+    before, count, last = [], [], {}   # of each match: the one it follows and the length of its run; the latest at each offset
+    for i, m in enumerate(matches):
+        shift = m["place"] - m["item_place"]
+        best = max((j for by in range(-NEARBY, NEARBY + 1) if (j := last.get(shift + by)) is not None
+                    and matches[j]["place"] < m["place"] and matches[j]["item_place"] < m["item_place"]),
+                   key=lambda j: (count[j], j), default=None)
+        before.append(best)
+        count.append(1 if best is None else count[best] + 1)
+        last[shift] = i
+    for i in sorted(set(range(len(matches))) - set(before), key=lambda i: -count[i]):
+        values: dict[str, str] = {}
+        at = i
+        while at is not None and all(values.setdefault(a, b) == b for a, b in
+                                     zip(matches[at]["item_slots"], matches[at]["slots"], strict=True)):
+            at = before[at]
+        if at is None:
+            return count[i]
+    return 0
+
+
+def in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, plain: int = PLAIN, share: float = SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, whatever values fill the placeholders.
 
     Returns row_key and doc_id of the document, item_id, and the ``share`` of the
-    item's windows found in it, in their order and with values that correspond
-    one to one.  Windows with fewer than ``plain`` words beside placeholders are
-    left out on both sides; items without other windows, NULL ones included,
-    match nothing.  Repeated documents and items are reported once per id.
+    item's windows found in it, in their order and with equal values for equal
+    ones.  Windows with fewer than ``plain`` words beside placeholders are left
+    out on both sides; items without other windows, NULL ones included, match
+    nothing.  Repeated documents and items are reported once per id.
     """
-    own = materialize(template_windows(benchmark.select(
-        F.lit(0).cast("long").alias("_key"), F.col("item_id").alias("id"), "text").distinct(), width, plain))
-    items = own.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "hash", F.col("slots").alias("item_slots"))
-    totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("total"))
-    held = template_windows(docs.select(row_key().alias("_key"), F.col("doc_id").alias("id"), "text"), width, plain, bit_filter(own))
-    met = held.join(items, "hash").where(F.size("slots") == F.size("item_slots"))
-    pairs = met.groupBy("row_key", "id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.count_distinct("item_place").alias("found"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "item_slots")))).alias("values"))
-    one_to_one = ((F.size(F.array_distinct("values.slots")) == F.size("values"))
-                  & (F.size(F.array_distinct("values.item_slots")) == F.size("values")))
-    best = pairs.where(one_to_one).groupBy("row_key", F.col("id").alias("doc_id"), "item_id").agg(F.max("found").alias("found"))
-    return best.join(totals, "item_id").withColumn("share", F.col("found") / F.col("total")).where(
-        F.col("share") >= share).select("row_key", "doc_id", "item_id", "share")
+    texts = materialize(benchmark.select(row_key("item_id").alias("_key"), F.col("item_id").alias("id"), "text").distinct())
+    own = materialize(template_windows(texts, width, plain))
+    items = own.select(F.col("row_key").alias("item_key"), F.col("id").alias("item_id"), F.col("place").alias("item_place"),
+                       "hash", F.col("slots").alias("item_slots"))
+    totals = items.groupBy("item_key").agg(F.count("*").alias("total"))
+    rows = docs.select(row_key().alias("_key"), F.col("doc_id").alias("id"), "text")
+    met = template_windows(rows, width, plain, bit_filter(own)).join(items, "hash").where(F.size("slots") == F.size("item_slots"))
+    pairs = met.groupBy("row_key", F.col("id").alias("doc_id"), "item_key", "item_id").agg(
+        F.collect_set(F.struct("place", "item_place", "slots", "item_slots")).alias("matches"))
+    enough = pairs.join(totals, "item_key").where(F.size(F.array_distinct("matches.item_place")) >= share * F.col("total"))
+    found = enough.withColumn("share", F.udf(windows_in_order, "int")("matches") / F.col("total")).where(F.col("share") >= share)
+    found = found.select("row_key", "doc_id", "item_id", "share")
+    return found.groupBy("row_key", "doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

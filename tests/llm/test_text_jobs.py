@@ -32,6 +32,15 @@ def test_questions_are_found_with_other_values(spark):
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_questions_are_found_with_words_added_and_values_of_other_lengths(spark):
+    question = ("Tom can paint a wall in 1 hour and a fence in 3 hours if he works alone. "
+                "How many walls does Tom paint while Mary walks 5 km to town?")
+    others = [question.replace("Tom", "Ann Smith").replace("5 km", "7km"), question.replace("alone", "alone and slowly"),
+              question.replace("1 hour", "2 hours").replace("3 hours", "5 hours"), question.replace("1 hour", "4 hours").replace("3", "4")]
+    found = contaminated(documents(spark, list(enumerate(others))), benchmark(spark, [question])).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2, 3}
+
+
 def test_licences_by_unit(spark):
     full = max((t for n, t in TEMPLATES if n == "MIT"), key=len)
     docs = documents(spark, [*odd_texts(), (60, f"{words(1, 50)}\nreleased under the MIT license\n{words(2, 9)}"),
