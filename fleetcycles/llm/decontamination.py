@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from ..session import materialize
-from .words import Words, pieces, row_key, unused, window_hashes
+from .words import BASE, Words, pieces, row_key, unused, window_hashes
 
 WIDTH = 8
 #: Words in a window that must not be placeholders.
@@ -143,19 +143,102 @@ def windows_in_order(matches):
     return 0
 
 
+#: Letters of scripts that put no spaces between words.
+LETTERS = (r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+           r"\U00020000-\U0003ffff")
+LETTER, PARTS = re.compile(f"[{LETTERS}]"), re.compile(f"[{LETTERS}]|[^\\W{LETTERS}]+")
+
+
+class Plain(dict):
+    """A word as it stands, in lower case; letter by letter in scripts without spaces."""
+
+    def __missing__(self, word: bytes) -> list[bytes]:
+        core = word.decode().strip(AROUND).lower()
+        parts = PARTS.findall(core) if LETTER.search(core) else [core] if core else []
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = found = [p.encode() for p in parts]
+        return found
+
+
+def plain_words(texts: pa.Array, plain: Plain) -> Words:
+    words = Words.of(texts)
+    parts = [plain[w] for w in words.words]
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+    return Words([p for own in parts for p in own], ends[words.starts])
+
+
+def whole_hash(heads: np.ndarray, tails: np.ndarray, size: int) -> np.ndarray:
+    """Hash of ``size`` words from those of the windows at their start and end, which together cover them."""
+    return (heads * np.uint64(BASE) + tails) * np.uint64(BASE) + np.uint64(size)
+
+
+def half(size: int) -> int:
+    """The largest power of two up to ``size``."""
+    return 1 << (size.bit_length() - 1)
+
+
+def whole_items(items: DataFrame) -> DataFrame:
+    """Each text (_key, id, text) that has words, with its size in words, the hash of its first ones and of all."""
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = Plain()
+        for batch in pieces(batches):
+            words = plain_words(batch["text"], plain)
+            hashes, at = words.hashes(), np.flatnonzero(words.sizes)
+            heads, wholes = [], []
+            for start, size in zip(words.starts[at].tolist(), words.sizes[at].tolist(), strict=True):
+                own = window_hashes(hashes[start:start + size], half(size))
+                heads.append(own[:1])
+                wholes.append(whole_hash(own[:1], own[size - half(size):][:1], size))
+            head, whole = (np.concatenate([np.zeros(0, np.uint64), *x]).view(np.int64) for x in (heads, wholes))
+            yield pa.RecordBatch.from_arrays(
+                [batch["_key"].take(pa.array(at)), batch["id"].take(pa.array(at)), pa.array(words.sizes[at].astype(np.int32)),
+                 pa.array(head), pa.array(whole)], names=["item_key", "item_id", "size", "head", "hash"])
+    kind = items.schema["id"].dataType.simpleString()
+    return items.mapInArrow(hashed, f"item_key long, item_id {kind}, size int, head long, hash long")
+
+
 def in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bit = hashes >> np.uint64(64 - FILTER_BITS)
     return (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
 
 
+def word_for_word(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of a document (_key, id, text) and an item of whole_items() that it holds unchanged."""
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    known = bit_filter(items.select("hash").unionByName(items.select(F.col("head").alias("hash"))))
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = Plain()
+        for batch in pieces(batches):
+            words = plain_words(batch["text"], plain)
+            hashes, left, text = words.hashes(), words.left, words.text
+            for width in sorted({half(size) for size in sizes}):
+                own = window_hashes(hashes, width)
+                starts = np.flatnonzero((left >= width) & in_filter(known, own))
+                for size in (s for s in sizes if half(s) == width):
+                    at = starts[left[starts] >= size]
+                    found = whole_hash(own[at], own[at + size - width], size)
+                    good = in_filter(known, found)
+                    of = pa.array(text[at[good]])
+                    yield pa.RecordBatch.from_arrays([batch["_key"].take(of), batch["id"].take(of),
+                                                      pa.array(found[good].view(np.int64))], names=["row_key", "doc_id", "hash"])
+    kind = docs.schema["id"].dataType.simpleString()
+    held = docs.mapInArrow(windows, f"row_key long, doc_id {kind}, hash long").distinct()
+    return held.join(items, "hash").select("row_key", "doc_id", "item_id", F.lit(1.0).alias("share"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, plain: int = PLAIN, share: float = SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, whatever values fill the placeholders.
 
     Returns row_key and doc_id of the document, item_id, and the ``share`` of the
     item's windows found in it, in their order and with equal values for equal
     ones.  Windows with fewer than ``plain`` words beside placeholders are left
-    out on both sides; items without other windows, NULL ones included, match
-    nothing.  Repeated documents and items are reported once per id.
+    out on both sides.  Items without other windows, such as short questions,
+    lists of numbers and texts in scripts without spaces, are found where a
+    document holds all their words unchanged, even if that is a single word.
+    Items without words, NULL ones included, match nothing.  Repeated documents
+    and items are reported once per id.
     """
     texts = materialize(benchmark.select(row_key("item_id").alias("_key"), F.col("item_id").alias("id"), "text").distinct())
     own = materialize(template_windows(texts, width, plain))
@@ -169,6 +252,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, plai
     enough = pairs.join(totals, "item_key").where(F.size(F.array_distinct("matches.item_place")) >= share * F.col("total"))
     found = enough.withColumn("share", F.udf(windows_in_order, "int")("matches") / F.col("total")).where(F.col("share") >= share)
     found = found.select("row_key", "doc_id", "item_id", "share")
+    others = materialize(whole_items(texts.join(own.select(F.col("row_key").alias("_key")).distinct(), "_key", "left_anti")))
+    if not others.isEmpty():
+        found = found.unionByName(word_for_word(rows, others))
     return found.groupBy("row_key", "doc_id", "item_id").agg(F.max("share").alias("share"))
 
 

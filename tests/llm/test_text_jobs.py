@@ -41,6 +41,14 @@ def test_questions_are_found_with_words_added_and_values_of_other_lengths(spark)
     assert {r.doc_id for r in found} == {0, 1, 2, 3}
 
 
+def test_short_items_and_other_scripts_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "1 2 3 4 5 6 7 8 9 10 11 12 13", "法国的首都是哪里？", "Paris Rome Bonn", "?!"]
+    texts = [f"{words(1, 20)} what is the capital of France? {words(2, 20)}", f"7 {items[1]} 5", f"请问：{items[2]}谢谢。", "(Paris, Rome, Bonn)",
+             "What is the capital of Spain?", "1 2 3 4 5 6 7 8 9 10 11 12", "法国的首都在哪里？", "Paris Bonn Rome"]
+    found = contaminated(documents(spark, [*enumerate(texts), (9, None)]), benchmark(spark, items)).collect()
+    assert Counter((r.doc_id, r.item_id, r.share) for r in found) == Counter((i, i, 1.0) for i in range(4))
+
+
 def test_licences_by_unit(spark):
     full = max((t for n, t in TEMPLATES if n == "MIT"), key=len)
     docs = documents(spark, [*odd_texts(), (60, f"{words(1, 50)}\nreleased under the MIT license\n{words(2, 9)}"),
