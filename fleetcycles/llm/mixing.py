@@ -20,6 +20,8 @@ COPIES = 2
 #: Bits of the drawn order that one round of the search for a cut settles.
 DIGIT = 10
 ORDER_BITS = 60
+#: Share of the wanted words by which a choice of documents may miss them before another is tried.
+MISS = 0.005
 
 
 def quotas(sizes: dict[str | None, int], total: float, weights=WEIGHTS, copies: int = COPIES) -> dict[str | None, float]:
@@ -125,22 +127,48 @@ def cuts(sized: DataFrame, wanted: dict[str, int]) -> dict[str, tuple[int, int,
     return done
 
 
-def bands(sized: DataFrame, wanted: dict[str, int], rounds: int = 3) -> dict[str, list[tuple[int, int, int]]]:
-    """Of each set, which documents hold nearly the wanted words: places from, to, and the largest size.
+def search(sized: DataFrame, wanted: dict[str, int], rounds: int) -> dict[str, tuple[int, list, tuple[int, int] | None]]:
+    """Of each set, by how many words its documents miss the wanted ones, their bands, and the
+    size and place of the largest one passed over.
 
     A document too large for what is left is passed over, and later ones that
-    fit are taken instead.
+    fit are taken instead, unless the sum comes nearer if it is the last.
     """
-    out: dict[str, list] = {name: [] for name in wanted}
-    start = dict.fromkeys(wanted, (0, 1 << 62))
-    for last in (*[False] * (rounds - 1), True):
+    taken: dict[str, list] = {name: [] for name in wanted}
+    options: dict[str, list] = {name: [] for name in wanted}
+    passed: dict[str, tuple[int, int]] = {}
+    start, left = dict.fromkeys(wanted, (0, 1 << 62)), dict(wanted)
+    for _ in range(rounds):
         where = sized.sparkSession.createDataFrame([(k, *v) for k, v in start.items()], "set string, from long, most long")
         rest = sized.join(F.broadcast(where), "set").where("place >= from AND size <= most").select("set", "place", "size")
-        for name, (place, words, size) in cuts(rest, wanted).items():
-            nearer = last and size and 2 * words >= size
-            out[name].append((start[name][0], place + bool(nearer), start[name][1]))
-            start[name], wanted[name] = (place + 1, words), words
-    return out
+        for name, (place, words, size) in cuts(rest, left).items():
+            first, most = start[name]
+            if size:
+                options[name].append((size - words, [*taken[name], (first, place + 1, most)]))
+                passed[name] = max(passed.get(name, (0, 0)), (size, place))
+            taken[name].append((first, place, most))
+            start[name], left[name] = (place + 1, words), words
+    return {name: (*min([*options[name], (max(0, left[name]), taken[name])], key=lambda option: option[0]), passed.get(name))
+            for name in wanted}
+
+
+def bands(sized: DataFrame, wanted: dict[str, int], rounds: int = 3) -> dict[str, list[tuple[int, int, int]]]:
+    """Of each set, which documents hold nearly the wanted words: places from, to, and the largest size.
+
+    Where they miss by more than ``MISS``, the largest document passed over is
+    taken first and the others fill up what it leaves, if that comes nearer.
+    """
+    found = search(sized, wanted, rounds)
+    again = {name: passed for name, (miss, _, passed) in found.items() if passed and miss > MISS * wanted[name]}
+    if again:
+        first = sized.sparkSession.createDataFrame([(k, place) for k, (_, place) in again.items()], "set string, first long")
+        rest = sized.join(F.broadcast(first), "set").where("place != first").select("set", "place", "size")
+        others = search(rest, {k: max(0, wanted[k] - size) for k, (size, _) in again.items()}, rounds)
+        for name, (size, place) in again.items():
+            miss = others[name][0] + max(0, size - wanted[name])
+            if miss < found[name][0]:
+                found[name] = (miss, [(place, place + 1, 1 << 62), *others[name][1]], None)
+    return {name: chosen for name, (_, chosen, _) in found.items()}
 
 
 def mix(docs: DataFrame, sources: Column | None = None, epochs: float = 1.5, weights=WEIGHTS, seed: int = 7) -> DataFrame:

@@ -75,6 +75,18 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+@pytest.mark.parametrize("epochs, copies", [(0.4, 0), (0.9, 1), (1.9, 2)])
+def test_a_single_document_is_taken_if_that_is_nearer(spark, epochs, copies):
+    assert [r.mix.copies for r in mix(documents(spark, [(1, words(1, 100))]), epochs=epochs).collect()] == [copies]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_very_long_document_does_not_keep_a_source_from_its_target(spark, seed):
+    docs = documents(spark, [(0, words(0, 1000)), *((7 * i, words(i, 10)) for i in range(1, 51))])
+    taken = sum(r.mix.size * r.mix.copies for r in mix(docs, epochs=0.7, seed=seed).collect())
+    assert abs(taken - 0.7 * 1500) <= 5
+
+
 def test_overlapping_sources_share_documents(spark):
     docs = documents(spark, [(i, words(i, 30)) for i in range(90)]).withColumn(
         "in", F.when(F.col("doc_id") < 30, F.array(F.lit("a"))).when(F.col("doc_id") < 60, F.array(F.lit("a"), F.lit("b")))
