@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,39 +21,57 @@ from .words import pieces
 
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas select textarea datalist".split())
-#: Elements that hold navigation, notices or forms.
-AROUND = frozenset("nav footer aside form menu dialog button fieldset".split())
+#: Elements that hold navigation and notices, and forms.
+AROUND = frozenset("nav footer aside menu dialog button".split())
+FORM = frozenset("form fieldset".split())
 #: Elements that hold the article.
 INSIDE = frozenset("article main".split())
 #: Elements that stand within a line; all others begin a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark boilerplate, and the article.
-BAD = re.compile(r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
-                 r"|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|share|sharing|side-?bar|social"
-                 r"|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\W_])", re.I)
+#: Words in a class, id or role that mark boilerplate: by what it says, by its place in the page, and headers; and the article.
+APART = re.compile(r"(?:^|[\W_])(?:ads?|advert\w*|comments?|consent|cookies?|disqus|newsletter|promo\w*|related|replies|reply"
+                   r"|sponsor\w*|subscribe)(?:$|[\W_])", re.I)
+PLACE = re.compile(r"(?:^|[\W_])(?:banner|breadcrumbs?|footer|menu|nav\w*|notices?|pagination|popup|share|sharing|side-?bar|social"
+                   r"|toolbar|widget|complementary|contentinfo|search)(?:$|[\W_])", re.I)
+HEADER = re.compile(r"(?:^|[\W_])(?:header|masthead)(?:$|[\W_])", re.I)
 GOOD = re.compile(r"(?:^|[\W_])(?:article|article-?body|content|entry|main|post|post-?body|story|text)(?:$|[\W_])", re.I)
 #: Cost of a label against the page's structure, and of labels that differ between neighbours and in a container.
 STRONG, STRUCTURE, NEXT, SAME = 12.0, 4.0, 0.5, 1.0
 
 
+@dataclass
+class Element:
+    """What the name of an element says, and what it holds."""
+    parent: int
+    tag: str = ""
+    apart: bool = False     # navigation, comments, notices
+    place: bool = False     # a form, or named after a part of the layout
+    header: bool = False
+    good: bool = False
+    chars: int = 0          # text outside links
+    titled: bool = False    # holds the page's main element or a first heading
+
+
 class Blocks(HTMLParser):
-    """Blocks of a page in order: text, characters in links, cost of the labels by structure, container."""
+    """Blocks of a page in order: text, characters in links, element, container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, bool, int]] = []   # element, lean to content, hidden, container
-        self.blocks: list[tuple[str, int, float, int]] = []
+        self.open: list[tuple[str, int, bool, int]] = []   # tag, element, hidden, container
+        self.elements = [Element(0)]
+        self.blocks: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.count = 0
+        self.linked = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             # A paragraph's own element is left out, so paragraphs of one article share their container.
-            _, lean, _, container = self.open[-1] if self.open else ("", 0.0, False, 0)
-            self.blocks.append((text, self.linked, lean, container))
+            _, element, _, container = self.open[-1] if self.open else ("", 0, False, 0)
+            self.blocks.append((text, self.linked, element, container))
+            self.elements[element].chars += max(0, len(text) - self.linked)
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -66,15 +85,14 @@ class Blocks(HTMLParser):
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open and self.open[-1][0] == tag:
             self.open.pop()   # these need no end tag
-        _, lean, hidden, container = self.open[-1] if self.open else ("", 0.0, False, 0)
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in AROUND or tag == "header" and lean <= 0 or named and tag not in ("html", "body") and BAD.search(named):
-            lean = -STRONG
-        elif lean >= 0 and (tag in INSIDE or GOOD.search(named)):
-            lean = STRUCTURE
-        self.count += 1
-        own = container if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre") else self.count
-        self.open.append((tag, lean, hidden or tag in HIDDEN, own))
+        _, parent, hidden, container = self.open[-1] if self.open else ("", 0, False, 0)
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if tag not in ("html", "body") else ""
+        own = len(self.elements)
+        self.elements.append(Element(
+            parent, tag, tag in AROUND or bool(APART.search(named)), tag in FORM or bool(PLACE.search(named)),
+            tag == "header" or bool(HEADER.search(named)), tag in INSIDE or bool(GOOD.search(named)), titled=tag in ("main", "h1")))
+        same = tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
+        self.open.append((tag, own, hidden or tag in HIDDEN, container if same else own))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -85,7 +103,7 @@ class Blocks(HTMLParser):
             if self.open[i][0] == tag:
                 del self.open[i:]
                 break
-            if self.open[i][0] in INSIDE | AROUND:   # a stray end tag does not close what surrounds it
+            if self.open[i][0] in INSIDE | AROUND | FORM:   # a stray end tag does not close what surrounds it
                 break
         self.links = 0
 
@@ -95,6 +113,36 @@ class Blocks(HTMLParser):
             self.linked += len(data) * (self.links > 0)
 
 
+    def leans(self) -> list[float]:
+        """How much more it costs, by the page's structure, to call the text of each element boilerplate than content.
+
+        An element with most of the page's text is a wrapper, whatever its name
+        says of the layout.  One named after comments or notices must hold the
+        page's title, too, as a long discussion may outweigh an article.  The
+        main element, and the longest article that is not set apart, are content
+        whatever surrounds them.
+        """
+        elements = self.elements
+        for e in reversed(elements[1:]):
+            elements[e.parent].chars += e.chars
+            elements[e.parent].titled |= e.titled
+        apart, inside, lean = [False], [False], [0.0]
+        for e in elements[1:]:
+            most = 2 * e.chars > elements[0].chars
+            apart.append(e.tag != "main" and (apart[e.parent] or e.apart and not (most and e.titled)))
+            inside.append(inside[e.parent] or e.tag in INSIDE)
+        longest = max((e.chars for e, a in zip(elements, apart, strict=True) if e.tag == "article" and not a), default=0)
+        for i, e in enumerate(elements[1:], 1):
+            above, most = lean[e.parent], 2 * e.chars > elements[0].chars
+            if e.tag == "main" or e.tag == "article" and not apart[i] and e.chars == longest:
+                lean.append(STRUCTURE)
+            elif apart[i] or not most and (e.place or e.header and not (inside[e.parent] or e.tag == "header" and above > 0)):
+                lean.append(-STRONG)
+            else:
+                lean.append(STRUCTURE if above >= 0 and e.good else above)
+        return lean
+
+
 def lean_of(text: str, linked: int, structure: float) -> float:
     """How much more it costs to call a block boilerplate than content; negative for boilerplate."""
     words = text.count(" ") + 1
@@ -147,7 +195,8 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    lean = [lean_of(text, linked, structure) for text, linked, structure, _ in page.blocks]
+    structure = page.leans()
+    lean = [lean_of(text, linked, structure[element]) for text, linked, element, _ in page.blocks]
     edges = [(i, i + 1, NEXT) for i in range(len(lean) - 1)]
     last: dict[int, int] = {}
     for i, (_, _, _, container) in enumerate(page.blocks):

@@ -99,6 +99,24 @@ def test_pages_without_semantic_elements():
     assert main_text(html) == f"{prose}\n\nYes.\n\n{prose}"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<form id="aspnetForm">', "</form>"), ('<div class="site has-sidebar">', "</div>"), ('<div class="no-sidebar">', "</div>"),
+    ('<div class="page comments-open">', "</div>")])
+def test_a_wrapper_around_the_page_does_not_hide_it(start, end):
+    prose = "This is a sentence of some length that tells the reader a little about the world, as texts do."
+    side = '<div class="sidebar"><p>Read more stories of this kind every day.</p></div>'
+    plain = f"<body>{start}<h1>A title of the page.</h1><div><p>{prose}</p><p>{prose}</p></div>{side}{end}</body>"
+    assert main_text(plain).endswith(f"{prose}\n\n{prose}")
+    article = f'<article><header class="entry-header"><h1>Title</h1></header><p>{prose}</p><p>{prose}</p></article>'
+    assert main_text(f"<body>{start}{article}{side}{end}</body>") == f"Title\n\n{prose}\n\n{prose}"
+
+
+def test_an_article_counts_in_a_small_wrapper_and_long_comments_do_not():
+    prose = "This is a sentence of some length that tells the reader a little about the world, as texts do."
+    comments = f'<div id="comments">{"<article><p>I do not agree with any of this, sorry to say so.</p></article>" * 9}</div>'
+    assert main_text(f'<div class="with-sidebar"><article><p>{prose}</p></article></div>{comments}') == prose
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     lean, edges = [3.0, -1.0, 0.5, -2.0, 1.0], [(0, 1, 1.5), (1, 2, 1.0), (2, 3, 0.5), (3, 4, 0.7), (0, 4, 0.4)]
 
