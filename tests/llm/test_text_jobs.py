@@ -59,6 +59,19 @@ def test_licences_by_unit(spark):
     assert licence_matches(docs.limit(0)).count() == 0
 
 
+def test_licences_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    by = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    texts = {"GPL-2.0-or-later": header.format("program", "General", 2), "LGPL-2.1-or-later": header.format("library", "Lesser General", "2.1"),
+             "AGPL-3.0-or-later": header.format("program", "Affero General", 3), "CC-BY-SA-4.0": by.format("ShareAlike"),
+             "CC-BY-NC-4.0": by.format("NonCommercial"), "MPL-2.0": "Licensed under the Mozilla Public License 2.0",
+             "MIT": f"{words(1, 12)}. Released under the MIT License."}
+    docs = documents(spark, [*enumerate(texts.values()), *((10 + i, f"{words(2, 30)} {t} {words(3, 30)}") for i, t in enumerate(texts.values()))])
+    found = Counter((r.doc_id, r.licence) for r in licence_matches(docs).collect())
+    assert found == Counter((k + i, name) for k in (0, 10) for i, name in enumerate(texts))
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a vocabulary file")
 def test_prefix_counts_equal_encoding_each_prefix(spark):
     from tokenizers import Tokenizer
