@@ -1,77 +1,153 @@
 """Incremental upkeep of the cycles table as new feed files arrive.
 
-A vehicle's cycles depend only on its own clean events, and an event's fate in
-the quality checks only on the rows sharing its id.  So when new files land,
-the vehicles to recompute are those with a row in the new files plus those
-with any row whose id also occurs in the new files (a corrected version can
-move an id between vehicles).  Only they are relabelled; every other vehicle's
-cycles are kept as stored.
+Beside the cycles, the newest version of every id is stored, by feed and event
+day.  New rows are compared with the stored versions of their ids only.  A row
+that is added or replaced can change a vehicle's cycles from the last cycle that
+started before it, as a deployment separates what comes before from what comes
+after.  So only the affected vehicles' rows from there on are read again, and
+only the dates on which cycles differ are written.  Delivered files are never
+read a second time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from ..session import checkpoint_root, run_folder, use_utc
-from ..sources.feeds import FEEDS, ROW_UID, typed_columns
+from ..operators.quality import CHECKS_COL, check, mark_latest
+from ..session import checkpoint_root, materialize, run_folder, use_utc
+from ..sources.feeds import FEEDS, ROW_UID, Feed, typed
 from ..sources.sinks import read_partitions, replace_partitions
-from .cycles import CYCLE_COLUMNS, cycles_from_labelled, labelled_timeline
-from .cycles import CYCLES_SQL
+from .cycles import CYCLE_COLUMNS, CYCLES_SQL, cycles_from_labelled, labelled_timeline
 from .etl import CYCLES_BY_START_DATE_SQL, CYCLES_SCHEMA, raw_feeds, with_date
-from .quality import check_feed
+from .quality import LATEST, check_feed, feed_rules, latest_order
 from .reports import file_date
 
 DEFAULT_CUTOFF = dt.date(2026, 3, 23)
 DATE_COL = "cycle_date"
+# Stored rows are partitioned by slice: the feed and the event day, or what else is kept with them.
+SLICE = "slice"
+VEHICLES, PROGRESS = "vehicles", "progress"
+_FIELDS = {f.name: f for feed in FEEDS.values() for f in feed.schema.fields}
+EVENTS_SCHEMA = StructType([
+    *_FIELDS.values(), StructField("event_time", TimestampType()), StructField("batch", LongType()),
+    StructField(ROW_UID, StructType([StructField("file", StringType()), StructField("row", LongType())])),
+    StructField(SLICE, StringType())])
 
 
 def delivered_before(cutoff: dt.date) -> Column:
     return file_date() < F.lit(cutoff)
 
 
-def affected_vehicles(raw: dict[str, DataFrame], is_new: Column) -> DataFrame:
-    """Vehicles whose cycles can change when the rows matching ``is_new`` arrive."""
-    parts = []
-    for name, feed in FEEDS.items():
-        rows = raw[name].select(F.col(feed.id_col).alias("_id"), "vehicle_id", is_new.alias("_new"))
-        new_ids = rows.where("_new AND _id IS NOT NULL").select("_id").distinct()
-        parts.append(rows.where("_new").select("vehicle_id"))
-        parts.append(rows.join(new_ids, "_id", "left_semi").select("vehicle_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("vehicle_id").isNotNull()).distinct()
+def cycles_for(raw: dict[str, DataFrame]) -> DataFrame:
+    """Cycles from all rows of the raw feeds."""
+    clean = {name: check_feed(typed(raw[name], feed, keep_uid=True), feed).clean for name, feed in FEEDS.items()}
+    return cycles_from_labelled(labelled_timeline(clean))
+
+
+# The newest version of every id.
+
+def stored_events(spark: SparkSession, root: str, wanted: Callable[[str], bool]) -> DataFrame:
+    """Stored rows of the slices that ``wanted`` accepts by name; no other file is read."""
+    return read_partitions(spark, f"{root}/events", EVENTS_SCHEMA, lambda part: wanted(part.removeprefix(f"{SLICE}=")))
+
 
+def slices_from(feed: Feed, day: str) -> Callable[[str], bool]:
+    """Accepts the feed's slices of ``day`` (YYYY-MM-DD) and later."""
+    return lambda name: name.startswith(f"{feed.name} ") and name.removeprefix(f"{feed.name} ") >= day
 
-def cycles_for(raw: dict[str, DataFrame], vehicles: DataFrame | None = None) -> DataFrame:
-    """Cycles from raw feeds, optionally only for the given vehicles.
 
-    A copy of an id on another vehicle can decide which version is clean, so the
-    quality checks see every row whose id the given vehicles have, and no other.
+def changed_events(spark: SparkSession, root: str, rows: DataFrame, feed: Feed, since: str = "") -> DataFrame:
+    """Stored rows that typed new rows replace, and the new rows that take their place or are the first of their id.
+
+    ``stored`` tells the two apart.  Rows without an id never become clean and
+    are left out; a copy of a stored row changes nothing.  Stored versions from
+    before the day ``since`` are not looked for.
+    """
+    day = F.coalesce(F.date_format(feed.event_col, "yyyy-MM-dd"), F.lit("none"))
+    new = rows.where(F.col(feed.id_col).isNotNull()).select(
+        *feed.columns, ROW_UID, F.col(feed.event_col).alias("event_time"),
+        F.concat(F.lit(f"{feed.name} "), day).alias(SLICE), F.lit(False).alias("stored"))
+    old = stored_events(spark, root, slices_from(feed, since)).withColumn("stored", F.lit(True)).select(new.columns)
+    old = old.join(new.select(feed.id_col).distinct(), feed.id_col, "left_semi").select(new.columns)
+    ranked = mark_latest(old.unionByName(new), feed.id_col, [*latest_order(feed), "stored"], ROW_UID, LATEST)
+    return ranked.where(F.col(LATEST) != F.col("stored")).drop(LATEST)
+
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored rows once ``changes`` apply to them."""
+    gone = changes.where("stored").select(SLICE, ROW_UID)
+    return stored.join(gone, [SLICE, ROW_UID], "left_anti").select(stored.columns).unionByName(
+        changes.where("NOT stored").drop("stored"), allowMissingColumns=True)
+
+
+def store_changes(spark: SparkSession, root: str, changes: DataFrame, others: DataFrame | None = None,
+                  other_slices: Iterable[str] = ()) -> None:
+    """Apply changes to the stored rows, together with the content of ``other_slices``, in one step for readers."""
+    slices = {r[0] for r in changes.select(SLICE).distinct().collect()}
+    content = with_changes(stored_events(spark, root, slices.__contains__), changes)
+    if others is not None:
+        content = content.unionByName(others, allowMissingColumns=True)
+    if slices or others is not None:
+        replace_partitions(content, f"{root}/events", SLICE, [*slices, *other_slices])
+
+
+@dataclass
+class Repair:
+    """What new rows change: the rows themselves, and cycles of the affected vehicles from a point in time on."""
+
+    changes: DataFrame
+    scope: DataFrame    # vehicle_id, since
+    cycles: DataFrame   # all cycles of these vehicles that start at ``since`` or later
+    vehicles: DataFrame   # when each vehicle was first seen
+
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored cycles that stay as they are, and those that ``cycles`` replace."""
+        marked = stored.join(self.scope, "vehicle_id", "left")
+        replaced = F.coalesce(F.col("time_cycle_started") >= F.col("since"), F.lit(False))
+        return marked.where(~replaced).select(stored.columns), marked.where(replaced).select(stored.columns)
+
+
+def repair(spark: SparkSession, root: str, rows: dict[str, DataFrame], cycles: DataFrame, since: str = "") -> Repair:
+    """Recompute what the typed new ``rows`` change in ``cycles``; nothing is stored yet.
+
+    ``since`` is as in ``changed_events``.
     """
+    changes = None
+    for name, feed in FEEDS.items():
+        part = changed_events(spark, root, rows[name], feed, since)
+        changes = part if changes is None else changes.unionByName(part, allowMissingColumns=True)
+    changes = materialize(changes)
+    first = (changes.where("vehicle_id IS NOT NULL AND event_time IS NOT NULL").groupBy("vehicle_id")
+             .agg(F.min("event_time").alias("event_time")))
+    vehicles = stored_events(spark, root, VEHICLES.__eq__).select("vehicle_id", "event_time").unionByName(first)
+    vehicles = materialize(vehicles.groupBy("vehicle_id").agg(F.min("event_time").alias("event_time")))
+    # The last start of a cycle before the first change; without one, all rows of the vehicle count.
+    starts = cycles.select("vehicle_id", F.col("time_cycle_started").alias("since"))
+    starts = starts.join(first, "vehicle_id").where("since < event_time").groupBy("vehicle_id").agg(F.max("since").alias("since"))
+    scope = materialize(first.select("vehicle_id").join(vehicles, "vehicle_id").join(starts, "vehicle_id", "left").select(
+        "vehicle_id", F.coalesce("since", "event_time").alias("since")))
+    day = scope.agg(F.date_format(F.min("since"), "yyyy-MM-dd")).first()[0] or "none"
     clean = {}
     for name, feed in FEEDS.items():
-        rows = raw[name]
-        if vehicles is not None:
-            ids = rows.join(vehicles, "vehicle_id", "left_semi").select(feed.id_col).distinct()
-            rows = rows.join(ids, feed.id_col, "left_semi")
-        rows = check_feed(rows.select(*typed_columns(feed), ROW_UID), feed).clean
-        clean[name] = rows if vehicles is None else rows.join(vehicles, "vehicle_id", "left_semi")
-    return cycles_from_labelled(labelled_timeline(clean))
-
+        stored = stored_events(spark, root, slices_from(feed, day))
+        own = with_changes(stored, changes.where(F.col(SLICE).startswith(f"{name} "))).join(scope, "vehicle_id")
+        own = check(own.where("event_time >= since").select(*feed.columns), feed_rules(feed)[:-1])
+        clean[name] = own.where(F.size(CHECKS_COL) == 0).drop(CHECKS_COL)
+    return Repair(changes, scope, materialize(cycles_from_labelled(labelled_timeline(clean))), vehicles)
 
-def stored_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """The cycles table at ``root`` as last committed."""
-    return read_partitions(spark, root, StructType([*CYCLES_SCHEMA.fields, StructField(DATE_COL, DateType())]))
 
+# The cycles table.
 
-def store_cycles(cycles: DataFrame, root: str) -> None:
-    """Store a first version of the date-partitioned cycles table."""
-    replace_partitions(with_date(cycles, "time_cycle_started", DATE_COL), root, DATE_COL, [])
+def stored_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The cycles table under ``root`` as last committed."""
+    schema = StructType([*CYCLES_SCHEMA.fields, StructField(DATE_COL, DateType())])
+    return read_partitions(spark, f"{root}/cycles", schema)
 
 
 def replace_changed(root: str, kept: DataFrame, old: DataFrame, fresh: DataFrame) -> list[dt.date]:
@@ -80,66 +156,72 @@ def replace_changed(root: str, kept: DataFrame, old: DataFrame, fresh: DataFrame
     Only dates on which old and fresh rows differ are written, each with its
     complete new content, and all of them appear at once.
     """
-    changed = (old.exceptAll(fresh).unionByName(fresh.exceptAll(old)).select(DATE_COL).distinct()).checkpoint()
+    changed = old.exceptAll(fresh).unionByName(fresh.exceptAll(old)).select(DATE_COL).distinct()
     dates = sorted(r[0] for r in changed.collect())
     if dates:
-        replace_partitions(kept.unionByName(fresh).join(changed, DATE_COL, "left_semi"), root, DATE_COL, dates)
+        content = kept.unionByName(fresh).where(F.col(DATE_COL).isin(dates))
+        replace_partitions(content, f"{root}/cycles", DATE_COL, dates)
     return dates
 
 
-def refresh_cycles_table(spark: SparkSession, path: str, raw: dict[str, DataFrame],
-                         is_new: Column) -> list[dt.date]:
-    """Bring the date-partitioned cycles table at ``path`` up to date; returns rewritten dates.
+def refresh_cycles_table(spark: SparkSession, root: str, raw: dict[str, DataFrame]) -> list[dt.date]:
+    """Bring the date-partitioned cycles table under ``root`` up to date with newly delivered rows.
 
-    Cycles of the affected vehicles are recomputed and compared with the stored
-    ones.  A run stopped before its commit leaves the table as it was, so the
-    next run starts from the same rows and ends with the same table.
+    Returns the rewritten dates.  The first delivery builds the table.  The new
+    versions of ids are stored after the cycles, so a run stopped part way is
+    finished by loading the same rows again; loading them once more changes nothing.
     """
     use_utc(spark)
     checkpoint_root(spark)
-    vehicles = affected_vehicles(raw, is_new).checkpoint()
-    fresh = with_date(cycles_for(raw, vehicles), "time_cycle_started", DATE_COL).checkpoint()
-    stored = stored_cycles(spark, path)
-    return replace_changed(path, stored.join(vehicles, "vehicle_id", "left_anti"),
-                           stored.join(vehicles, "vehicle_id", "left_semi"), fresh)
+    stored = stored_cycles(spark, root)
+    found = repair(spark, root, {n: typed(raw[n], feed, keep_uid=True) for n, feed in FEEDS.items()}, stored)
+    kept, old = found.split(stored)
+    dates = replace_changed(root, kept, old, with_date(found.cycles, "time_cycle_started", DATE_COL))
+    store_changes(spark, root, found.changes, found.vehicles.withColumn(SLICE, F.lit(VEHICLES)), [VEHICLES])
+    return dates
+
+
+def deliveries(spark: SparkSession, data_dir: str, cutoff: dt.date) -> list[dict[str, DataFrame]]:
+    """The feeds in two loads: files dated before ``cutoff``, then the others."""
+    raw = raw_feeds(spark, data_dir)
+    early = delivered_before(cutoff)
+    return [{n: df.where(part) for n, df in raw.items()} for part in (early, ~early)]
 
 
 def incremental_cycle_refresh(spark: SparkSession, data_dir: str,
                               cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Build the table from files before ``cutoff``, refresh it with the rest, read it back."""
-    use_utc(spark)
-    raw = raw_feeds(spark, data_dir)
-    path = f"{run_folder(spark, 'incremental_cycle_refresh')}/cycles"
-    store_cycles(cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}), path)
-    refresh_cycles_table(spark, path, raw, ~delivered_before(cutoff))
-    return stored_cycles(spark, path)
+    root = run_folder(spark, "incremental_cycle_refresh")
+    for delivery in deliveries(spark, data_dir, cutoff):
+        refresh_cycles_table(spark, root, delivery)
+    return stored_cycles(spark, root)
 
 
-def upsert_cycles_table(spark: SparkSession, path: str, source: DataFrame, scope: DataFrame) -> list[dt.date]:
-    """Merge ``source`` into the table at ``path`` by deployment id; returns the rewritten dates.
+def upsert_cycles_table(spark: SparkSession, root: str, source: DataFrame, scope: DataFrame) -> list[dt.date]:
+    """Merge ``source`` into the table under ``root`` by deployment id; returns the rewritten dates.
 
-    Source rows replace or add; rows of vehicles in ``scope`` that the source no
-    longer has are deleted.
+    Source rows replace or add; cycles of vehicles in ``scope`` that the source no
+    longer has are deleted, from the vehicle's time ``since`` on.
     """
     checkpoint_root(spark)
     fresh = with_date(source, "time_cycle_started", DATE_COL)
-    stored = stored_cycles(spark, path)
-    kept = stored.join(scope, "vehicle_id", "left_anti").join(fresh.select("deployment_id"), "deployment_id", "left_anti")
-    kept = kept.select(stored.columns)
-    return replace_changed(path, kept, stored.exceptAll(kept), fresh)
+    stored = stored_cycles(spark, root)
+    ids = fresh.select("deployment_id").distinct().withColumn("_matched", F.lit(True))
+    marked = stored.join(scope, "vehicle_id", "left").join(ids, "deployment_id", "left")
+    replaced = F.coalesce(F.col("_matched") | (F.col("time_cycle_started") >= F.col("since")), F.lit(False))
+    return replace_changed(root, marked.where(~replaced).select(stored.columns), marked.where(replaced).select(stored.columns), fresh)
 
 
 def cycles_upsert(spark: SparkSession, data_dir: str,
                   cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Store cycles of files before ``cutoff``, merge in recomputed cycles, read back."""
-    use_utc(spark)
-    checkpoint_root(spark)
-    raw = raw_feeds(spark, data_dir)
-    path = f"{run_folder(spark, 'cycles_upsert')}/cycles"
-    store_cycles(cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}), path)
-    scope = affected_vehicles(raw, ~delivered_before(cutoff)).checkpoint()
-    upsert_cycles_table(spark, path, cycles_for(raw, scope).checkpoint(), scope)
-    return stored_cycles(spark, path).select(*CYCLE_COLUMNS)
+    root = run_folder(spark, "cycles_upsert")
+    early, late = deliveries(spark, data_dir, cutoff)
+    refresh_cycles_table(spark, root, early)
+    rows = {n: typed(late[n], feed, keep_uid=True) for n, feed in FEEDS.items()}
+    found = repair(spark, root, rows, stored_cycles(spark, root))
+    upsert_cycles_table(spark, root, found.cycles, found.scope)
+    return stored_cycles(spark, root).select(*CYCLE_COLUMNS)
 
 
 # Reference SQL (DuckDB): an incremental refresh or merge ends equal to a full run.

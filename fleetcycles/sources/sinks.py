@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,9 +125,13 @@ def replace_partitions(content: DataFrame, root: str, column: str, values: Itera
     fs.rename(part, _fs(spark, f"{root}/manifests/{version}.json")[1])
 
 
-def read_partitions(spark: SparkSession, root: str, schema: str | StructType) -> DataFrame:
-    """The table at ``root`` as of its newest manifest; no rows if there is none."""
-    paths = [f"{root}/parts/version={v}/{k}" for k, v in live_partitions(spark, root).items()]
+def read_partitions(spark: SparkSession, root: str, schema: str | StructType,
+                    wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+    """The table at ``root`` as of its newest manifest; no rows if there is none.
+
+    Only partitions whose name (``column=value``) is ``wanted`` are read.
+    """
+    paths = [f"{root}/parts/version={v}/{k}" for k, v in live_partitions(spark, root).items() if wanted(k)]
     if not paths:
         return spark.createDataFrame([], schema)
     names = spark.createDataFrame([], schema).columns

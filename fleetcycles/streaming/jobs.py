@@ -4,11 +4,13 @@ Every job reads its feeds as file streams, keeps its progress in a streaming
 checkpoint and lands each micro-batch idempotently (see ``landing``), so a
 stop and restart neither loses nor repeats output.
 
-Results that depend on more than one row are kept exact by recomputing only
-what a micro-batch can change: the ids it carries (for the duplicate rule),
-the days it touches (for hourly metrics), or the vehicles it affects (for
-cycles).  Per-vehicle tables are stored partitioned by a hash bucket of the
-vehicle id, and a batch rewrites only the buckets of the vehicles it affects.
+Results that depend on more than one row rest on stored state: the newest
+version of every id, by feed and event day (see ``plans.incremental``).  A batch
+is compared with it and recomputes only what it changes: days for hourly
+metrics, and vehicles from their last unchanged cycle on for cycles.  Rows that
+arrived before are never read again.  The state names the last batch it holds
+and changes in one step, after the batch's results are stored; a batch that is
+run again either starts from the same state or has nothing left to do.
 """
 
 from __future__ import annotations
@@ -24,20 +26,19 @@ from ..functions.parsing import parse_time
 from ..operators.quality import CHECKS_COL, check
 from ..plans.activity import LOOKUP_KEYS, activity_feed, requests_with_keys
 from ..plans.cycles import CYCLE_COLUMNS, ride_measures
-from ..plans.etl import CYCLES_SCHEMA
-from ..plans.incremental import affected_vehicles, cycles_for
+from ..plans.etl import CYCLES_SCHEMA, with_date
+from ..plans.incremental import (
+    DATE_COL, PROGRESS, SLICE, VEHICLES, changed_events, repair, replace_changed, store_changes, stored_cycles, stored_events,
+    with_changes)
 from ..plans.quality import check_feed, feed_rules
-from ..session import checkpoint_root, use_utc
+from ..session import checkpoint_root, materialize, use_utc
 from ..sources.feeds import DEPLOYMENTS, FEEDS, PICKUPS, RIDES, ROW_UID, Feed, typed
 from ..sources.sinks import commit_run, live_partitions, new_run, read_partitions, replace_partitions
-from .landing import BATCH_COL, land, landed
+from .landing import land, landed
 from .sources import read_events_stream, read_feed_stream, split_feeds
 
 VEHICLE_BUCKETS = 64
 BUCKET_COL = "vehicle_bucket"
-# Timeline time of each feed, used for event-time lateness.
-EVENT_TIME = {"deployments": "time_task_resolved", "pickups": "time_task_created",
-              "rides": "time_ride_start"}
 
 
 def _run(stream: DataFrame, root: str, each=None, sink: str | None = None) -> None:
@@ -108,39 +109,46 @@ def dedup_stream(spark: SparkSession, source: str, root: str, max_files: int | N
     return spark.read.parquet(f"{root}/rows")
 
 
+# State of the streams below.
+
+def progress(spark: SparkSession, root: str) -> tuple[int, object]:
+    """The last batch that the state under ``root`` holds, and the greatest event time up to it."""
+    row = stored_events(spark, root, PROGRESS.__eq__).select("batch", "event_time").first()
+    return (row[0], row[1]) if row else (-1, None)
+
+
+def progress_row(spark: SparkSession, batch_id: int, max_time) -> DataFrame:
+    return spark.createDataFrame([(batch_id, max_time, PROGRESS)], f"batch long, event_time timestamp, {SLICE} string")
+
+
 # Hourly ride metrics.
 
 def hourly_ride_metrics_stream(spark: SparkSession, source: str, root: str,
                                max_files: int | None = None) -> DataFrame:
     """Hourly counts, revenue and distance of clean rides, kept current per batch.
 
-    A batch can change the cleanliness only of rows sharing an id with it, so
-    only the days holding such rows are recomputed and rewritten.
+    Only days on which a ride is added or replaced are recomputed and rewritten.
     """
     use_utc(spark)
     checkpoint_root(spark)
     stream = read_feed_stream(spark, source, max_files)
-    raw_schema = stream.schema
     table = f"{root}/hourly"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        land(batch, f"{root}/landed", batch_id)
-        rows = typed(landed(spark, f"{root}/landed", raw_schema, upto=batch_id), RIDES,
-                     keep_uid=True).withColumn("_day", F.to_date("time_ride_start"))
-        ids = typed(batch, RIDES).select("ride_id").distinct()
-        days = (rows.join(ids, "ride_id", "left_semi").where(F.col("_day").isNotNull())
-                .select("_day").distinct().checkpoint())
-        day_list = [r[0] for r in days.collect()]
-        if not day_list:
+        if batch_id <= progress(spark, root)[0]:
             return
-        day_ids = rows.join(days, "_day", "left_semi").select("ride_id").distinct()
-        clean = check_feed(rows.drop("_day").join(day_ids, "ride_id", "left_semi"), RIDES).clean
-        agg = (ride_measures(clean).where(F.to_date("time_ride_start").isin(day_list))
+        changes = materialize(changed_events(spark, root, typed(batch, RIDES, keep_uid=True), RIDES))
+        slices = {r[0] for r in changes.select(SLICE).distinct().collect()}
+        rides = with_changes(stored_events(spark, root, slices.__contains__), changes)
+        clean = check(rides.select(*RIDES.columns), feed_rules(RIDES)[:-1]).where(F.size(CHECKS_COL) == 0)
+        agg = (ride_measures(clean)
                .groupBy(F.date_trunc("hour", "time_ride_start").alias("hour_start"))
                .agg(F.count(F.lit(1)).alias("rides"), exact_sum("gross_amount").alias("revenue"),
                     exact_sum("distance").alias("distance"))
                .withColumn("day", F.to_date("hour_start")))
-        replace_partitions(agg, table, "day", day_list)
+        if slices:
+            replace_partitions(agg, table, "day", [name.removeprefix(f"{RIDES.name} ") for name in slices])
+        store_changes(spark, root, changes, progress_row(spark, batch_id, None), [PROGRESS])
 
     _run(stream, root, each)
     return read_partitions(spark, table, "hour_start timestamp, rides bigint, revenue double, distance double")
@@ -166,11 +174,6 @@ def upsert_by_vehicle(spark: SparkSession, path: str, fresh: DataFrame, vehicles
         replace_partitions(keep.unionByName(fresh), path, BUCKET_COL, buckets)
 
 
-def stream_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """Cycles kept by a cycle stream under ``root``, as of its last finished batch."""
-    return read_partitions(spark, f"{root}/cycles", CYCLES_SCHEMA)
-
-
 def vehicle_states(spark: SparkSession, root: str) -> DataFrame:
     """The serving table of latest cycles kept by a cycle stream under ``root``."""
     return read_partitions(spark, f"{root}/state", "vehicle_id string, deployment_id string, time_cycle_started timestamp, "
@@ -194,74 +197,71 @@ def latest_per_vehicle(cycles: DataFrame) -> DataFrame:
 def cycle_stream(spark: SparkSession, sources: dict[str, str], root: str,
                  lateness_seconds: int | None = None, max_files: int | None = None,
                  outputs: Iterable[str] = ("closed", "state", "updates")) -> None:
-    """Maintain cycles as the three feeds stream in.
-
-    Per batch: rows more than ``lateness_seconds`` behind the greatest event
-    time admitted before the batch are set aside in ``late``; the rest are
-    landed; the vehicles they affect are relabelled from everything landed and
-    their cycles replace the old ones in ``cycles``.  Then, as asked:
-    ``closed`` emits closed cycles whose end the watermark has passed, once
-    each; ``state`` upserts each affected vehicle's latest cycle into the
-    serving table; ``updates`` appends the affected vehicles' open cycles with
-    their rides and revenue so far.
+    """Maintain cycles as the three feeds stream in; ``stored_cycles`` reads them.
+
+    Per batch, rows more than ``lateness_seconds`` behind the greatest event
+    time admitted before are set aside in ``late``.  The others update the state,
+    and the cycles that they change replace the old ones.  Then, as asked:
+    ``closed`` emits closed cycles whose end the lateness bound has passed, once
+    each; ``state`` upserts each affected vehicle's latest cycle into the serving
+    table; ``updates`` appends the affected vehicles' open cycles with their rides
+    and revenue so far.
+
+    With a lateness bound, versions of an id from days before the bound are
+    final: a correction that comes later counts as a row of its own.
     """
     use_utc(spark)
     checkpoint_root(spark)
     outputs = set(outputs)
     stream = read_events_stream(spark, sources, max_files)
     raw_cols = {name: spark.read.parquet(sources[name]).columns + [ROW_UID] for name in FEEDS}
-    raw_schemas = {name: StructType([stream.schema[c] for c in raw_cols[name]]) for name in FEEDS}
-    progress_schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "max_time", "type": "timestamp", "nullable": True, "metadata": {}}]})
-    no_lateness = lateness_seconds is None
+
+    def mark(seen) -> Column:
+        return F.lit(seen) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        feeds = split_feeds(batch, raw_cols)
-        prior = landed(spark, f"{root}/progress", progress_schema, upto=batch_id - 1)
-        seen = prior.agg(F.max("max_time")).first()[0]
-        times = {}
-        for name, rows in feeds.items():
-            t = parse_time(EVENT_TIME[name])
-            if no_lateness or seen is None:
-                late = F.lit(False)
-            else:
-                late = t < F.lit(seen) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-            late = F.coalesce(late, F.lit(False))
-            land(rows.where(late), f"{root}/late/{name}", batch_id)
-            admitted = rows.where(~late)
-            land(admitted, f"{root}/landed/{name}", batch_id)
-            times[name] = admitted.select(t.alias("max_time"))
-        batch_max = times["deployments"].unionByName(times["pickups"]).unionByName(times["rides"])
-        land(batch_max.agg(F.max("max_time").alias("max_time")), f"{root}/progress", batch_id)
-
-        raw = {name: landed(spark, f"{root}/landed/{name}", raw_schemas[name], upto=batch_id,
-                            keep_batch=True) for name in FEEDS}
-        vehicles = affected_vehicles(raw, F.col(BATCH_COL) == batch_id).checkpoint()
-        fresh = cycles_for({n: df.drop(BATCH_COL) for n, df in raw.items()}, vehicles).checkpoint()
-        upsert_by_vehicle(spark, f"{root}/cycles", fresh, vehicles)
+        done, seen = progress(spark, root)
+        if batch_id <= done:
+            return
+        bounded = lateness_seconds is not None and seen is not None
+        rows, newest = {}, None
+        for name, raw in split_feeds(batch, raw_cols).items():
+            feed = FEEDS[name]
+            late = F.coalesce(parse_time(feed.event_col) < mark(seen), F.lit(False)) if bounded else F.lit(False)
+            if bounded:
+                land(raw.where(late), f"{root}/late/{name}", batch_id)
+            rows[name] = typed(raw.where(~late), feed, keep_uid=True)
+            times = rows[name].select(F.col(feed.event_col).alias("event_time"))
+            newest = times if newest is None else newest.unionByName(times)
+        now = max((t for t in (seen, newest.agg(F.max("event_time")).first()[0]) if t is not None), default=None)
+
+        stored = stored_cycles(spark, root)
+        since = spark.range(1).select(F.date_format(mark(seen), "yyyy-MM-dd")).first()[0] if bounded else ""
+        found = repair(spark, root, rows, stored, since)
+        kept, old = found.split(stored)
+        replace_changed(root, kept, old, with_date(found.cycles, "time_cycle_started", DATE_COL))
         if "state" in outputs:
-            upsert_by_vehicle(spark, f"{root}/state", latest_per_vehicle(fresh), vehicles)
+            own = stored_cycles(spark, root).join(found.scope.select("vehicle_id"), "vehicle_id", "left_semi")
+            upsert_by_vehicle(spark, f"{root}/state", latest_per_vehicle(own), found.scope.select("vehicle_id"))
         if "updates" in outputs:
-            land(fresh.where(F.col("time_cycle_ended").isNull()).select(
+            land(found.cycles.where(F.col("time_cycle_ended").isNull()).select(
                 F.lit(batch_id).cast("long").alias("update_batch"), "vehicle_id", "deployment_id",
                 "time_cycle_started", F.col("total_rides").alias("rides_so_far"),
                 F.col("total_amount").alias("revenue_so_far"),
                 F.col("total_distance").alias("distance_so_far")), f"{root}/updates", batch_id)
-        if "closed" in outputs and not no_lateness:
-            now = landed(spark, f"{root}/progress", progress_schema, upto=batch_id).agg(
-                F.max("max_time")).first()[0]
-            if now is not None:
-                mark = F.lit(now) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-                emit_closed(spark, root, batch_id, F.col("time_cycle_ended") < mark)
+        if "closed" in outputs and lateness_seconds is not None and now is not None:
+            emit_closed(spark, root, batch_id, F.col("time_cycle_ended") < mark(now))
+        others = found.vehicles.withColumn(SLICE, F.lit(VEHICLES)).unionByName(
+            progress_row(spark, batch_id, now), allowMissingColumns=True)
+        store_changes(spark, root, found.changes, others, [VEHICLES, PROGRESS])
 
     _run(stream, root, each)
 
 
 def emit_closed(spark: SparkSession, root: str, batch_id: int, final: Column) -> None:
     """Emit closed cycles that are final and not yet emitted, as batch ``batch_id``."""
-    cycles = stream_cycles(spark, root)
     done = emitted(spark, root, upto=batch_id - 1).select("deployment_id")
-    fresh = (cycles.where(F.col("time_cycle_ended").isNotNull() & final)
+    fresh = (stored_cycles(spark, root).where(F.col("time_cycle_ended").isNotNull() & final)
              .join(done, "deployment_id", "left_anti").select(*CYCLE_COLUMNS))
     land(fresh, f"{root}/closed", batch_id)
 

@@ -65,31 +65,32 @@ def same(a, b):
 def test_refresh_and_upsert_rewrite_only_changed_dates(spark, data_root, scratch):
     from fleetcycles.plans.etl import raw_feeds
     from fleetcycles.plans.incremental import (
-        affected_vehicles, cycles_for, delivered_before, refresh_cycles_table, store_cycles, stored_cycles, upsert_cycles_table)
-    cutoff = dt.date(2026, 3, 28)
-    raw = raw_feeds(spark, f"{data_root}/sf0.001")
-    full = cycles_for(raw).checkpoint()
-    early = cycles_for({n: df.where(delivered_before(cutoff)) for n, df in raw.items()}).checkpoint()
-    scope = affected_vehicles(raw, ~delivered_before(cutoff)).checkpoint()
+        cycles_for, deliveries, refresh_cycles_table, repair, stored_cycles, upsert_cycles_table)
+    from fleetcycles.sources.feeds import FEEDS, typed
+    d = f"{data_root}/sf0.001"
+    full = cycles_for(raw_feeds(spark, d)).checkpoint()
+    first, rest = deliveries(spark, d, dt.date(2026, 3, 28))
+    early = cycles_for(first).checkpoint()
     for name in ("refresh", "upsert"):
         path = f"{scratch}/{name}"
-        store_cycles(early, path)
-        before = live_partitions(spark, path)
+        refresh_cycles_table(spark, path, first)
+        before = live_partitions(spark, f"{path}/cycles")
 
         def update():
             if name == "refresh":
-                return refresh_cycles_table(spark, path, raw, ~delivered_before(cutoff))
-            return upsert_cycles_table(spark, path, cycles_for(raw, scope), scope)
+                return refresh_cycles_table(spark, path, rest)
+            found = repair(spark, path, {n: typed(rest[n], f, keep_uid=True) for n, f in FEEDS.items()}, stored_cycles(spark, path))
+            return upsert_cycles_table(spark, path, found.cycles, found.scope)
 
         # A run that stopped after writing some partitions, before its commit.
         early.withColumn("cycle_date", F.to_date("time_cycle_started")).limit(3).write.partitionBy("cycle_date").parquet(
-            f"{path}/parts/version=9-stopped")
+            f"{path}/cycles/parts/version=9-stopped")
         assert same(stored_cycles(spark, path).drop("cycle_date"), early)
         changed = {f"cycle_date={d}" for d in update()}
-        after = live_partitions(spark, path)
+        after = live_partitions(spark, f"{path}/cycles")
         assert changed and {k for k in before if before[k] == after.get(k)} == before.keys() - changed
         assert same(stored_cycles(spark, path).drop("cycle_date"), full)
-        assert update() == [] and live_partitions(spark, path) == after
+        assert update() == [] and live_partitions(spark, f"{path}/cycles") == after
 
 
 def test_partitions_are_replaced_and_removed(spark, scratch):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from fleetcycles.plans.activity import answer_lookups
 from fleetcycles.plans.cycles import (
     cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline, ride_measures)
+from fleetcycles.plans.incremental import cycles_for, stored_cycles
 from fleetcycles.plans.quality import check_feed
 from fleetcycles.sources.feeds import FEEDS, RIDES, read_raw, typed
 from fleetcycles.streaming.jobs import (
-    closed_cycles_stream, cycle_stream, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
-    quality_stream)
+    closed_cycles_stream, cycle_stream, dedup_stream, hourly_ride_metrics_stream, latest_per_vehicle, lookup_stream,
+    quality_stream, vehicle_states)
 from fleetcycles.streaming.landing import land, landed
 
 PARTS = 3
@@ -125,14 +126,33 @@ def test_lateness_sets_rows_aside(spark, feeds_split, scratch):
         for n in FEEDS:
             deliver(staged[n], lives[n], i)
     cycle_stream(spark, lives, scratch, lateness_seconds=0, max_files=1, outputs=("closed", "state"))
-    late = {}
+    admitted, late = {}, 0
     for n in FEEDS:
-        total = spark.read.parquet(lives[n]).count()
-        schema = spark.read.parquet(lives[n]).schema
-        admitted = landed(spark, f"{scratch}/landed/{n}", schema).count()
-        late[n] = landed(spark, f"{scratch}/late/{n}", schema).count()
-        assert admitted + late[n] == total
-    assert sum(late.values()) > 0
+        raw = read_raw(spark, lives[n])
+        aside = landed(spark, f"{scratch}/late/{n}", raw.schema)
+        late += aside.count()
+        admitted[n] = raw.join(aside.select("_row_uid"), "_row_uid", "left_anti")
+        assert admitted[n].count() + aside.count() == raw.count()
+    assert late > 0
+    assert same(stored_cycles(spark, scratch).drop("cycle_date"), cycles_for(admitted))
+
+
+def test_a_batch_reads_no_files_of_earlier_batches(spark, feeds_split, scratch):
+    base, staged = feeds_split
+    lives = {n: _live(base, f"{n}_f") for n in FEEDS}
+    for n in FEEDS:
+        deliver(staged[n], lives[n], 0)
+    cycle_stream(spark, lives, scratch, outputs=("state", "updates"))
+    for n in FEEDS:
+        early = f"{lives[n]}/part0.parquet"
+        os.rename(early, f"{early}.read")
+        deliver(staged[n], lives[n], 1)
+    cycle_stream(spark, lives, scratch, outputs=("state", "updates"))
+    for n in FEEDS:
+        os.rename(f"{lives[n]}/part0.parquet.read", f"{lives[n]}/part0.parquet")
+    want = _batch_cycles(spark, lives)
+    assert same(stored_cycles(spark, scratch).drop("cycle_date"), want)
+    assert same(vehicle_states(spark, scratch), latest_per_vehicle(want))
 
 
 def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
