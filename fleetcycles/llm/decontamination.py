@@ -3,7 +3,8 @@
 Both sides are reduced to templates: numbers, units and capitalised words
 become typed placeholders.  Windows of template words are joined by hash and added up
 in order, and a match counts only if equal values of the question are equal in
-the document, too.
+the document, too.  Windows of the words as they stand, whatever their case, are
+compared in the same way: they find questions of which most is unchanged.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ NUMBER = re.compile(r"[$€£]?([+-]?\d[\d.,:/]*)(?:%|[a-z]{1,3})?$", re.I)
 AROUND = ".,;:!?()[]{}\"'“”‘’«»"
 #: Bits of the filter that spares most windows the shuffle; its size does not depend on the data.
 FILTER_BITS = 24
-WINDOWS = "row_key long, id long, place int, hash long, slots array<string>"
+WINDOWS = "row_key long, id long, as_is boolean, place int, hash long, slots array<string>"
 
 
 def kind_hash(kind: str) -> int:
@@ -59,49 +60,58 @@ def value(word: bytes) -> str:
 
 
 class Template(dict):
-    """Hash of each word's template, and whether that is a placeholder."""
+    """Hash of each word's template, odd for placeholders, and of the word itself in lower case."""
 
-    def __missing__(self, word: bytes) -> tuple[int, bool]:
+    def __missing__(self, word: bytes) -> tuple[int, int]:
         core = word.decode().strip(AROUND)
         kind = ("#number" if NUMBER.match(core) else "#unit" if core.lower() in UNITS
                 else "#name" if core[:1].isupper() and not core.isupper() else None)
         if len(self) > 500_000:
             self.clear()
-        self[word] = found = (kind_hash(kind) if kind else xxh64_intdigest(core.lower()) & ~1, kind is not None)
+        own = xxh64_intdigest(core.lower())
+        self[word] = found = (kind_hash(kind) if kind else own & ~1, own)
         return found
 
 
 def template_windows(rows: DataFrame, width: int, plain: int, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of the texts (_key, id, text); with ``known``, only those that the filter may hold.
+    """Windows of the texts (_key, id, text) as templates and as they are; with ``known``, only those that the filter may hold.
 
-    A name of several words is one placeholder, and so is a number with its unit.
+    In templates a name of several words is one placeholder, and so is a number with its unit.
     """
     number, unit, name = map(kind_hash, ("#number", "#unit", "#name"))
+    as_is_seed = np.uint64(xxh64_intdigest("as is"))
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template()
         for batch in pieces(batches):
             words = Words.of(batch["text"])
-            hashes = np.fromiter((template[w][0] for w in words.words), np.uint64, len(words.words))
+            both = np.array([template[w] for w in words.words], np.uint64).reshape(-1, 2)
+            hashes = both[:, 0]
             first = np.ones(len(hashes), bool)
             before, here = hashes[:-1], hashes[1:]
             first[1:] = ~((here == name) & (before == name) | (here == unit) & (before == number)) | (np.diff(words.text) > 0)
-            words = Words(list(compress(words.words, first.tolist())), np.concatenate([[0], np.cumsum(first)])[words.starts])
-            hashes = hashes[first]
+            short = Words(list(compress(words.words, first.tolist())), np.concatenate([[0], np.cumsum(first)])[words.starts])
             slot = (hashes & np.uint64(1)).astype(bool)
+            yield found(batch, short, hashes[first], slot[first], False)
+            yield found(batch, words, both[:, 1] ^ as_is_seed, slot, True)
+
+    def found(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, slot: np.ndarray, as_is: bool) -> pa.RecordBatch:
+        own = window_hashes(hashes, width)
+        good = words.left >= width
+        if len(good) >= width and not (as_is and known is not None):   # other case can turn a document's words into names
             count = np.concatenate([[0], np.cumsum(~slot)])
-            found = window_hashes(hashes, width)
-            good = words.left >= width
-            good[:len(good) - width + 1] &= (count[width:] - count[:-width] >= plain) if len(good) >= width else True
-            if known is not None:
-                good &= in_filter(known, found)
-            at = np.flatnonzero(good)
-            text = words.text[at]
-            slots = [[value(words.words[j]) for j in range(i, i + width) if slot[j]] for i in at.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch["_key"].to_numpy(zero_copy_only=False)[text], pa.int64()), batch["id"].take(pa.array(text)),
-                 pa.array((at - words.starts[text]).astype(np.int32)), pa.array(found[at].view(np.int64)),
-                 pa.array(slots, pa.list_(pa.string()))], names=["row_key", "id", "place", "hash", "slots"])
+            good[:len(good) - width + 1] &= count[width:] - count[:-width] >= plain
+        if known is not None:
+            good &= in_filter(known, own)
+        at = np.flatnonzero(good)
+        text = words.text[at]
+        slots = [[value(words.words[j]) for j in range(i, i + width) if slot[j] and not as_is] for i in at.tolist()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(batch["_key"].to_numpy(zero_copy_only=False)[text], pa.int64()), batch["id"].take(pa.array(text)),
+             pa.array(np.full(len(at), as_is)), pa.array((at - words.starts[text]).astype(np.int32)),
+             pa.array(own[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+            names=["row_key", "id", "as_is", "place", "hash", "slots"])
+
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(windows, WINDOWS.replace("id long", f"id {kind}"))
 
@@ -233,23 +243,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, plai
 
     Returns row_key and doc_id of the document, item_id, and the ``share`` of the
     item's windows found in it, in their order and with equal values for equal
-    ones.  Windows with fewer than ``plain`` words beside placeholders are left
-    out on both sides.  Items without other windows, such as short questions,
-    lists of numbers and texts in scripts without spaces, are found where a
-    document holds all their words unchanged, even if that is a single word.
+    ones, or else unchanged but for upper and lower case; the greater share
+    counts.  Windows with fewer than ``plain`` words beside placeholders are left
+    out.  Items too short for a window, and texts in scripts without
+    spaces, are found where a document holds all their words unchanged, even if
+    that is a single word.
     Items without words, NULL ones included, match nothing.  Repeated documents
     and items are reported once per id.
     """
     texts = materialize(benchmark.select(row_key("item_id").alias("_key"), F.col("item_id").alias("id"), "text").distinct())
     own = materialize(template_windows(texts, width, plain))
-    items = own.select(F.col("row_key").alias("item_key"), F.col("id").alias("item_id"), F.col("place").alias("item_place"),
+    items = own.select(F.col("row_key").alias("item_key"), F.col("id").alias("item_id"), "as_is", F.col("place").alias("item_place"),
                        "hash", F.col("slots").alias("item_slots"))
-    totals = items.groupBy("item_key").agg(F.count("*").alias("total"))
+    totals = items.groupBy("item_key", "as_is").agg(F.count("*").alias("total"))
     rows = docs.select(row_key().alias("_key"), F.col("doc_id").alias("id"), "text")
-    met = template_windows(rows, width, plain, bit_filter(own)).join(items, "hash").where(F.size("slots") == F.size("item_slots"))
-    pairs = met.groupBy("row_key", F.col("id").alias("doc_id"), "item_key", "item_id").agg(
+    met = template_windows(rows, width, plain, bit_filter(own)).join(items, ["hash", "as_is"]).where(
+        F.size("slots") == F.size("item_slots"))
+    pairs = met.groupBy("row_key", F.col("id").alias("doc_id"), "item_key", "item_id", "as_is").agg(
         F.collect_set(F.struct("place", "item_place", "slots", "item_slots")).alias("matches"))
-    enough = pairs.join(totals, "item_key").where(F.size(F.array_distinct("matches.item_place")) >= share * F.col("total"))
+    enough = pairs.join(totals, ["item_key", "as_is"]).where(F.size(F.array_distinct("matches.item_place")) >= share * F.col("total"))
     found = enough.withColumn("share", F.udf(windows_in_order, "int")("matches") / F.col("total")).where(F.col("share") >= share)
     found = found.select("row_key", "doc_id", "item_id", "share")
     others = materialize(whole_items(texts.join(own.select(F.col("row_key").alias("_key")).distinct(), "_key", "left_anti")))

@@ -18,6 +18,8 @@ from .words import SPACE
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Texts of fewer words are never kept.
+LEAST_WORDS = 10
 
 
 def bind(value: Column, body) -> Column:
@@ -69,7 +71,7 @@ def measures(text: Column) -> Column:
 
 def base_failed(m: Column) -> Column:
     """Texts that no vote can save: hardly any words, or many repeated ones."""
-    return (m.n_words < 10) | (100 * m.n_repeat_words > 20 * m.n_words)
+    return (m.n_words < LEAST_WORDS) | (100 * m.n_repeat_words > 20 * m.n_words)
 
 
 def votes(m: Column) -> dict[str, Column]:
@@ -80,7 +82,7 @@ def votes(m: Column) -> dict[str, Column]:
         return F.when(bad, -1).when(good, 1).otherwise(0)
 
     return {
-        "length": vote(m.n_words >= 30, m.n_words < 10),
+        "length": vote(m.n_words >= 30, m.n_words < LEAST_WORDS),
         "word_length": vote((m.word_chars / words).between(3, 12), ~(m.word_chars / words).between(2, 20)),
         "symbols": vote(m.n_symbols * 10 < words, m.n_symbols * 2 > words),
         "symbol_share": vote(m.n_symbols * 50 < m.word_chars, m.n_symbols * 12 > m.word_chars),

@@ -25,6 +25,14 @@ def test_each_stage_takes_effect(spark, scratch):
     assert len(out) > 30 and all(passage not in r.text for r in out.values())
 
 
+def test_texts_that_lose_their_words_go(spark, scratch):
+    passages = [words(300 + i, 60) for i in range(3)]
+    texts = [(i, f"{passages[i % 3]} {words(400 + i, i)}") for i in range(15)] + [(20, words(500, 9)), (21, None), (22, "")]
+    out = corpus_pipeline.repeated_passages(spark, documents(spark, texts), scratch)
+    # What is left of a cut text must be long enough; texts that lost nothing stay as they were.
+    assert {r.doc_id: r.text for r in out.collect()} == {i: words(400 + i, i) for i in range(10, 15)} | {20: words(500, 9), 21: None, 22: ""}
+
+
 def test_stages_keep_columns_and_take_odd_and_empty_tables(spark, scratch):
     folder = store(spark, scratch, odd_texts())
     docs = spark.read.parquet(f"{folder}/documents.parquet")

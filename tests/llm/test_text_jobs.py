@@ -41,6 +41,14 @@ def test_questions_are_found_with_words_added_and_values_of_other_lengths(spark)
     assert {r.doc_id for r in found} == {0, 1, 2, 3}
 
 
+def test_questions_are_found_in_any_case_and_with_one_value_changed(spark):
+    copies = [QUESTION.lower(), QUESTION.upper(), QUESTION.title(), QUESTION.replace("12 more", "13 more"),
+              QUESTION.lower().replace("bought", "been given")]
+    clean = [words(3, 60), " ".join(reversed(QUESTION.split())), QUESTION.lower()[:60]]
+    docs = documents(spark, list(enumerate(f"{words(20 + i, 30)} {t} {words(40 + i, 30)}" for i, t in enumerate(copies + clean))))
+    assert {r.doc_id for r in contaminated(docs, benchmark(spark, [QUESTION])).collect()} == set(range(len(copies)))
+
+
 def test_short_items_and_other_scripts_are_found_word_for_word(spark):
     items = ["What is the capital of France?", "1 2 3 4 5 6 7 8 9 10 11 12 13", "法国的首都是哪里？", "Paris Rome Bonn", "?!"]
     texts = [f"{words(1, 20)} what is the capital of France? {words(2, 20)}", f"7 {items[1]} 5", f"请问：{items[2]}谢谢。", "(Paris, Rome, Bonn)",
