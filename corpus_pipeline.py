@@ -22,8 +22,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
+    """Cut passages that occur more than once out of the texts, and drop texts of which too few words are left."""
     out = substring_dedup.remove_repeats(docs)
+    out = out.where(f"n_removed = 0 OR n_words - n_removed >= {quality_rules.LEAST_WORDS}")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -6,7 +6,8 @@
         --out s3a://warehouse/fleet
 
 Reads the delivered daily CSV files of the three feeds, publishes rejects,
-cycles and rides as one run under ``--out`` and prints the run folder.
+cycles and rides as one run under ``--out`` and prints the run folder.  Records
+that don't fit their file's header are stored under ``misfits`` there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from .plans.etl import run_cycle_etl
-from .sources.feeds import read_raw
+from .sources.feeds import FEEDS
+from .sources.intake import fitting, take_in
 
 
 def main(argv: list[str] | None = None) -> str:
@@ -29,8 +31,8 @@ def main(argv: list[str] | None = None) -> str:
     etl.add_argument("--sep", default=",", help="value separator of the CSV files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("fleetcycles-etl").getOrCreate()
-    raw = {f: read_raw(spark, getattr(args, f), fmt="csv", sep=args.sep)
-           for f in ("deployments", "pickups", "rides")}
+    loaded = take_in(spark, {f: getattr(args, f) for f in FEEDS}, f"{args.out.rstrip('/')}/misfits", args.sep)
+    raw = {f: fitting(rows) for f, rows in loaded.items()}
     folder = run_cycle_etl(spark, raw, args.out)
     print(folder)
     return folder

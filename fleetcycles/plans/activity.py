@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.topk import top_k_per_key
 from ..session import materialize, run_folder, use_utc
 from ..sources.feeds import feed_path
-from ..sources.sinks import TIMESTAMP_FORMAT
+from ..sources.sinks import TIMESTAMP_FORMAT, commit_run, latest_run, new_run
 from .cycles import (
     CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
 from .quality import load_clean
@@ -189,11 +189,46 @@ def activity_for(cycles: DataFrame, cycle_rides: DataFrame, vehicle: str | None
     return activity_feed(cycles.withColumn("_key", F.lit(1)), cycle_rides, ["_key"]).select(*ITEM_COLUMNS)
 
 
-def activity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity feed of one caller: the first vehicle by id."""
+# Tables for lookups of single keys: sorted by the key and with a Bloom filter on it, so that
+# Parquet skips nearly all row groups and pages.  Cycles are stored twice, once for either key.
+LOOKUP_TABLES = {"by_vehicle": ["vehicle_id", "time_cycle_started"], "by_code": ["qr_code", "time_cycle_started"],
+                 "rides": ["deployment_id", "time_ride_started"]}
+
+
+def store_for_lookup(cycles: DataFrame, cycle_rides: DataFrame, root: str) -> None:
+    """Publish cycles and rides under ``root`` for ``look_up``, in place of earlier ones."""
+    spark = cycles.sparkSession
+    run_id, folder = new_run(root)
+    for name, order in LOOKUP_TABLES.items():
+        rows = cycle_rides if name == "rides" else cycles.where(F.col(order[0]).isNotNull())
+        (rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+         .option(f"parquet.bloom.filter.enabled#{order[0]}", True).parquet(f"{folder}/{name}"))
+    commit_run(spark, root, run_id)
+
+
+def look_up(spark: SparkSession, root: str, vehicle: str | None = None, qrcode: str | None = None) -> DataFrame:
+    """The answer of ``activity_for`` from the stored tables, reading little more than the rows of the key."""
+    folder = latest_run(spark, root)
+    cycles = spark.read.parquet(f"{folder}/{'by_vehicle' if vehicle else 'by_code'}")
+    for name, value in (("vehicle_id", vehicle), ("qr_code", qrcode)):
+        cycles = cycles.where(F.col(name) == F.lit(value)) if value else cycles
+    newest = cycles.orderBy(*cycle_order()).select("deployment_id").first() if vehicle or qrcode else None
+    rides = spark.read.parquet(f"{folder}/rides").where(F.col("deployment_id") == F.lit(newest[0] if newest else None))
+    return activity_for(cycles, rides, vehicle, qrcode)
+
+
+def activity_lookup(spark: SparkSession, data_dir: str, vehicle: str | None = None, qrcode: str | None = None) -> DataFrame:
+    """The activity feed of one caller, by vehicle, QR code or both; by default of the first vehicle by id.
+
+    Empty text counts as absent; giving only empty text is an error.
+    """
     cyc, rides = _cycle_tables(spark, data_dir)
-    first = cyc.where("vehicle_id != ''").agg(F.min("vehicle_id")).first()[0]
-    return activity_for(cyc, rides, vehicle=first) if first else activity_for(cyc, rides, vehicle="none")
+    root = run_folder(spark, "activity_lookup")
+    store_for_lookup(cyc, rides, root)
+    if vehicle is None and qrcode is None:
+        vehicle = spark.read.parquet(f"{latest_run(spark, root)}/by_vehicle").where("vehicle_id != ''").agg(
+            F.min("vehicle_id")).first()[0] or "none"
+    return look_up(spark, root, vehicle, qrcode)
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",
     every value stays text, and ``source_file`` is taken from the file name).
     The row id is the source file and the row's place in it, or for CSV the
     row's place in its split.  It is the same whenever the same files are read
-    under the same settings, so it survives task retries.
+    under the same settings, so it survives task retries.  CSV records that don't
+    fit their header are padded or cut; ``intake`` sets them aside instead.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -95,9 +96,10 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",
                        F.col("_metadata.row_index").alias("row"))
     elif fmt == "csv":
         # enforceSchema=False makes a file whose header order differs an error
-        # instead of a silent misread; every column stays text.
-        df = (spark.read.option("header", True).option("enforceSchema", False)
-              .option("inferSchema", False).option("sep", sep).csv(path))
+        # instead of a silent misread; every column stays text.  Quoted values may
+        # hold doubled quotes and line breaks.
+        df = (spark.read.option("header", True).option("enforceSchema", False).option("escape", '"')
+              .option("multiLine", True).option("inferSchema", False).option("sep", sep).csv(path))
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
         uid = F.struct(F.col("_metadata.file_path").alias("file"),
                        F.monotonically_increasing_id().alias("row"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import materialize, use_utc
-from .feeds import FEEDS
+from .feeds import FEEDS, ROW_UID
 from .sinks import commit_run, new_run, write_json
 
 PROBLEM, RECORD, SOURCE = "problem", "record", "source_file"
@@ -63,3 +63,9 @@ def take_in(spark: SparkSession, paths: dict[str, str], root: str, sep: str = ",
     write_json(misfits, folder)
     commit_run(spark, root, run_id)
     return loaded
+
+
+def fitting(loaded: DataFrame) -> DataFrame:
+    """The records of ``take_in`` that fit their header, with a row id as the jobs over raw feeds need it."""
+    row = F.struct(F.col(SOURCE).alias("file"), F.monotonically_increasing_id().alias("row"))
+    return loaded.withColumn(ROW_UID, row).where(F.col(PROBLEM).isNull()).drop(PROBLEM)

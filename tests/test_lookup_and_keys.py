@@ -6,9 +6,10 @@ from helpers import feeds_from_events, parse_history
 from pyspark.sql import functions as F
 
 from fleetcycles.operators.components import connected_components
-from fleetcycles.plans.activity import ITEM_COLUMNS, activity_for, answer_lookups, feed_json
+from fleetcycles.plans.activity import ITEM_COLUMNS, activity_for, answer_lookups, feed_json, look_up, store_for_lookup
 from fleetcycles.plans.cycles import cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline
 from fleetcycles.plans.marts import vehicle_dimension_from
+from fleetcycles.sources.sinks import latest_run
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,38 @@ def test_lookup_of_one_key_equals_the_logged_request(spark, feeds):
             activity_for(cycles, rides, *none)
 
 
+def rows_read(table):
+    """Rows that the scan of a collected table handed on."""
+    table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_stored_lookup_reads_only_rows_near_the_key(spark, scratch):
+    at = dt.datetime(2026, 3, 2)
+    cycles = spark.range(200_000).select(
+        F.format_string("v%06d", F.col("id") % 50_000).alias("vehicle_id"), F.format_string("d%06d", "id").alias("deployment_id"),
+        F.when(F.col("id") % 4 > 0, F.format_string("q%06d", F.col("id") % 30_000)).alias("qr_code"),
+        F.lit(at).alias("time_deployment_created"), (F.lit(at) + F.make_dt_interval(hours=F.col("id") % 1000)).alias("time_cycle_started"),
+        F.lit(1).cast("long").alias("total_rides"), F.lit(1.0).alias("total_distance"), F.lit(2.0).alias("total_amount"))
+    rides = cycles.select(F.concat(F.lit("r"), "deployment_id").alias("ride_id"), "deployment_id",
+                          F.col("time_cycle_started").alias("time_ride_started"),
+                          *[F.lit(1.0).alias(c) for c in ITEM_COLUMNS[7:13]])
+    store_for_lookup(cycles, rides, scratch)
+    for keys in ({"vehicle": "v000123"}, {"qrcode": "q000123"}, {"vehicle": "v000123", "qrcode": "q000123"}, {"vehicle": "v9"}):
+        got = look_up(spark, scratch, **keys)
+        found = got.orderBy("position").collect()
+        assert found == activity_for(cycles, rides, **keys).orderBy("position").collect()
+        assert bool(found) == (keys != {"vehicle": "v9"})
+    folder = latest_run(spark, scratch)
+    for table, key, value in (("by_vehicle", "vehicle_id", "v000123"), ("by_code", "qr_code", "q000123"), ("rides", "deployment_id", "d000123")):
+        stored = spark.read.parquet(f"{folder}/{table}")
+        assert rows_read(stored.where(F.col(key) == value)) < stored.count() / 5
+        assert rows_read(stored.where(F.col(key) == f"{value}x")) < stored.count() / 5
+    with pytest.raises(ValueError):
+        look_up(spark, scratch, "", None)
+
+
 def test_json_keeps_microseconds(spark, feeds):
     lab = labelled_timeline(feeds)
     rides = cycle_rides_from_labelled(lab).withColumn("time_ride_started", F.lit(
