@@ -3,13 +3,15 @@
 Every block of text pays for the label it gets: content or boilerplate, by its
 place in the page and its wording.  Blocks next to each other, and blocks of
 one container, pay for labels that differ.  The cheapest labelling is a minimum
-cut, found per page by maximum flow.
+cut.  Blocks with at most two neighbours are folded into these, which settles
+nearly every page in one pass; maximum flow separates what is left.  All steps
+take time in proportion to the page, however broken it is.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -37,6 +39,8 @@ PLACE = re.compile(r"(?:^|[\W_])(?:banner|breadcrumbs?|footer|menu|nav\w*|notice
                    r"|toolbar|widget|complementary|contentinfo|search)(?:$|[\W_])", re.I)
 HEADER = re.compile(r"(?:^|[\W_])(?:header|masthead)(?:$|[\W_])", re.I)
 GOOD = re.compile(r"(?:^|[\W_])(?:article|article-?body|content|entry|main|post|post-?body|story|text)(?:$|[\W_])", re.I)
+#: A tag, comment or declaration begins; white space or a number after the sign means text.
+OPENS = re.compile(r"<[^ \n=0-9]")
 #: Cost of a label against the page's structure, and of labels that differ between neighbours and in a container.
 STRONG, STRUCTURE, NEXT, SAME = 12.0, 4.0, 0.5, 1.0
 
@@ -60,6 +64,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, int]] = []   # tag, element, hidden, container
+        self.within = [Counter()]   # open tags by name, from each open article, form or menu on
         self.elements = [Element(0)]
         self.blocks: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
@@ -84,7 +89,7 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             return
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.open and self.open[-1][0] == tag:
-            self.open.pop()   # these need no end tag
+            self.leave()   # these need no end tag
         _, parent, hidden, container = self.open[-1] if self.open else ("", 0, False, 0)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")) if tag not in ("html", "body") else ""
         own = len(self.elements)
@@ -93,18 +98,27 @@ class Blocks(HTMLParser):
             tag == "header" or bool(HEADER.search(named)), tag in INSIDE or bool(GOOD.search(named)), titled=tag in ("main", "h1")))
         same = tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
         self.open.append((tag, own, hidden or tag in HIDDEN, container if same else own))
+        if tag in INSIDE | AROUND | FORM:
+            self.within.append(Counter())
+        self.within[-1][tag] += 1
+
+    def leave(self) -> str:
+        """Close the innermost element; returns its tag."""
+        tag = self.open.pop()[0]
+        if tag in INSIDE | AROUND | FORM:
+            self.within.pop()
+        else:
+            self.within[-1][tag] -= 1
+        return tag
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if self.open[i][0] in INSIDE | AROUND | FORM:   # a stray end tag does not close what surrounds it
-                break
+        if self.within[-1][tag] > 0:   # a stray end tag does not close what surrounds it
+            while self.leave() != tag:
+                pass
         self.links = 0
 
     def handle_data(self, data: str) -> None:
@@ -153,13 +167,53 @@ def lean_of(text: str, linked: int, structure: float) -> float:
 def minimum_cut(lean: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source: positive ones hang on it, negative ones on the sink.
 
-    Sends flow over the shortest paths with room left until none remains.
+    The cheapest label of a node with two neighbours depends on theirs alone.  So
+    the node gives way to costs of theirs and an edge between them, and takes its
+    label once they have one.  Of several cheapest cuts, the one with the fewest
+    nodes on the source's side counts.
     """
-    room = [dict() for _ in lean]
+    lean = list(lean)
+    near: list[dict[int, float]] = [{} for _ in lean]
     for a, b, weight in edges:
-        room[a][b] = room[a].get(b, 0) + weight
-        room[b][a] = room[b].get(a, 0) + weight
-    rest = list(lean)
+        near[a][b] = near[b][a] = near[a].get(b, 0) + weight
+    folded, waiting = [], [i for i, own in enumerate(near) if len(own) < 3]
+    gone = [False] * len(lean)
+    while waiting:
+        i = waiting.pop()
+        if gone[i] or len(near[i]) > 2:
+            continue
+        gone[i] = True
+        ends = list(near[i].items())
+        folded.append((i, ends))
+        for j, _ in ends:
+            del near[j][i]
+        # Cheapest cost of the node by the labels of its neighbours: both, only the first or only the second on the source's side, none.
+        (a, wa), (b, wb) = [*ends, (i, 0.0), (i, 0.0)][:2]
+        both, first, second, none = (min(lean[i] + wa * x + wb * y, wa * (1 - x) + wb * (1 - y)) for x, y in ((1, 1), (1, 0), (0, 1), (0, 0)))
+        weight = (first + second - both - none) / 2
+        if len(ends) > 0:
+            lean[a] += second - both - weight
+        if len(ends) > 1:
+            lean[b] += first - both - weight
+            if weight > 1e-12:
+                near[a][b] = near[b][a] = near[a].get(b, 0) + weight
+        waiting += [j for j, _ in ends if len(near[j]) < 3]
+    left = [i for i, out in enumerate(gone) if not out]
+    place = {i: k for k, i in enumerate(left)}
+    content = [False] * len(lean)
+    for i, label in zip(left, maximum_flow([lean[i] for i in left], [
+            {place[j]: weight for j, weight in near[i].items()} for i in left]), strict=True):
+        content[i] = label
+    for i, ends in reversed(folded):
+        content[i] = lean[i] + sum(w if content[j] else -w for j, w in ends) > 1e-9
+    return content
+
+
+def maximum_flow(rest: list[float], room: list[dict[int, float]]) -> list[bool]:
+    """The nodes that the source still reaches once no more can flow from positive nodes to negative ones.
+
+    Sends flow over the shortest paths with room left until none remains.
+    """
     while True:
         by = {i: i for i, x in enumerate(rest) if x > 1e-9}
         queue, reached = deque(by), False
@@ -183,14 +237,16 @@ def minimum_cut(lean: list[float], edges: list[tuple[int, int, float]]) -> list[
                     by[b] = a
                     queue.append(b)
         if not reached:
-            return [i in by for i in range(len(lean))]
+            return [i in by for i in range(len(rest))]
 
 
 def main_text(html: str | None) -> str:
     """Blocks of the article, joined by an empty line; empty if there is none."""
     html = html or ""
-    if (cut := html.rfind("<")) > html.rfind(">") and html[cut + 1:cut + 2].strip(" \n=0123456789"):
-        html = html[:cut]   # a page that breaks off within a tag
+    if broken := OPENS.search(html, html.rfind(">") + 1):
+        html = html[:broken.start()]   # the page breaks off within a tag
+    closed = html.rfind("-->") + 1
+    html = html[:closed] + html[closed:].replace("<!--", " ")   # comments without an end
     page = Blocks()
     page.feed(html)
     page.close()

@@ -1,4 +1,5 @@
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -138,6 +139,19 @@ def test_an_article_counts_in_a_small_wrapper_and_long_comments_do_not():
     assert main_text(f'<div class="with-sidebar"><article><p>{prose}</p></article></div>{comments}') == prose
 
 
+@pytest.mark.parametrize("part, end", [("<p>some plain words and more</p><p><a>a link of words</a></p>", ""), ("<div>x", "</div>"),
+                                       ("<b ", ""), ("<b ", ">"), ("<a b='", ""), ("<!-- x ", ""), ("<form><i2>", "</form></i3>")])
+def test_broken_and_long_pages_take_time_in_proportion(part, end):
+    """Pages made up for the test: very many blocks, and tags and comments that never end."""
+    def seconds(count):
+        start = time.process_time()
+        main_text("<article><p>A sentence to begin with.</p>" + part * count + end * count)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 12 * max(0.05, min(seconds(8_000), seconds(8_000)))
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     lean, edges = [3.0, -1.0, 0.5, -2.0, 1.0], [(0, 1, 1.5), (1, 2, 1.0), (2, 3, 0.5), (3, 4, 0.7), (0, 4, 0.4)]
 
