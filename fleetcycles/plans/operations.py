@@ -154,10 +154,11 @@ def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(materialize(load_checked(spark, data_dir, RIDES).clean))
 
 
-def hourly_fleet_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles on the street and in use in every hour, up to the last event."""
+def hourly_fleet_availability(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Vehicles on the street and in use in every hour, up to ``as_of``, by default the last event."""
     lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
-    return availability(cycles_from_labelled(lab), cycle_rides_from_labelled(lab), lab.agg(F.max("event_time")).first()[0])
+    as_of = as_of or lab.agg(F.max("event_time")).first()[0]
+    return availability(cycles_from_labelled(lab), cycle_rides_from_labelled(lab), as_of)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +167,6 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement(read_raw(spark, feed_path(data_dir, "rides")))
 
 
-def cell_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily ride demand of each grid cell in the week from 23 March 2026."""
-    return demand_forecast(load_checked(spark, data_dir, RIDES).clean, DEFAULT_CUTOFF)
+def cell_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Daily ride demand of each grid cell in the week from ``cutoff`` on."""
+    return demand_forecast(load_checked(spark, data_dir, RIDES).clean, cutoff)
