@@ -53,9 +53,8 @@ def test_haversine_golden_values(spark):
     got = [r[0] for r in df.select(haversine_m("a", "b", "c", "d")).collect()]
     for g, (_, want) in zip(got, cases):
         assert math.isclose(g, want, rel_tol=1e-9)
-    first = spark.createDataFrame([(48.829338073730469, 2.3760232925415039, 48.83233642578125, 2.3605866432189941)],
-                                  "a double, b double, c double, d double")
-    assert int(first.select(haversine_m("a", "b", "c", "d")).first()[0]) == 1178
+    degree = spark.createDataFrame([(0.0, 8.0, 0.0, 9.0)], "a double, b double, c double, d double")
+    assert math.isclose(degree.select(haversine_m("a", "b", "c", "d")).first()[0], 6371000 * math.pi / 180, rel_tol=1e-9)
 
 
 def test_haversine_is_never_nan_for_antipodes_and_null_stays_null(spark):
