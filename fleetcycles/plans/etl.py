@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType, LongType, StringType, StructField, StructType, TimestampType)
 
+from ..functions.grid import CELLS_PER_DEGREE, cell_index
+from ..operators.curve import curve_position
 from ..session import checkpoint_root, use_utc
 from ..sources.feeds import FEEDS, feed_path, read_raw, typed
 from ..sources.sinks import (
@@ -141,10 +143,38 @@ def write_by_date(df: DataFrame, path: str, date_col: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def publish_by_date(spark: SparkSession, df: DataFrame, root: str, date_col: str) -> DataFrame:
+def write_rides_by_place(rides: DataFrame, path: str, date_col: str) -> DataFrame:
+    """Write rides as Parquet partitioned by ``date_col`` to the new folder ``path``, and read them back.
+
+    Within a date, files follow a space-filling curve over start cell and hour.
+    A filter on a part of the city then skips most files of a date, as their
+    column ranges do not meet it; see ``starting_in_cell``.  The ride id splits
+    places and hours with very many rides over several files.
+    """
+    # Cells count from the south pole and the date line, so that none is negative.
+    curve = {"_lat": cell_index("start_latitude") + 90 * CELLS_PER_DEGREE,
+             "_lng": cell_index("start_longitude") + 180 * CELLS_PER_DEGREE, "_hour": F.hour("time_ride_started")}
+    order = [date_col, "_place", "ride_id"]
+    placed = rides.withColumns(curve).withColumn("_place", curve_position(list(curve))).drop(*curve)
+    (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+     .write.partitionBy(date_col).parquet(path))
+    return rides.sparkSession.read.schema(rides.schema).parquet(path).select(rides.columns)
+
+
+def starting_in_cell(rides: DataFrame, lat_index: int, lng_index: int) -> DataFrame:
+    """Rides that start in one grid cell, with a filter that Parquet readers can check against column ranges."""
+    out = rides
+    for column, index in (("start_latitude", lat_index), ("start_longitude", lng_index)):
+        # The range is a little wider than the cell, as its bounds are rounded.
+        near = F.col(column).between((index - 0.001) / CELLS_PER_DEGREE, (index + 1.001) / CELLS_PER_DEGREE)
+        out = out.where(near & (cell_index(column) == index))
+    return out
+
+
+def publish_by_date(spark: SparkSession, df: DataFrame, root: str, date_col: str, write=write_by_date) -> DataFrame:
     """Publish ``df`` by date in place of earlier runs under ``root``, and read it back."""
     run_id, folder = new_run(root)
-    table = write_by_date(df, folder, date_col)
+    table = write(df, folder, date_col)
     commit_run(spark, root, run_id)
     return table
 
@@ -157,10 +187,10 @@ def cycles_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_by_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published rides as Parquet partitioned by the UTC ride start date, read back."""
+    """Published rides as Parquet partitioned by the UTC ride start date and clustered by place, read back."""
     from .cycles import cycle_rides as rides_job
     return publish_by_date(spark, with_date(rides_job(spark, data_dir), "time_ride_started", "ride_date"),
-                           output_root(spark, "rides_by_start_date", data_dir), "ride_date")
+                           output_root(spark, "rides_by_start_date", data_dir), "ride_date", write_rides_by_place)
 
 
 # Reference SQL (DuckDB): the published tables, read back, equal the batch results.
