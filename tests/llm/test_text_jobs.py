@@ -1,4 +1,5 @@
 import os
+import random
 import time
 from collections import Counter
 
@@ -180,3 +181,45 @@ def test_rules_and_link_trust(spark):
         (9, "b.org", "", None, "allow"), (10, "c.org", "/a/b", None, "allow"), (10, "c.org", "/a/b", None, "allow"),
         (11, "xcom", "/en/", None, "allow")])
     assert url_verdicts(pages.limit(0)).count() == 0
+
+
+def plain_rank(links, seeds, damping):
+    """Personalised PageRank of a small graph by plain iteration; links maps (source, target) to a count."""
+    score = {}
+    for _ in range(200):
+        new = {h: (1 - damping) * m for h, m in seeds.items()}
+        for (a, b), n in links.items():
+            total = sum(m for (c, _), m in links.items() if c == a)
+            new[b] = new.get(b, 0) + damping * score.get(a, 0) * n / total
+        score = new
+    return score
+
+
+def test_trust_equals_plain_iteration(spark):
+    draw = random.Random(12)
+    hosts = [*(f"t{i}.com" for i in range(5)), *(f"b{i}.net" for i in range(5)), *(f"h{i}.org" for i in range(15))]
+    rows, links, own = [], Counter(), {}
+    for host in hosts:
+        paths = ["/es/x" if i < draw.randint(0, 4) else "/y" for i in range(4)]
+        own[host] = (host.endswith("com"), host.endswith("net") * paths.count("/es/x") / 4)
+        for path in paths:
+            found = set(draw.sample(hosts, 3)) - {host}
+            links.update((host, other) for other in found)
+            rows.append(page(len(rows), f"http://{host}{path}", *(f"http://{other}/" for other in found)))
+    trust = plain_rank(links, {h: t for h, (t, _) in own.items()}, 0.5)
+    distrust = plain_rank({(b, a): n for (a, b), n in links.items()}, {h: b for h, (_, b) in own.items()}, 0.5)
+    got = url_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string"), damping=0.5, tolerance=1e-7).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert abs(r.trust - trust.get(r.host, 0)) < 1e-6 and abs(r.distrust - distrust.get(r.host, 0)) < 1e-6
+
+
+def test_one_bad_link_does_not_outweigh_many_good_ones(spark):
+    rows = [page(i, f"http://t{i}.com/", "http://liked.org/") for i in range(200)]
+    rows += [page(300, "http://liked.org/", "http://bad.net/"), page(301, "http://bad.net/es/1"), page(302, "http://farm.org/", "http://bad.net/"),
+             *(page(310 + i, f"http://mixed.net/{p}") for i, p in enumerate(("es/1", "a", "b", "c"))), page(320, "http://fan.org/", "http://mixed.net/")]
+    got = {r.page_id: (r.verdict, r.distrust) for r in url_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[300][0] == "allow" and got[302][0] == "block"
+    assert [got[310 + i][0] for i in range(4)] == ["block", "allow", "allow", "allow"]
+    # A host with one blocked page in four speaks against those that link there by that share.
+    assert abs(got[320][1] - 0.15 * 0.85 / 4) < 1e-9 and got[320][0] == "block"
