@@ -7,6 +7,7 @@ Full licences are known by a passage that only they have.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -29,9 +30,11 @@ NAMES = {
     "Unlicense": ("Unlicense",),
     "Zlib": ("zlib License",),
 }
-GNU = (("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
-       ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
-       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+#: Identifier, kind, version and date of the GNU licences.
+GNU = (("GPL-1.0", "General", "1", "February 1989"), ("GPL-2.0", "General", "2", "June 1991"),
+       ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.0", "Library General", "2", "June 1991"),
+       ("LGPL-2.1", "Lesser General", "2.1", "February 1999"), ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+       ("AGPL-3.0", "Affero General", "3", "19 November 2007"))
 CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
@@ -41,10 +44,14 @@ def notices() -> Iterator[tuple[str, str]]:
     """Notices that differ only in the name and version of the licence."""
     for licence, names in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
+        yield licence, f"License: {licence}"
         for name in names:
             for start in ("Licensed", "Released", "Distributed"):
                 yield licence, f"{start} under the {name}."
-    for licence, kind, version in GNU:
+                yield licence, f"{start} under the terms of the {name}."
+    for licence, kind, version, date in GNU:
+        yield licence, f"License: {licence}"
+        yield licence, f"GNU {kind} Public License Version {version}, {date}"
         for name, later in ((licence, ""), (f"{licence}-or-later", " or later")):
             yield name, f"SPDX-License-Identifier: {name if later else licence + '-only'}"
             yield name, f"Licensed under the GNU {kind} Public License, version {version}{later}."
@@ -72,6 +79,7 @@ BSD = """Redistribution and use in source and binary forms, with or without modi
 #: Notices, short licences and passages of long ones, by SPDX identifier; a name may have several texts.
 TEMPLATES = (
     *notices(),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", """"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by
         Sections 1 through 9 of this document."""),
     ("AGPL-3.0", """"This License" refers to version 3 of the GNU Affero General Public License. "Copyright" also means
@@ -124,6 +132,12 @@ TEMPLATES = (
         Software."""),
 )
 LEAST = 0.8
+#: Sentences, or parts of them, that say which licence does not apply.
+DENIED = re.compile(rb"\b(?:not|never|no longer)\s+(?:licensed|released|distributed|available)\s+under\b"
+                    rb"(?:(?!\.\s|\bbut\b|\n\s*\n)[\s\S])*+", re.IGNORECASE)
+#: Several licences in one tag, such as ``MIT OR Apache-2.0``.
+TAG = re.compile(rb"spdx-license-identifier:([^\n]*)", re.IGNORECASE)
+BETWEEN = re.compile(rb"\s(?:and|or|with)\s", re.IGNORECASE)
 #: Punctuation counts as white space, except line breaks.
 PLAIN = bytes(c if c == 10 or c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -156,7 +170,11 @@ def licence_matches(docs: DataFrame, templates=TEMPLATES, least: float = LEAST)
     Returns doc_id, licence, dice and unit (line, paragraph or text, the smallest
     that fits best, or passage where only a part of one fits), one row per
     document row and licence.  A unit names one licence, the most similar, and so
-    do passages that overlap.  Case and punctuation do not matter.  NULL and empty texts match nothing.
+    do passages that overlap.  Each licence of an SPDX expression counts; those that
+    a sentence says do not apply do not.  Case and punctuation do not matter.  NULL
+    and empty texts match nothing.  ``templates`` are pairs of a name and a text, such
+    as full licences read from a table; texts are compared only with templates whose
+    size allows ``least``.
     """
     texts = [text.lower().encode().translate(PLAIN).split() for _, text in templates]
     known = [(name, bigrams(words)) for (name, _), words in zip(templates, texts, strict=True)]
@@ -165,6 +183,8 @@ def licence_matches(docs: DataFrame, templates=TEMPLATES, least: float = LEAST)
 
     def scan(text: bytes) -> dict[str, tuple[float, str]]:
         best: dict[str, tuple[float, str]] = {}
+        text = DENIED.sub(b" ", text)
+        tags = [BETWEEN.split(tag) for tag in TAG.findall(text)]
         text = text.lower().translate(PLAIN)
         whole = text.split()
         found = [(i, b) for i, b in enumerate(zip(whole, whole[1:], strict=False)) if b in places]
@@ -177,7 +197,8 @@ def licence_matches(docs: DataFrame, templates=TEMPLATES, least: float = LEAST)
 
         def compare(unit: str, words: list[bytes]) -> None:
             own = bigrams(words)
-            near = {i for b in own if b in places for i, _ in places[b]}
+            near = {i for b in own if b in places for i, _ in places[b]
+                    if 2 * min(len(own), len(known[i][1])) >= least * (len(own) + len(known[i][1]))}
             if near:
                 add(unit, *max((2 * len(own & known[i][1]) / (len(own) + len(known[i][1])), known[i][0]) for i in near))
 
@@ -193,9 +214,13 @@ def licence_matches(docs: DataFrame, templates=TEMPLATES, least: float = LEAST)
                     compare("paragraph", block)
                 block, lines = [], 0
         compare("text", whole)
+        for names in tags:
+            for name in names[len(names) == 1:]:
+                compare("line", b"spdx license identifier".split() + name.lower().translate(PLAIN).split())
 
         passages = []
-        for i, start in {(i, max(0, at - place)) for at, b in found for i, place in places[b]}:
+        # Templates of two words say nothing within a sentence.
+        for i, start in {(i, max(0, at - place)) for at, b in found for i, place in places[b] if len(known[i][1]) > 1}:
             name, grams = known[i]
             stop = start + len(texts[i])
             own = bigrams(whole[start:stop])

@@ -82,6 +82,39 @@ def test_licences_are_told_apart(spark):
     assert found == Counter((k + i, name) for k in (0, 10) for i, name in enumerate(texts))
 
 
+def test_other_wordings_of_licences(spark):
+    texts = [("License: MIT", {"MIT"}), ("This project is licensed under the terms of the MIT license.", {"MIT"}),
+             ("Apache License\nVersion 2.0, January 2004", {"Apache-2.0"}), ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", {"GPL-3.0"}),
+             ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", {"LGPL-2.1"}),
+             ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", {"MIT", "Apache-2.0"}),
+             ("Not licensed under a Creative Commons Attribution 4.0 International License.", set()),
+             ("It is no longer released under the MIT License. It is released under the Mozilla Public License 2.0.", {"MPL-2.0"}),
+             ("This is not released under the MIT License but released under the ISC License.", {"ISC"}),
+             ("They got a license MIT had asked for.", set()), ("not licensed under " * 20_000, set())]
+    found = {i: set() for i in range(len(texts))}
+    for r in licence_matches(documents(spark, [(i, t) for i, (t, _) in enumerate(texts)])).collect():
+        found[r.doc_id].add(r.licence)
+    assert found == {i: names for i, (_, names) in enumerate(texts)}
+
+
+def test_lines_match_as_in_brute_force(spark):
+    draw = random.Random(3)
+    templates = [(f"L{i}", words(i, draw.choice([4, 9, 30, 120]))) for i in range(12)]
+    templates += [("near", " ".join(templates[0][1].split()[:-1] + ["other"])), ("long", f"{templates[1][1]} {words(50, 60)}")]
+    texts = []
+    for i in range(300):
+        split = draw.choice(templates)[1].split()
+        for _ in range(draw.randint(0, len(split) // 6 + 1)):
+            split.pop(draw.randrange(len(split)))
+            split.insert(draw.randrange(len(split) + 1), draw.choice("abc"))
+        texts.append((i, " ".join(split)))
+    grams = lambda t: set(zip(t.split(), t.split()[1:]))
+    dice = lambda a, b: 2 * len(grams(a) & grams(b)) / (len(grams(a)) + len(grams(b)))
+    want = {i: best for i, t in texts if (best := max((dice(t, u), name) for name, u in templates))[0] >= 0.8}
+    got = {r.doc_id: (r.dice, r.licence) for r in licence_matches(documents(spark, texts), templates).where("unit = 'line'").collect()}
+    assert got == want and 30 < len(want) < 300
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a vocabulary file")
 def test_prefix_counts_equal_encoding_each_prefix(spark):
     from tokenizers import Tokenizer
