@@ -26,7 +26,7 @@ WIDTH = 50
 #: Following rows in suffix order that each suffix is compared with.
 NEAR = 4
 SUFFIX = "after binary, before binary, row_key long, place int"
-FOUND = f"row_key long, start int, stop int, other_key long, {SUFFIX.replace('row_key', 'edge_key')}"
+FOUND = f"row_key long, start int, stop int, other_key long, other_start int, {SUFFIX.replace('row_key', 'edge_key')}"
 
 
 def packed_words(hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray, step: int) -> pa.Array:
@@ -78,17 +78,17 @@ def neighbours(width: int, edges: bool):
     one stands for all.
     """
     def outer(table: pa.Table) -> pa.RecordBatch:
-        none = [pa.nulls(len(table), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())]
+        none = [pa.nulls(len(table), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())]
         return pa.RecordBatch.from_arrays(
             [*none, *(c.combine_chunks() for c in table.columns)],
-            names=["row_key", "start", "stop", "other_key", "after", "before", "edge_key", "place"])
+            names=["row_key", "start", "stop", "other_key", "other_start", "after", "before", "edge_key", "place"])
 
     def plain(*columns: np.ndarray | None) -> pa.RecordBatch:
         size = len(columns[0])
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32())
         return pa.RecordBatch.from_arrays(
             [pa.nulls(size, t) if c is None else pa.array(c).cast(t) for c, t in zip([*columns, *[None] * 4], kinds, strict=True)],
-            names=["row_key", "start", "stop", "other_key", "after", "before", "edge_key", "place"])
+            names=["row_key", "start", "stop", "other_key", "other_start", "after", "before", "edge_key", "place"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, first = None, True
@@ -102,20 +102,22 @@ def neighbours(width: int, edges: bool):
             rows = rows.combine_chunks()
             after, before = (matrix(rows[c].combine_chunks()) for c in ("after", "before"))
             key, place = (rows[c].to_numpy() for c in ("row_key", "place"))
-            best = np.zeros((4, len(rows)), np.int64)   # words, start, stop, other key
+            best = np.zeros((5, len(rows)), np.int64)   # words, start, stop, other key, other start
             crowded = np.zeros(len(rows), bool)
             for step in range(1, min(NEAR, len(rows) - 1) + 1):
                 right, left = common(after, step), common(before, step)
                 for own, other in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
-                    found = np.stack([right + left, place[own] - left, place[own] + right, key[other]])
-                    best[:, own] = np.where(found[0] > best[0, own], found, best[:, own])
+                    found = np.stack([right + left, place[own] - left, place[own] + right, key[other], place[other] - left])
+                    # Among equals the least key, so that a long passage keeps to one other document.
+                    better = (found[0] > best[0, own]) | ((found[0] == best[0, own]) & (found[3] < best[3, own]))
+                    best[:, own] = np.where(better, found, best[:, own])
                     if step == NEAR:
                         crowded[own] |= right >= width // 2
             if len(rows) > 1:
                 crowded[:-1] &= ~np.logical_and.reduce(
                     [(x[1][:-1] == x[1][1:]) & (common(x, 1) == x[1][1:]) for x in (after, before)])
             at = np.flatnonzero(crowded)
-            yield plain(key[at], place[at], None, None)
+            yield plain(key[at], place[at], None, None, None)
             at = np.flatnonzero(best[0] >= width)
             yield plain(key[at], *best[1:, at])
         if edges and held is not None:
@@ -126,10 +128,13 @@ def neighbours(width: int, edges: bool):
 def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Passages of ``width`` or more words that occur more than once, in one document or several.
 
-    Returns row_key, doc_id, start and stop (in words) and other_doc_id, a
-    document that holds (part of) the passage too, NULL if only a lookup by hash
-    found it; overlapping matches are joined.  Repeated rows of the table match each other.  NULL and short texts
-    match nothing.
+    Returns row_key, doc_id, start and stop (in words), other_doc_id, a document
+    that holds the whole passage too, and other_start, its place there.  Matches
+    with the same stretch of a document are joined where they overlap; others are
+    not, so passages may overlap.  Where only a lookup by hash found repeats, the last
+    two are NULL and every window of the passage occurs elsewhere, maybe in several
+    documents.
+    Repeated rows of the table match each other.  NULL and short texts match nothing.
     """
     texts = docs.select(row_key().alias("_key"), "text")
     places = by_document(repeated(texts, first_level(width // 2, width)))
@@ -140,21 +145,27 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     # The ends of each sorted part, a few rows, meet their neighbours from the next one.
     ends = (found.where("edge_key IS NOT NULL").select("after", "before", F.col("edge_key").alias("row_key"), "place")
             .distinct().coalesce(1).sortWithinPartitions(*order).mapInArrow(neighbours(width, edges=False), FOUND))
-    spans = found.where("edge_key IS NULL").unionByName(ends).select("row_key", "start", "stop", "other_key")
+    spans = found.where("edge_key IS NULL").unionByName(ends).select("row_key", "start", "stop", "other_key", "other_start")
     crowded = by_document(spans.where("stop IS NULL").select(F.col("row_key").alias("key"), "start", (F.col("start") + 1).alias("stop")))
     near = texts.join(crowded, "_key")
     more = repeated(near, spread(near, next_level(width // 2, width, width // 2))).select(
-        F.col("key").alias("row_key"), "start", (F.col("stop") + (width - 1)).alias("stop"), F.lit(None).cast("long").alias("other_key"))
-    spans = spans.where("stop IS NOT NULL").unionByName(more)
-    so_far = Window.partitionBy("row_key").orderBy("start", "stop")
+        F.col("key").alias("row_key"), "start", (F.col("stop") + (width - 1)).alias("stop"), F.lit(None).cast("long").alias("other_key"),
+        F.lit(None).cast("int").alias("other_start"))
+    # Copies of a row find the same matches; one of each is enough.
+    spans = spans.where("stop IS NOT NULL").unionByName(more).distinct()
+    spans = spans.withColumn("shift", F.col("other_start") - F.col("start"))
+    so_far = Window.partitionBy("row_key", "other_key", "shift").orderBy("start", "stop")
     new = F.col("start") > F.coalesce(F.max("stop").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     joined = (spans.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(so_far))
-              .groupBy("row_key", "passage").agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                                                 F.min("other_key").alias("other_key")))
+              .groupBy("row_key", "other_key", "shift", "passage").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    # What a lookup found within a passage of a known document is told already.
+    known = F.max(F.when(F.col("other_key").isNotNull(), F.col("stop"))).over(
+        Window.partitionBy("row_key").orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    joined = joined.withColumn("known", known).where("other_key IS NOT NULL OR known IS NULL OR known < stop")
     ids = docs.select(row_key().alias("row_key"), "doc_id").distinct()
     return joined.join(ids, "row_key").join(
         ids.select(F.col("row_key").alias("other_key"), F.col("doc_id").alias("other_doc_id")), "other_key", "left").select(
-        "row_key", "doc_id", "start", "stop", "other_doc_id")
+        "row_key", "doc_id", "start", "stop", "other_doc_id", (F.col("start") + F.col("shift")).alias("other_start"))
 
 
 def corpus_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

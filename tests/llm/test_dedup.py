@@ -52,6 +52,24 @@ def test_passages_cover_what_repeats(spark):
     assert found == [{i for i, g in enumerate(gone) if g} for _, gone in covered(texts, 50)]
 
 
+def test_passages_of_different_documents_stay_apart(spark):
+    one, two = words(1, 60), words(2, 60)
+    texts = [(1, f"{one} {two}"), (2, f"{one} {words(3, 20)}"), (3, f"{words(4, 20)} {two}"), *((i, words(5, 300)) for i in (4, 5, 6)),
+             (7, f"{words(6, 70)} {words(7, 70)}"), (8, f"{words(7, 70)} {words(6, 70)}")]
+    got = {(r.doc_id, r.start, r.stop, r.other_doc_id) for r in repeated_passages(documents(spark, texts)).collect()}
+    assert {r for r in got if r[0] < 4} == {(1, 0, 60, 2), (1, 60, 120, 3), (2, 0, 60, 1), (3, 20, 80, 1)}
+    assert {r[:3] for r in got if 3 < r[0] < 7} == {(i, 0, 300) for i in (4, 5, 6)}
+    assert {r for r in got if r[0] > 6} == {(7, 0, 70, 8), (7, 70, 140, 8), (8, 0, 70, 7), (8, 70, 140, 7)} and len(got) == 11
+
+
+def test_named_documents_hold_the_whole_passage(spark):
+    texts = [(i, t) for i, t in enumerate(t for _, t in odd_texts())] + [(100 + i, t) for i, t in crowded_texts()]
+    held = {i: (t or "").split() for i, t in texts}
+    for r in repeated_passages(documents(spark, texts)).where("other_doc_id IS NOT NULL").collect():
+        size = r.stop - r.start
+        assert held[r.doc_id][r.start:r.stop] == held[r.other_doc_id][r.other_start:r.other_start + size] and size >= 50
+
+
 def crowded_texts():
     """A passage that many texts go on from alike, hiding two texts that share more of what comes before it."""
     common, lead = words(1, 45), words(2, 6)
