@@ -91,7 +91,7 @@ def neighbours(width: int, edges: bool):
             names=["row_key", "start", "stop", "other_key", "other_start", "after", "before", "edge_key", "place"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
+        held, first, last = None, True, np.zeros((5, 1), np.int64)
         for batch in batches:
             new = pa.Table.from_batches([batch])
             if edges and first and len(new):
@@ -119,7 +119,10 @@ def neighbours(width: int, edges: bool):
             at = np.flatnonzero(crowded)
             yield plain(key[at], place[at], None, None, None)
             at = np.flatnonzero(best[0] >= width)
-            yield plain(key[at], *best[1:, at])
+            # Copies of a row are neighbours and find the same; one of them is enough.
+            found = np.hstack([last, np.vstack([key[None, at], best[1:, at]])])
+            last = found[:, -1:]
+            yield plain(*found[:, 1:][:, (found[:, 1:] != found[:, :-1]).any(0)])
         if edges and held is not None:
             yield outer(held)
     return compare
@@ -151,9 +154,9 @@ def repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     more = repeated(near, spread(near, next_level(width // 2, width, width // 2))).select(
         F.col("key").alias("row_key"), "start", (F.col("stop") + (width - 1)).alias("stop"), F.lit(None).cast("long").alias("other_key"),
         F.lit(None).cast("int").alias("other_start"))
-    # Copies of a row find the same matches; one of each is enough.
-    spans = spans.where("stop IS NOT NULL").unionByName(more).distinct()
-    spans = spans.withColumn("shift", F.col("other_start") - F.col("start"))
+    # All that follows is per row of the table, so one shuffle does.
+    spans = (spans.where("stop IS NOT NULL").unionByName(more.distinct()).repartition("row_key")
+             .withColumn("shift", F.col("other_start") - F.col("start")))
     so_far = Window.partitionBy("row_key", "other_key", "shift").orderBy("start", "stop")
     new = F.col("start") > F.coalesce(F.max("stop").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     joined = (spans.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(so_far))
