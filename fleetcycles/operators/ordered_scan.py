@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import stage
 
 BEFORE = "before"
 AFTER = "after"
@@ -62,10 +62,9 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     ``bucket`` must not decrease along ``order`` within a key, and ``order``
     must be unique within a key.  Rows with a NULL key are not supported.
     The input feeds both the bucket scans and the bucket summaries, so it is
-    materialized once (see ``session.materialize``) unless the caller already
-    did so.
+    stored once (see ``session.stage``) unless the caller already did so.
     """
-    staged = materialize(df) if materialize_input else df
+    staged = stage(df) if materialize_input else df
     staged = staged.withColumns({f"_v_{f.name}": f.value for f in fills})
     part = [key, bucket]
     asc = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])

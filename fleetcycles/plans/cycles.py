@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import diff_seconds, exact_sum, haversine_m
 from ..operators.frames import merge_by_name, rename_columns
 from ..operators.ordered_scan import AFTER, BEFORE, Fill, ordered_scan, time_bucket
-from ..session import materialize
+from ..session import stage
 from .quality import FEEDS_SQL, load_clean
 
 # Order of event types at the same instant: deployment, then ride, then pickup.
@@ -37,8 +37,9 @@ TYPE_RANK = {"deployments": 0, "rides": 1, "pickups": 2}
 ORDER = ["event_time", "type_rank", "event_id"]
 # Width of the time buckets that every per-vehicle scan is split into, whatever
 # the size of the data.  A vehicle's events of one bucket meet in one task, and
-# each bucket with events adds one row to the summary.
-DEFAULT_BUCKET_SECONDS = 900
+# each bucket with events adds one row to the summary: a day holds few events of
+# a usual vehicle, and a busy one still spreads over as many tasks as there are days.
+DEFAULT_BUCKET_SECONDS = 86400
 
 # Business names of the feed columns.
 DEPLOYMENT_NAMES = {"task_id": "deployment_id",
@@ -107,8 +108,12 @@ def _point(*payload: str):
 
 
 def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  with_position: bool = False) -> DataFrame:
-    """Add the nearest deployments, pickups and boundaries around each event."""
+                  with_position: bool = False, only_labels: bool = False, stored: bool = False) -> DataFrame:
+    """Add the nearest deployments, pickups and boundaries around each event.
+
+    With ``only_labels`` there is just what ``label_events`` needs: the boundaries,
+    and the time of the last deployment.  ``stored`` events are cheap to read twice.
+    """
     is_d = F.col("event_type") == "deployments"
     is_p = F.col("event_type") == "pickups"
     fills = [
@@ -117,9 +122,11 @@ def scan_timeline(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
         Fill("prev_boundary", F.when(is_d | is_p, _point()), BEFORE, inclusive=False),
         Fill("next_boundary", F.when(is_d | is_p, _point("qr_code")), AFTER, inclusive=False),
     ]
+    if only_labels:
+        fills = [Fill("last_deployment", F.when(is_d, F.struct("event_time")), BEFORE, inclusive=True), *fills[2:]]
     bucketed = events.withColumn("_bucket", time_bucket("event_time", bucket_seconds))
     scanned = ordered_scan(bucketed, "vehicle_id", "_bucket", ORDER, fills,
-                           position="position" if with_position else None)
+                           position="position" if with_position else None, materialize_input=not stored)
     return scanned.drop("_bucket")
 
 
@@ -147,13 +154,22 @@ def label_events(scanned: DataFrame) -> DataFrame:
 
 
 def labelled_timeline(clean: dict[str, DataFrame], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      with_position: bool = False) -> DataFrame:
+                      with_position: bool = False, stored: bool = False) -> DataFrame:
+    """Every clean event with its status and cycle; ``stored`` feeds are cheap to read twice."""
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-    return label_events(scan_timeline(events, bucket_seconds, with_position))
+    return label_events(scan_timeline(events, bucket_seconds, with_position, only_labels=True, stored=stored))
+
 
+def stored_timeline(clean: dict[str, DataFrame], stored: bool = False) -> DataFrame:
+    """The labelled timeline, computed once, for jobs that read it more than once."""
+    return stage(labelled_timeline(clean, stored=stored).drop("last_deployment", "prev_boundary", "next_boundary"))
 
-def cycles_from_labelled(labelled: DataFrame) -> DataFrame:
-    """One row per kept deployment with ride count, revenue, distance and durations."""
+
+def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> DataFrame:
+    """One row per kept deployment with ride count, revenue, distance and durations.
+
+    ``with_pickup`` adds the id of the closing pickup (NULL if open).
+    """
     kept = labelled.where(F.col("status") == "kept")
     t = F.col("event_type")
     agg = kept.groupBy("vehicle_id", "deployment_id").agg(
@@ -162,6 +178,7 @@ def cycles_from_labelled(labelled: DataFrame) -> DataFrame:
         F.max(F.when(t == "deployments", F.col("event_time"))).alias("time_cycle_started"),
         F.max(F.when(t == "pickups", F.col("event_time"))).alias("time_cycle_ended"),
         F.max("time_pickup_done").alias("time_pickup_done"),
+        F.max(F.when(t == "pickups", F.col("event_id"))).alias("pickup_id"),
         F.count_if(t == "rides").alias("total_rides"),
         exact_sum("gross_amount").alias("total_amount"),
         exact_sum("distance").alias("total_distance"),
@@ -170,7 +187,7 @@ def cycles_from_labelled(labelled: DataFrame) -> DataFrame:
         "cycle_duration": diff_seconds("time_cycle_started", "time_cycle_ended"),
         "deployment_duration": diff_seconds("time_deployment_created", "time_cycle_started"),
         "pickup_duration": diff_seconds("time_cycle_ended", "time_pickup_done"),
-    }).select(*CYCLE_COLUMNS)
+    }).select(*CYCLE_COLUMNS, *(["pickup_id"] if with_pickup else []))
 
 
 def cycle_rides_from_labelled(labelled: DataFrame) -> DataFrame:
@@ -241,9 +258,9 @@ def _labelled(spark: SparkSession, data_dir: str, with_position: bool = False):
 
 
 def _shared_labelled(spark: SparkSession, data_dir: str):
-    """Clean feeds and the labelled timeline, materialized for jobs with several branches."""
+    """Clean feeds and the labelled timeline, stored for jobs with several branches."""
     clean = load_clean(spark, data_dir)
-    return clean, materialize(labelled_timeline(clean))
+    return clean, stored_timeline(clean)
 
 
 def vehicle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,9 @@ from ..functions.grid import cell_center, cell_id, cell_index
 from ..functions.measures import diff_seconds, exact_avg, exact_sum
 from ..operators.ordered_scan import BEFORE, Fill, ordered_scan, time_bucket
 from ..operators.topk import top_k_per_key
-from ..session import materialize
 from .cycles import (
     CYCLE_BASE_SQL, DEFAULT_BUCKET_SECONDS, build_timeline, cycle_rides_from_labelled, cycles_from_labelled,
-    labelled_timeline)
+    labelled_timeline, stored_timeline)
 from .quality import load_clean
 
 WEEK_SECONDS = 7 * 86400
@@ -72,18 +71,19 @@ def with_vehicle_key(vehicles: DataFrame) -> DataFrame:
 
 
 def vehicle_dimension_from(clean: dict[str, DataFrame]) -> DataFrame:
-    """One row per vehicle with a surrogate key, activity span and current QR code.
+    """The vehicle dimension of the clean feeds; see ``vehicles_from_events``."""
+    return vehicles_from_events(build_timeline(clean["deployments"], clean["pickups"], clean["rides"]))
+
+
+def vehicles_from_events(events: DataFrame) -> DataFrame:
+    """One row per vehicle of a timeline with a surrogate key, activity span and current QR code.
 
     The key depends on the set of vehicles alone, not on how Spark deals them
     out, so facts and dimension built by different jobs fit together.
     """
-    events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-    span = events.groupBy("vehicle_id").agg(F.min("event_time").alias("first_seen"),
-                                            F.max("event_time").alias("last_seen"))
-    current = (clean["pickups"].groupBy("vehicle_id")
-               .agg(F.max(F.struct("time_task_created", "task_id", "qr_code")).alias("_p"))
-               .select("vehicle_id", F.col("_p.qr_code").alias("current_qr_code")))
-    dim = span.join(current, "vehicle_id", "left")
+    pickup = F.when(F.col("event_type") == "pickups", F.struct("event_time", "event_id", "qr_code"))
+    dim = events.groupBy("vehicle_id").agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+                                           F.max(pickup)["qr_code"].alias("current_qr_code"))
     keyed = with_vehicle_key(dim)
     return keyed.select("vehicle_id", "vehicle_key", "first_seen", "last_seen", "current_qr_code")
 
@@ -101,9 +101,7 @@ def ride_facts_from(rides: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def cycles_with_pickup(labelled: DataFrame) -> DataFrame:
     """Cycles plus the id of the closing pickup (NULL if open)."""
-    pick = (labelled.where((F.col("status") == "kept") & (F.col("event_type") == "pickups"))
-            .select("deployment_id", F.col("event_id").alias("pickup_id")))
-    return cycles_from_labelled(labelled).join(pick, "deployment_id", "left")
+    return cycles_from_labelled(labelled, with_pickup=True)
 
 
 def cycle_facts_from(cycles: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -123,8 +121,7 @@ def _tables(spark: SparkSession, data_dir: str, shared: bool = True):
     more than one of the results, or one of them more than once.
     """
     clean = load_clean(spark, data_dir)
-    lab = labelled_timeline(clean)
-    lab = materialize(lab) if shared else lab
+    lab = stored_timeline(clean) if shared else labelled_timeline(clean)
     return clean, lab, cycles_from_labelled(lab), cycle_rides_from_labelled(lab)
 
 
@@ -271,7 +268,7 @@ def deployment_to_first_ride(spark: SparkSession, data_dir: str) -> DataFrame:
         diff_seconds("time_cycle_started", "_first.time_ride_started").alias("wait_seconds")))
 
 
-def idle_between(cycles: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS * 24) -> DataFrame:
+def idle_between(cycles: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each cycle with its vehicle's previous cycle and the off-street gap."""
     order = ["time_cycle_started", "deployment_id"]
     prev = Fill("prev", F.struct(*[F.col(c) for c in order], F.col("time_cycle_ended")),

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.measures import exact_sum
-from ..session import materialize, run_folder, use_utc
+from ..session import run_folder, use_utc
 from ..sources.feeds import FEEDS, typed
 from ..sources.sinks import commit_run, latest_run, new_run
-from .cycles import cycle_rides_from_labelled, labelled_timeline
+from .cycles import cycle_rides_from_labelled, stored_timeline
 from .etl import raw_feeds, write_by_date
 from .incremental import DEFAULT_CUTOFF, delivered_before
 from .marts import (
     KEY_SPREAD, cycle_facts_from, cycles_with_pickup, date_dimension_from, location_dimension_from, ride_facts_from,
-    vehicle_dimension_from, with_vehicle_key)
-from .quality import check_feed
+    vehicles_from_events, with_vehicle_key)
+from .quality import clean_rows
 
 KEYS_SCHEMA = "vehicle_id string, vehicle_key long"
 #: Fact columns and the dimension that must hold their values.
@@ -75,8 +75,7 @@ def load_warehouse(spark: SparkSession, root: str, raw: dict[str, DataFrame]) ->
     except FileNotFoundError:   # the first load
         known = spark.createDataFrame([], KEYS_SCHEMA)
     run_id, folder = new_run(root)
-    clean = {name: materialize(check_feed(typed(raw[name], feed, keep_uid=True), feed).clean) for name, feed in FEEDS.items()}
-    labelled = materialize(labelled_timeline(clean))
+    labelled = stored_timeline({name: clean_rows(typed(raw[name], feed, keep_uid=True), feed) for name, feed in FEEDS.items()})
     rides, cycles = cycle_rides_from_labelled(labelled), cycles_with_pickup(labelled)
     tables = {}
 
@@ -85,7 +84,7 @@ def load_warehouse(spark: SparkSession, root: str, raw: dict[str, DataFrame]) ->
         tables[name] = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         return tables[name]
 
-    vehicles = vehicle_dimension_from(clean)
+    vehicles = vehicles_from_events(labelled)
     keys = store("vehicle_keys", extend_keys(known, vehicles))
     vehicles = store("vehicle_dimension", vehicles.drop("vehicle_key").join(keys, "vehicle_id").select(vehicles.columns))
     store("date_dimension", date_dimension_from(cycles, rides))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetcycles.operators.quality import (
     Rule, check, failed_rules, mark_latest, not_after, not_null, valid_latitude, valid_longitude)
-from fleetcycles.plans.quality import DEPLOYMENT_RULE_NAMES, check_feed
+from fleetcycles.plans.quality import DEPLOYMENT_RULE_NAMES, check_feed, clean_rows
 from fleetcycles.sources.feeds import DEPLOYMENTS, RIDES, ROW_UID, typed
 
 
@@ -81,3 +81,24 @@ def test_ride_checks_and_newest_invalid_copy_hides_the_id(spark):
         ("R4", "2026-03-02 08:05:00", ("Invalid gross_amount",)),
     ]
     assert [r.ride_id for r in checked.clean.collect()] == ["R3"]
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_clean_rows_are_those_of_the_checked_feed_and_move_once(spark):
+    # made-up rides: no id, copies that differ in the sign of a zero only, a newer invalid version, a single row
+    at = lambda minute: (f"2026-03-02 08:{minute:02}:00", "2026-03-02 09:00:00")
+    rows = [(None, "V", *at(1), "50.1", "8.6", "50.1", "8.6", "2"), (None, "V", *at(1), "50.1", "8.6", "50.1", "8.6", "2"),
+            ("R1", "V", *at(1), "50.1", "0", "50.1", "8.6", "0"), ("R1", "V", *at(1), "50.1", "-0.0", "50.1", "8.6", "0"),
+            ("R2", "V", *at(1), "50.1", "8.6", "50.1", "8.6", "2"), ("R2", "W", *at(2), "50.1", "8.6", "50.1", "8.6", "-2"),
+            ("R3", "V", *at(3), "50.1", "8.6", "50.1", "8.6", "3")]
+    raw = spark.createDataFrame([(*r, ("f", n)) for n, r in enumerate(rows)], ", ".join(
+        f"{c} string" for c in RIDES.columns) + ", _row_uid struct<file: string, row: bigint>")
+    rides = typed(raw, RIDES, keep_uid=True)
+    got = clean_rows(rides, RIDES)
+    assert shuffles(got) == 1
+    want = check_feed(rides, RIDES).clean
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert sorted(r.ride_id for r in got.collect()) == ["R1", "R3"]
