@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from ..operators.quality import CHECKS_COL, check, mark_latest
-from ..session import checkpoint_root, materialize, run_folder, use_utc
+from ..operators.quality import CHECKS_COL, check
+from ..session import checkpoint_root, materialize, run_folder, stage, use_utc
 from ..sources.feeds import FEEDS, ROW_UID, Feed, typed
 from ..sources.sinks import read_partitions, replace_partitions
 from .cycles import CYCLE_COLUMNS, CYCLES_SQL, cycles_from_labelled, labelled_timeline
 from .etl import CYCLES_BY_START_DATE_SQL, CYCLES_SCHEMA, raw_feeds, with_date
-from .quality import LATEST, check_feed, feed_rules, latest_order
+from .quality import clean_rows, feed_rules, latest_order
 from .reports import file_date
 
 DEFAULT_CUTOFF = dt.date(2026, 3, 23)
@@ -46,7 +46,7 @@ def delivered_before(cutoff: dt.date) -> Column:
 
 def cycles_for(raw: dict[str, DataFrame]) -> DataFrame:
     """Cycles from all rows of the raw feeds."""
-    clean = {name: check_feed(typed(raw[name], feed, keep_uid=True), feed).clean for name, feed in FEEDS.items()}
+    clean = {name: clean_rows(typed(raw[name], feed, keep_uid=True), feed) for name, feed in FEEDS.items()}
     return cycles_from_labelled(labelled_timeline(clean))
 
 
@@ -75,8 +75,17 @@ def changed_events(spark: SparkSession, root: str, rows: DataFrame, feed: Feed,
         F.concat(F.lit(f"{feed.name} "), day).alias(SLICE), F.lit(False).alias("stored"))
     old = stored_events(spark, root, slices_from(feed, since)).withColumn("stored", F.lit(True)).select(new.columns)
     old = old.join(new.select(feed.id_col).distinct(), feed.id_col, "left_semi").select(new.columns)
-    ranked = mark_latest(old.unionByName(new), feed.id_col, [*latest_order(feed), "stored"], ROW_UID, LATEST)
-    return ranked.where(F.col(LATEST) != F.col("stored")).drop(LATEST)
+    # One grouping by id finds the winner and the stored rows; no row is joined back.
+    fields = [c for c in new.columns if c != feed.id_col]
+    order = [c for c in latest_order(feed) if c != feed.id_col]
+    rest = [c for c in fields if c not in (*order, "stored", ROW_UID)]
+    best = old.unionByName(new).groupBy(feed.id_col).agg(
+        F.max(F.struct(*order, "stored", ROW_UID, *rest)).alias("best"),
+        F.collect_list(F.when(F.col("stored"), F.struct(*fields))).alias("held"))
+    replaced = F.filter("held", lambda row: ~F.col("best.stored") | (row[ROW_UID] != F.col("best")[ROW_UID]))
+    added = F.when(~F.col("best.stored"), F.array(F.struct(*[F.col("best")[c].alias(c) for c in fields])))
+    changed = F.concat(replaced, F.coalesce(added, F.array().cast(new.select(F.array(F.struct(*fields))).schema[0].dataType)))
+    return best.select(feed.id_col, F.inline(changed)).select(new.columns)
 
 
 def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def repair(spark: SparkSession, root: str, rows: dict[str, DataFrame], cycles: D
     for name, feed in FEEDS.items():
         part = changed_events(spark, root, rows[name], feed, since)
         changes = part if changes is None else changes.unionByName(part, allowMissingColumns=True)
-    changes = materialize(changes)
+    changes = stage(changes)
     first = (changes.where("vehicle_id IS NOT NULL AND event_time IS NOT NULL").groupBy("vehicle_id")
              .agg(F.min("event_time").alias("event_time")))
     vehicles = stored_events(spark, root, VEHICLES.__eq__).select("vehicle_id", "event_time").unionByName(first)
@@ -139,7 +148,7 @@ def repair(spark: SparkSession, root: str, rows: dict[str, DataFrame], cycles: D
         own = with_changes(stored, changes.where(F.col(SLICE).startswith(f"{name} "))).join(scope, "vehicle_id")
         own = check(own.where("event_time >= since").select(*feed.columns), feed_rules(feed)[:-1])
         clean[name] = own.where(F.size(CHECKS_COL) == 0).drop(CHECKS_COL)
-    return Repair(changes, scope, materialize(cycles_from_labelled(labelled_timeline(clean))), vehicles)
+    return Repair(changes, scope, stage(cycles_from_labelled(labelled_timeline(clean))), vehicles)
 
 
 # The cycles table.

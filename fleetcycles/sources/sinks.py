@@ -133,6 +133,6 @@ def read_partitions(spark: SparkSession, root: str, schema: str | StructType,
     """
     paths = [f"{root}/parts/version={v}/{k}" for k, v in live_partitions(spark, root).items() if wanted(k)]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).where(F.lit(False))   # known to be empty, so joins with it are left out
     names = spark.createDataFrame([], schema).columns
     return spark.read.schema(schema).option("basePath", f"{root}/parts").parquet(*paths).select(*names)

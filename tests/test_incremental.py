@@ -3,8 +3,8 @@
 import datetime as dt
 import random
 
-from fleetcycles.plans.incremental import cycles_for, refresh_cycles_table, stored_cycles
-from fleetcycles.sources.feeds import FEEDS
+from fleetcycles.plans.incremental import changed_events, cycles_for, refresh_cycles_table, stored_cycles
+from fleetcycles.sources.feeds import FEEDS, RIDES, typed
 
 START = dt.datetime(2026, 3, 2)
 UID = "struct<file: string, row: bigint>"
@@ -45,3 +45,10 @@ def test_every_delivery_leaves_the_table_of_a_full_run(spark, scratch):
             got = sorted(map(tuple, stored_cycles(spark, scratch).drop("cycle_date").collect()), key=str)
             assert got == want and want
     assert refresh_cycles_table(spark, scratch, loads[1]) == []
+
+
+def test_a_first_delivery_is_grouped_by_id_in_one_shuffle(spark, scratch):
+    rows = deliver(spark, random.Random(5), 0, {name: [] for name in FEEDS})["rides"]
+    changes = changed_events(spark, scratch, typed(rows, RIDES, keep_uid=True), RIDES)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert changes.count() == rows.select("ride_id").distinct().count() and not changes.where("stored").count()
