@@ -259,8 +259,8 @@ def _labelled(spark: SparkSession, data_dir: str, with_position: bool = False):
 
 def _shared_labelled(spark: SparkSession, data_dir: str):
     """Clean feeds and the labelled timeline, stored for jobs with several branches."""
-    clean = load_clean(spark, data_dir)
-    return clean, stored_timeline(clean)
+    clean = {name: stage(df) for name, df in load_clean(spark, data_dir).items()}
+    return clean, stored_timeline(clean, stored=True)
 
 
 def vehicle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
