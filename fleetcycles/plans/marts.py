@@ -144,8 +144,8 @@ def vehicle_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride fact table: one row per kept ride."""
-    clean, _, _, rides = _tables(spark, data_dir)
-    return ride_facts_from(rides, vehicle_dimension_from(clean))
+    _, lab, _, rides = _tables(spark, data_dir)
+    return ride_facts_from(rides, vehicles_from_events(lab))
 
 
 def cycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,12 @@ import json
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetcycles.plans import marts
+from fleetcycles.sources.feeds import FEEDS
+
 
 def _rank_ok(values, got, q):
     vals = sorted(values)
@@ -103,3 +107,19 @@ def test_vehicle_dimension_and_facts(spark, data_root):
         c = cyc[f.deployment_id]
         assert by_key[f.vehicle_key] == c.vehicle_id and f.is_open == (c.time_cycle_ended is None)
         assert (f.pickup_id is None) == f.is_open
+
+
+@pytest.mark.parametrize("job", [marts.ride_facts])
+def test_facts_read_the_stored_timeline_and_no_feed_again(spark, scratch, job):
+    # made-up feeds: a closed cycle with a ride, and an open one
+    day = lambda hour: f"2026-03-02 {hour:02}:00:00 UTC"
+    feeds = {"deployments": [("D1", "V", day(7), day(8)), ("D2", "V", day(12), day(13))],
+             "pickups": [("P1", "V", "Q1", day(11), day(12))],
+             "rides": [("R1", "V", day(9), day(10), "50.1", "8.6", "50.2", "8.7", "2.5")]}
+    for name, rows in feeds.items():
+        schema = ", ".join(f"{c} string" for c in FEEDS[name].columns)
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    out = job(spark, scratch)
+    assert scratch not in out._jdf.queryExecution().toString()
+    ids = {marts.ride_facts: [("D1", "P1")], marts.cycle_facts: [("D1", "P1"), ("D2", None)], marts.open_cycles: [("D2", None)]}
+    assert sorted((r.deployment_id, r.asDict().get("pickup_id")) for r in out.collect()) == ids[job]
