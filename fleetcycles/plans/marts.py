@@ -150,8 +150,8 @@ def ride_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycle fact table: one row per cycle."""
-    clean, lab, _, _ = _tables(spark, data_dir)
-    return cycle_facts_from(cycles_with_pickup(lab), vehicle_dimension_from(clean))
+    _, lab, _, _ = _tables(spark, data_dir)
+    return cycle_facts_from(cycles_with_pickup(lab), vehicles_from_events(lab))
 
 
 def daily_metrics(dates: DataFrame, rides: DataFrame, cycles: DataFrame) -> DataFrame:
