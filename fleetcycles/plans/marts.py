@@ -246,10 +246,9 @@ def long_cycles(spark: SparkSession, data_dir: str, max_seconds: int = WEEK_SECO
 
 def open_cycles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Cycles without a pickup and their age at ``as_of`` (default: latest event)."""
-    clean, _, cyc, _ = _tables(spark, data_dir)
+    _, lab, cyc, _ = _tables(spark, data_dir)
     if as_of is None:
-        events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-        ref = events.agg(F.max("event_time")).scalar()
+        ref = lab.agg(F.max("event_time")).scalar()
     else:
         ref = F.lit(as_of).cast("timestamp")
     return (cyc.where(F.col("time_cycle_ended").isNull())

@@ -109,7 +109,7 @@ def test_vehicle_dimension_and_facts(spark, data_root):
         assert (f.pickup_id is None) == f.is_open
 
 
-@pytest.mark.parametrize("job", [marts.ride_facts, marts.cycle_facts])
+@pytest.mark.parametrize("job", [marts.ride_facts, marts.cycle_facts, marts.open_cycles])
 def test_facts_read_the_stored_timeline_and_no_feed_again(spark, scratch, job):
     # made-up feeds: a closed cycle with a ride, and an open one
     day = lambda hour: f"2026-03-02 {hour:02}:00:00 UTC"
