@@ -12,7 +12,7 @@ from ..functions.measures import diff_seconds
 from ..operators.ordered_scan import AFTER, Fill, ordered_scan, time_bucket
 from ..session import materialize
 from ..sources.feeds import RIDES
-from .cycles import CYCLE_BASE_SQL, DEFAULT_BUCKET_SECONDS, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline
+from .cycles import CYCLE_BASE_SQL, DEFAULT_BUCKET_SECONDS, cycle_rides_from_labelled, cycles_from_labelled, stored_timeline
 from .quality import FEEDS_SQL, load_checked, load_clean
 
 HOURS_OF_WEEK = 168
@@ -93,7 +93,7 @@ def silent_vehicles(spark: SparkSession, data_dir: str, as_of: dt.datetime | Non
 
     ``as_of`` is by default the time of the last event.
     """
-    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
+    lab = stored_timeline(load_clean(spark, data_dir))
     as_of = as_of or lab.agg(F.max("event_time")).first()[0]
     return waiting_vehicles(cycles_from_labelled(lab), cycle_rides_from_labelled(lab), as_of)
 
