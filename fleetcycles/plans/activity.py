@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.topk import top_k_per_key
-from ..session import materialize, run_folder, use_utc
+from ..session import run_folder, stage, use_utc
 from ..sources.feeds import feed_path
 from ..sources.sinks import TIMESTAMP_FORMAT, commit_run, latest_run, new_run
 from .cycles import (
-    CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
+    CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline, stored_timeline)
 from .quality import load_clean
 
 FEED_SIZE = 5
@@ -164,8 +164,8 @@ def lookup_responses(lookups: DataFrame, cycles: DataFrame, cycle_rides: DataFra
 
 def _cycle_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Cycles and published rides, each computed once for jobs that read them repeatedly."""
-    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
-    return materialize(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab)
+    lab = stored_timeline(load_clean(spark, data_dir))
+    return stage(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab)
 
 
 def _cycles_once(spark: SparkSession, data_dir: str) -> DataFrame:
