@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.activity import LOOKUP_ACTIVITY_FEEDS_SQL
 from ..plans.cycles import (
-    CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline)
+    CYCLE_BASE_SQL, cycle_rides_from_labelled, cycles_from_labelled, stored_timeline)
 from ..plans.quality import FEEDS_SQL, RIDE_REJECTS_SQL, load_clean
-from ..session import materialize, run_folder
+from ..session import run_folder, stage
 from ..sources.feeds import FEEDS, RIDES, feed_path
 from .jobs import (
     closed_cycles_stream, cycle_stream, cycle_updates, dedup_stream, hourly_ride_metrics_stream, lookup_stream,
@@ -67,9 +67,9 @@ def stream_cycle_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests answered as they stream in against the published tables."""
-    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
-    return lookup_stream(spark, feed_path(data_dir, "lookups"), materialize(cycles_from_labelled(lab)),
-                         materialize(cycle_rides_from_labelled(lab)), run_folder(spark, "stream_lookup_responses"))
+    lab = stored_timeline(load_clean(spark, data_dir))
+    return lookup_stream(spark, feed_path(data_dir, "lookups"), stage(cycles_from_labelled(lab)),
+                         cycle_rides_from_labelled(lab), run_folder(spark, "stream_lookup_responses"))
 
 
 # Reference SQL (DuckDB) for the final results of the stream jobs, which equal
