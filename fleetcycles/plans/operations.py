@@ -13,7 +13,7 @@ from ..operators.ordered_scan import time_bucket
 from ..operators.quality import check
 from ..session import materialize, use_utc
 from ..sources.feeds import RIDES, ROW_UID, feed_path, read_raw, typed_columns
-from .cycles import DEFAULT_BUCKET_SECONDS, ORDER, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline
+from .cycles import DEFAULT_BUCKET_SECONDS, ORDER, cycle_rides_from_labelled, cycles_from_labelled, labelled_timeline, stored_timeline
 from .quality import LATEST, feed_rules, latest_order, load_checked, load_clean
 from .reports import file_date
 
@@ -156,7 +156,7 @@ def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_fleet_availability(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Vehicles on the street and in use in every hour, up to ``as_of``, by default the last event."""
-    lab = materialize(labelled_timeline(load_clean(spark, data_dir)))
+    lab = stored_timeline(load_clean(spark, data_dir))
     as_of = as_of or lab.agg(F.max("event_time")).first()[0]
     return availability(cycles_from_labelled(lab), cycle_rides_from_labelled(lab), as_of)
 
