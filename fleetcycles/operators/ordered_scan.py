@@ -62,10 +62,11 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
     ``bucket`` must not decrease along ``order`` within a key, and ``order``
     must be unique within a key.  Rows with a NULL key are not supported.
     The input feeds both the bucket scans and the bucket summaries, so it is
-    stored once (see ``session.stage``) unless the caller already did so.
+    stored once (see ``session.stage``) unless the caller says that it is cheap to
+    read twice.  Fill values are made on either side of the shuffle, not moved by it.
     """
     staged = stage(df) if materialize_input else df
-    staged = staged.withColumns({f"_v_{f.name}": f.value for f in fills})
+    values = {f"_v_{f.name}": f.value for f in fills}
     part = [key, bucket]
     asc = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
     desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
@@ -80,7 +81,7 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
             inner[f"_in_{f.name}"] = F.min(v).over(desc.rowsBetween(Window.unboundedPreceding, end))
     if position:
         inner["_in_pos"] = F.row_number().over(asc)
-    scanned = staged.withColumns(inner)
+    scanned = staged.repartition(*part).withColumns(values).withColumns(inner)
 
     # One summary row per (key, bucket); scanning them per key gives the
     # carry-in from strictly earlier and strictly later buckets.
@@ -88,7 +89,7 @@ def ordered_scan(df: DataFrame, key: str, bucket: str, order: Sequence[str],
             for f in fills]
     if position:
         aggs.append(F.count(F.lit(1)).alias("_b_rows"))
-    summary = scanned.groupBy(*part).agg(*aggs)
+    summary = staged.withColumns(values).groupBy(*part).agg(*aggs)
     s_asc = Window.partitionBy(key).orderBy(F.col(bucket).asc())
     s_desc = Window.partitionBy(key).orderBy(F.col(bucket).desc())
     prior = (Window.unboundedPreceding, -1)

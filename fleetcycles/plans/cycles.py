@@ -23,6 +23,8 @@ the cycle metrics are a grouped aggregate of the kept events, with no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ TYPE_RANK = {"deployments": 0, "rides": 1, "pickups": 2}
 ORDER = ["event_time", "type_rank", "event_id"]
 # Width of the time buckets that every per-vehicle scan is split into, whatever
 # the size of the data.  A vehicle's events of one bucket meet in one task, and
-# each bucket with events adds one row to the summary: a day holds few events of
-# a usual vehicle, and a busy one still spreads over as many tasks as there are days.
-DEFAULT_BUCKET_SECONDS = 86400
+# each bucket with events adds one row to the summary.  A usual vehicle has few events
+# a day, so days would make nearly as many summary rows as there are events; with four
+# days the summary is small, and a busy vehicle still spreads over about 90 tasks a year.
+DEFAULT_BUCKET_SECONDS = 4 * 86400
 
 # Business names of the feed columns.
 DEPLOYMENT_NAMES = {"task_id": "deployment_id",
@@ -83,24 +86,27 @@ def build_timeline(deployments: DataFrame, pickups: DataFrame, rides: DataFrame)
     """Union of the clean feeds under business names, tagged as timeline events.
 
     Each row keeps the payload later steps need (creation and pickup-done
-    times, QR code, ride positions, amount and distance), so nothing has to be
-    joined back after the shuffle.
+    times, QR code, ride positions and amount), so nothing has to be joined back
+    after the shuffle.
     """
     d = _tag(rename_columns(deployments, DEPLOYMENT_NAMES), "deployments",
              "deployment_id", "time_cycle_started")
     p = _tag(rename_columns(pickups, PICKUP_NAMES), "pickups", "pickup_id", "time_cycle_ended")
-    r = rides.withColumn("distance",
-                         haversine_m("start_lat", "start_lng", "end_lat", "end_lng"))
-    r = _tag(rename_columns(r, RIDE_NAMES), "rides", "ride_id", "time_ride_started")
+    r = _tag(rename_columns(rides, RIDE_NAMES), "rides", "ride_id", "time_ride_started")
     base = ["vehicle_id", "event_type", "event_id", "event_time", "type_rank"]
     return merge_by_name([
         d.select(*base, "time_deployment_created"),
         p.select(*base, "qr_code", "time_pickup_done"),
         r.select(*base, "time_ride_ended", "start_latitude", "end_latitude",
-                 "start_longitude", "end_longitude", "gross_amount", "distance"),
+                 "start_longitude", "end_longitude", "gross_amount"),
     ])
 
 
+def _with_distance(timeline: DataFrame) -> DataFrame:
+    """Add the distance of rides, which takes less to compute than to move or store."""
+    return timeline.withColumn("distance", haversine_m("start_latitude", "start_longitude", "end_latitude", "end_longitude"))
+
+
 def _point(*payload: str):
     """Struct that orders like the timeline, with payload fields after the order."""
     return F.struct(*[F.col(c) for c in ORDER], F.col("event_type"),
@@ -155,14 +161,24 @@ def label_events(scanned: DataFrame) -> DataFrame:
 
 def labelled_timeline(clean: dict[str, DataFrame], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       with_position: bool = False, stored: bool = False) -> DataFrame:
-    """Every clean event with its status and cycle; ``stored`` feeds are cheap to read twice."""
+    """Every clean event with its status and cycle.
+
+    ``stored`` feeds are cheap to read twice: files, cached rows, or rows right out of
+    ``clean_rows``, whose one shuffle Spark uses for both reads.
+    """
     events = build_timeline(clean["deployments"], clean["pickups"], clean["rides"])
-    return label_events(scan_timeline(events, bucket_seconds, with_position, only_labels=True, stored=stored))
+    return _with_distance(label_events(scan_timeline(events, bucket_seconds, with_position, only_labels=True, stored=stored)))
+
 
+def stored_timeline(clean: dict[str, DataFrame], stored: bool = False, kept_without: Sequence[str] | None = None) -> DataFrame:
+    """The labelled timeline, computed once, for jobs that read it more than once.
 
-def stored_timeline(clean: dict[str, DataFrame], stored: bool = False) -> DataFrame:
-    """The labelled timeline, computed once, for jobs that read it more than once."""
-    return stage(labelled_timeline(clean, stored=stored).drop("last_deployment", "prev_boundary", "next_boundary"))
+    With ``kept_without`` it has only kept events, and not the columns named there.
+    """
+    lab = labelled_timeline(clean, stored=stored)
+    if kept_without is not None:
+        lab = lab.where(F.col("status") == "kept").drop(*kept_without)
+    return _with_distance(stage(lab.drop("last_deployment", "prev_boundary", "next_boundary", "distance")))
 
 
 def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> DataFrame:
@@ -190,15 +206,11 @@ def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> Data
     }).select(*CYCLE_COLUMNS, *(["pickup_id"] if with_pickup else []))
 
 
-def cycle_rides_from_labelled(labelled: DataFrame) -> DataFrame:
-    """Every kept ride with its cycle ids, the closing pickup's QR code and distance."""
+def cycle_rides_from_labelled(labelled: DataFrame, columns: Sequence[str] = CYCLE_RIDE_COLUMNS) -> DataFrame:
+    """Every kept ride with its cycle ids, the closing pickup's QR code and distance, or just ``columns`` of these."""
     rides = labelled.where((F.col("status") == "kept") & (F.col("event_type") == "rides"))
-    return rides.select(
-        F.col("event_id").alias("ride_id"), "vehicle_id",
-        F.col("cycle_qr_code").alias("qr_code"), "deployment_id", "pickup_id",
-        F.col("event_time").alias("time_ride_started"), "time_ride_ended",
-        "start_latitude", "end_latitude", "start_longitude", "end_longitude",
-        "gross_amount", "distance")
+    source = {"ride_id": "event_id", "qr_code": "cycle_qr_code", "time_ride_started": "event_time"}
+    return rides.select(*[F.col(source.get(c, c)).alias(c) for c in columns])
 
 
 def audit_cycles(labelled: DataFrame, clean: dict[str, DataFrame], cycles: DataFrame,

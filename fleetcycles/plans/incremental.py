@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..operators.quality import CHECKS_COL, check
 from ..session import checkpoint_root, materialize, run_folder, stage, use_utc
 from ..sources.feeds import FEEDS, ROW_UID, Feed, typed
-from ..sources.sinks import read_partitions, replace_partitions
+from ..sources.sinks import live_partitions, read_partitions, replace_partitions
 from .cycles import CYCLE_COLUMNS, CYCLES_SQL, cycles_from_labelled, labelled_timeline
 from .etl import CYCLES_BY_START_DATE_SQL, CYCLES_SCHEMA, raw_feeds, with_date
 from .quality import clean_rows, feed_rules, latest_order
@@ -141,14 +141,16 @@ def repair(spark: SparkSession, root: str, rows: dict[str, DataFrame], cycles: D
     starts = starts.join(first, "vehicle_id").where("since < event_time").groupBy("vehicle_id").agg(F.max("since").alias("since"))
     scope = materialize(first.select("vehicle_id").join(vehicles, "vehicle_id").join(starts, "vehicle_id", "left").select(
         "vehicle_id", F.coalesce("since", "event_time").alias("since")))
-    day = scope.agg(F.date_format(F.min("since"), "yyyy-MM-dd")).first()[0] or "none"
+    first_load = not live_partitions(spark, f"{root}/events")
+    day = "" if first_load else scope.agg(F.date_format(F.min("since"), "yyyy-MM-dd")).first()[0] or "none"
     clean = {}
     for name, feed in FEEDS.items():
-        stored = stored_events(spark, root, slices_from(feed, day))
-        own = with_changes(stored, changes.where(F.col(SLICE).startswith(f"{name} "))).join(scope, "vehicle_id")
-        own = check(own.where("event_time >= since").select(*feed.columns), feed_rules(feed)[:-1])
+        own = changes.where(F.col(SLICE).startswith(f"{name} "))
+        if not first_load:   # otherwise the changes are all rows there are, and each is in scope
+            own = with_changes(stored_events(spark, root, slices_from(feed, day)), own).join(scope, "vehicle_id").where("event_time >= since")
+        own = check(own.select(*feed.columns), feed_rules(feed)[:-1])
         clean[name] = own.where(F.size(CHECKS_COL) == 0).drop(CHECKS_COL)
-    return Repair(changes, scope, stage(cycles_from_labelled(labelled_timeline(clean))), vehicles)
+    return Repair(changes, scope, stage(cycles_from_labelled(labelled_timeline(clean, stored=first_load))), vehicles)
 
 
 # The cycles table.
