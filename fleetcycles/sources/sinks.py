@@ -113,7 +113,7 @@ def replace_partitions(content: DataFrame, root: str, column: str, values: Itera
     spark = content.sparkSession
     content = content.hint("rebalance", column) if cluster else content
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    content.write.partitionBy(column).parquet(f"{root}/parts/version={version}")
+    content.write.option("compression", "zstd").partitionBy(column).parquet(f"{root}/parts/version={version}")
     fs, p = _fs(spark, f"{root}/parts/version={version}")
     new = {s.getPath().getName(): version for s in fs.listStatus(p) if s.isDirectory()}
     gone = {f"{column}={v}" for v in values}

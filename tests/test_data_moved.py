@@ -33,3 +33,9 @@ def test_first_load_scans_its_changes_without_storing_them(spark, feeds, scratch
     root = f"{scratch}/table"
     incremental.refresh_cycles_table(spark, root, etl.raw_feeds(spark, feeds))
     assert [r.total_rides for r in incremental.stored_cycles(spark, root).collect()] == [1]
+
+
+def test_stored_partitions_are_well_compressed(spark, scratch):
+    replace_partitions(spark.range(9).selectExpr("id", "id % 2 AS part"), scratch, "part", [0, 1])
+    files = [f.rsplit("/", 1)[-1] for f in read_partitions(spark, scratch, "id long").inputFiles()]
+    assert files and all(".zstd." in f for f in files)
