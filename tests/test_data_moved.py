@@ -35,6 +35,13 @@ def test_first_load_scans_its_changes_without_storing_them(spark, feeds, scratch
     assert [r.total_rides for r in incremental.stored_cycles(spark, root).collect()] == [1]
 
 
+def test_reconciliation_groups_rows_by_id_once(spark, feeds):
+    out = reports.etl_reconciliation(spark, feeds)
+    assert "hashpartitioning(ride_id" not in out._jdf.queryExecution().toString()
+    assert sorted(map(tuple, out.collect())) == [
+        ("deployments", 1, 1, 0, 1, 1, 0), ("pickups", 1, 1, 0, 1, 1, 0), ("rides", 3, 3, 2, 1, 1, 0)]
+
+
 def test_stored_partitions_are_well_compressed(spark, scratch):
     replace_partitions(spark.range(9).selectExpr("id", "id % 2 AS part"), scratch, "part", [0, 1])
     files = [f.rsplit("/", 1)[-1] for f in read_partitions(spark, scratch, "id long").inputFiles()]
