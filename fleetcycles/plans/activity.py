@@ -163,14 +163,14 @@ def lookup_responses(lookups: DataFrame, cycles: DataFrame, cycle_rides: DataFra
 # Queries over a data folder holding the raw feed tables and the lookup log.
 
 def _cycle_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cycles and published rides, each computed once for jobs that read them repeatedly."""
-    lab = stored_timeline(load_clean(spark, data_dir))
-    return stage(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab)
+    """Cycles, and what feeds show of their rides, each computed once for jobs that read them repeatedly."""
+    lab = stored_timeline(load_clean(spark, data_dir), stored=True, kept_without=["pickup_id", "cycle_qr_code", "time_ride_ended"])
+    return stage(cycles_from_labelled(lab)), cycle_rides_from_labelled(lab, ["deployment_id", *RIDE_ITEM_FIELDS])
 
 
 def _cycles_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles for jobs that read them a single time."""
-    return cycles_from_labelled(labelled_timeline(load_clean(spark, data_dir)))
+    return cycles_from_labelled(labelled_timeline(load_clean(spark, data_dir), stored=True))
 
 
 def activity_for(cycles: DataFrame, cycle_rides: DataFrame, vehicle: str | None = None,

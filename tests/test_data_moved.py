@@ -42,6 +42,12 @@ def test_reconciliation_groups_rows_by_id_once(spark, feeds):
         ("deployments", 1, 1, 0, 1, 1, 0), ("pickups", 1, 1, 0, 1, 1, 0), ("rides", 3, 3, 2, 1, 1, 0)]
 
 
+def test_lookup_tables_hold_only_what_feeds_show(spark, feeds):
+    _, rides = activity._cycle_tables(spark, feeds)
+    assert rides.columns == ["deployment_id", *activity.RIDE_ITEM_FIELDS]
+    assert [r.item_kind for r in activity.activity_lookup(spark, feeds).orderBy("position").collect()] == ["ride", "cycle"]
+
+
 def test_stored_partitions_are_well_compressed(spark, scratch):
     replace_partitions(spark.range(9).selectExpr("id", "id % 2 AS part"), scratch, "part", [0, 1])
     files = [f.rsplit("/", 1)[-1] for f in read_partitions(spark, scratch, "id long").inputFiles()]
