@@ -201,7 +201,7 @@ def store_for_lookup(cycles: DataFrame, cycle_rides: DataFrame, root: str) -> No
     run_id, folder = new_run(root)
     for name, order in LOOKUP_TABLES.items():
         rows = cycle_rides if name == "rides" else cycles.where(F.col(order[0]).isNotNull())
-        (rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        (rows.repartitionByRange(*order).sortWithinPartitions(*order).write.option("compression", "zstd")
          .option(f"parquet.bloom.filter.enabled#{order[0]}", True).parquet(f"{folder}/{name}"))
     commit_run(spark, root, run_id)
 
