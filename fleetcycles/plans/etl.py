@@ -74,7 +74,7 @@ def run_cycle_etl(spark: SparkSession, raw: dict[str, DataFrame], out_root: str)
             cached.append(checked.checked)
             write_json(checked.rejects, f"{folder}/{REJECT_FOLDERS[name]}")
             clean[name] = checked.clean
-        lab = labelled_timeline(clean).drop("last_deployment", "prev_boundary", "next_boundary").persist(StorageLevel.MEMORY_AND_DISK)
+        lab = labelled_timeline(clean, stored=True).drop("last_deployment", "prev_boundary", "next_boundary").persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(lab)
         write_csv(cycles_from_labelled(lab), f"{folder}/cycles")
         write_csv(cycle_rides_from_labelled(lab), f"{folder}/rides")

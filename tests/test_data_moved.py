@@ -29,6 +29,10 @@ def no_stored_input(monkeypatch):
     monkeypatch.setattr(ordered_scan, "stage", stage)
 
 
+def test_publishing_scans_cached_rows_without_storing_them(spark, feeds, no_stored_input):
+    assert [r.total_rides for r in etl.published_tables_reload(spark, feeds).collect()] == [1]
+
+
 def test_first_load_scans_its_changes_without_storing_them(spark, feeds, scratch, no_stored_input):
     root = f"{scratch}/table"
     incremental.refresh_cycles_table(spark, root, etl.raw_feeds(spark, feeds))
@@ -48,6 +52,18 @@ def test_lookup_tables_hold_only_what_feeds_show(spark, feeds):
     assert [r.item_kind for r in activity.activity_lookup(spark, feeds).orderBy("position").collect()] == ["ride", "cycle"]
 
 
+def test_latest_rows_are_found_with_one_shuffle_of_all_columns(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)   # as with large tables
+    try:
+        out = mark_latest(spark.range(100).selectExpr("id % 90 AS key", "id AS o", "id AS uid"), "key", ["o"], "uid")
+        assert sum(r._is_latest for r in out.collect()) == 90
+        assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_stored_partitions_are_well_compressed(spark, scratch):
     replace_partitions(spark.range(9).selectExpr("id", "id % 2 AS part"), scratch, "part", [0, 1])
     files = [f.rsplit("/", 1)[-1] for f in read_partitions(spark, scratch, "id long").inputFiles()]
