@@ -266,7 +266,7 @@ def summarize_anomalies(labelled: DataFrame) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str, with_position: bool = False):
     clean = load_clean(spark, data_dir)
-    return clean, labelled_timeline(clean, with_position=with_position)
+    return clean, labelled_timeline(clean, with_position=with_position, stored=True)
 
 
 def _shared_labelled(spark: SparkSession, data_dir: str):

@@ -157,7 +157,7 @@ def write_rides_by_place(rides: DataFrame, path: str, date_col: str) -> DataFram
     order = [date_col, "_place", "ride_id"]
     placed = rides.withColumns(curve).withColumn("_place", curve_position(list(curve))).drop(*curve)
     (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
-     .write.partitionBy(date_col).parquet(path))
+     .write.option("compression", "zstd").partitionBy(date_col).parquet(path))
     return rides.sparkSession.read.schema(rides.schema).parquet(path).select(rides.columns)
 
 

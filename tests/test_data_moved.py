@@ -29,6 +29,10 @@ def no_stored_input(monkeypatch):
     monkeypatch.setattr(ordered_scan, "stage", stage)
 
 
+def test_rides_by_start_date_scans_clean_rows_without_storing_them(spark, feeds, no_stored_input):
+    assert [r.ride_id for r in etl.rides_by_start_date(spark, feeds).collect()] == ["R1"]
+
+
 def test_publishing_scans_cached_rows_without_storing_them(spark, feeds, no_stored_input):
     assert [r.total_rides for r in etl.published_tables_reload(spark, feeds).collect()] == [1]
 
