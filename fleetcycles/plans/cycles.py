@@ -206,6 +206,33 @@ def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> Data
     }).select(*CYCLE_COLUMNS, *(["pickup_id"] if with_pickup else []))
 
 
+def cycles_from_clean(clean: dict[str, DataFrame], stored: bool = False) -> DataFrame:
+    """The cycles of ``cycles_from_labelled``, for jobs that need nothing else of the timeline.
+
+    A ride is kept in a cycle if the boundary before it is the cycle's deployment.  So only
+    the few boundaries are labelled, and rides are sorted once, without ids and positions.
+    ``stored`` is as in ``labelled_timeline``.
+    """
+    tasks = stored_timeline(clean | {"rides": clean["rides"].where(F.lit(False))}, stored=stored)
+    starts = (F.col("event_type") == "deployments") & (F.col("status") == "kept")
+    is_ride = F.col("type_rank") == TYPE_RANK["rides"]
+    events = merge_by_name([
+        tasks.select("vehicle_id", *ORDER, starts.alias("starts_cycle")),
+        ride_measures(clean["rides"]).select(
+            "vehicle_id", F.col("time_ride_start").alias("event_time"), F.lit(TYPE_RANK["rides"]).alias("type_rank"),
+            "gross_amount", "distance")])
+    boundary = Fill("boundary", F.when(~is_ride, F.struct(*ORDER, "starts_cycle")), BEFORE, inclusive=False)
+    scanned = ordered_scan(events.withColumn("_bucket", time_bucket("event_time", DEFAULT_BUCKET_SECONDS)),
+                           "vehicle_id", "_bucket", ORDER, [boundary], materialize_input=not stored)
+    totals = (scanned.where(is_ride & F.col("boundary.starts_cycle"))
+              .groupBy("vehicle_id", F.col("boundary.event_id").alias("deployment_id"))
+              .agg(F.count(F.lit(1)).alias("total_rides"), exact_sum("gross_amount").alias("total_amount"),
+                   exact_sum("distance").alias("total_distance")))
+    cycles = cycles_from_labelled(tasks).drop("total_rides", "total_amount", "total_distance")
+    return (cycles.join(totals, ["vehicle_id", "deployment_id"], "left")
+            .withColumn("total_rides", F.coalesce("total_rides", F.lit(0).cast("long"))).select(*CYCLE_COLUMNS))
+
+
 def cycle_rides_from_labelled(labelled: DataFrame, columns: Sequence[str] = CYCLE_RIDE_COLUMNS) -> DataFrame:
     """Every kept ride with its cycle ids, the closing pickup's QR code and distance, or just ``columns`` of these."""
     rides = labelled.where((F.col("status") == "kept") & (F.col("event_type") == "rides"))

@@ -67,9 +67,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _version() -> str:
+    """A new name; names sort in the order they are made."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run(root: str) -> tuple[str, str]:
     """(run id, folder) for a new run; ids sort in start order."""
-    run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run_id = _version()
     return run_id, f"{root.rstrip('/')}/{RUNS}/{run_id}"
 
 
@@ -110,12 +115,21 @@ def replace_partitions(content: DataFrame, root: str, column: str, values: Itera
     Rows are clustered by partition first, a large one over several tasks;
     ``cluster=False`` saves that for content of a single partition.
     """
-    spark = content.sparkSession
+    publish_partitions(content.sparkSession, root, write_partitions(content, root, column, cluster), column, values)
+
+
+def write_partitions(content: DataFrame, root: str, column: str, cluster: bool = True) -> dict[str, str]:
+    """Store ``content`` beside the table at ``root``, unseen by its readers; returns the version folder of each partition."""
     content = content.hint("rebalance", column) if cluster else content
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _version()
     content.write.option("compression", "zstd").partitionBy(column).parquet(f"{root}/parts/version={version}")
-    fs, p = _fs(spark, f"{root}/parts/version={version}")
-    new = {s.getPath().getName(): version for s in fs.listStatus(p) if s.isDirectory()}
+    fs, p = _fs(content.sparkSession, f"{root}/parts/version={version}")
+    return {s.getPath().getName(): version for s in fs.listStatus(p) if s.isDirectory()}
+
+
+def publish_partitions(spark: SparkSession, root: str, new: dict[str, str], column: str, values: Iterable) -> None:
+    """Make written partitions visible at once, in place of those of the same name and those named in ``values``."""
+    version = _version()
     gone = {f"{column}={v}" for v in values}
     live = {k: v for k, v in live_partitions(spark, root).items() if k not in gone} | new
     fs, part = _fs(spark, f"{root}/manifests/{version}.part")
@@ -126,12 +140,14 @@ def replace_partitions(content: DataFrame, root: str, column: str, values: Itera
 
 
 def read_partitions(spark: SparkSession, root: str, schema: str | StructType,
-                    wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+                    wanted: Callable[[str], bool] = lambda _: True, written: dict[str, str] | None = None) -> DataFrame:
     """The table at ``root`` as of its newest manifest; no rows if there is none.
 
-    Only partitions whose name (``column=value``) is ``wanted`` are read.
+    Only partitions whose name (``column=value``) is ``wanted`` are read.  With
+    ``written``, these partitions are read instead, visible to others or not.
     """
-    paths = [f"{root}/parts/version={v}/{k}" for k, v in live_partitions(spark, root).items() if wanted(k)]
+    parts = live_partitions(spark, root) if written is None else written
+    paths = [f"{root}/parts/version={v}/{k}" for k, v in parts.items() if wanted(k)]
     if not paths:
         return spark.createDataFrame([], schema).where(F.lit(False))   # known to be empty, so joins with it are left out
     names = spark.createDataFrame([], schema).columns

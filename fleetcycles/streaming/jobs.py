@@ -253,7 +253,7 @@ def cycle_stream(spark: SparkSession, sources: dict[str, str], root: str,
             emit_closed(spark, root, batch_id, F.col("time_cycle_ended") < mark(now))
         others = found.vehicles.withColumn(SLICE, F.lit(VEHICLES)).unionByName(
             progress_row(spark, batch_id, now), allowMissingColumns=True)
-        store_changes(spark, root, found.changes, others, [VEHICLES, PROGRESS])
+        store_changes(spark, root, found.changes, others, [VEHICLES, PROGRESS], found.written)
 
     _run(stream, root, each)
 

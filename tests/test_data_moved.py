@@ -43,6 +43,23 @@ def test_first_load_scans_its_changes_without_storing_them(spark, feeds, scratch
     assert [r.total_rides for r in incremental.stored_cycles(spark, root).collect()] == [1]
 
 
+def test_first_load_writes_its_rows_once(spark, feeds, scratch, monkeypatch):
+    staged, stage = [], incremental.stage
+    monkeypatch.setattr(incremental, "stage", lambda df: staged.append(df.columns) or stage(df))
+    root = f"{scratch}/table"
+    incremental.refresh_cycles_table(spark, root, etl.raw_feeds(spark, feeds))
+    assert staged == [incremental.CYCLE_COLUMNS]
+    events = incremental.stored_events(spark, root, lambda name: name != incremental.VEHICLES)
+    assert sorted(r[0] for r in events.selectExpr("coalesce(ride_id, task_id)").collect()) == ["D1", "P1", "R1"]
+
+
+def test_only_rows_with_repeated_ids_are_compared(spark):
+    old, new = (spark.createDataFrame([(i,) for i in ids], "id string") for ids in ("ab", "bccd"))
+    marked = incremental.mark_repeated([old, new], "id")
+    assert [sorted(map(tuple, df.collect())) for df in marked] == [
+        [("a", False), ("b", True)], [("b", True), ("c", True), ("c", True), ("d", False)]]
+
+
 def test_reconciliation_groups_rows_by_id_once(spark, feeds):
     out = reports.etl_reconciliation(spark, feeds)
     assert "hashpartitioning(ride_id" not in out._jdf.queryExecution().toString()
