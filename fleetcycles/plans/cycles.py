@@ -181,6 +181,14 @@ def stored_timeline(clean: dict[str, DataFrame], stored: bool = False, kept_with
     return _with_distance(stage(lab.drop("last_deployment", "prev_boundary", "next_boundary", "distance")))
 
 
+def _with_durations(cycles: DataFrame) -> DataFrame:
+    return cycles.withColumns({
+        "cycle_duration": diff_seconds("time_cycle_started", "time_cycle_ended"),
+        "deployment_duration": diff_seconds("time_deployment_created", "time_cycle_started"),
+        "pickup_duration": diff_seconds("time_cycle_ended", "time_pickup_done"),
+    })
+
+
 def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> DataFrame:
     """One row per kept deployment with ride count, revenue, distance and durations.
 
@@ -199,38 +207,39 @@ def cycles_from_labelled(labelled: DataFrame, with_pickup: bool = False) -> Data
         exact_sum("gross_amount").alias("total_amount"),
         exact_sum("distance").alias("total_distance"),
     )
-    return agg.withColumns({
-        "cycle_duration": diff_seconds("time_cycle_started", "time_cycle_ended"),
-        "deployment_duration": diff_seconds("time_deployment_created", "time_cycle_started"),
-        "pickup_duration": diff_seconds("time_cycle_ended", "time_pickup_done"),
-    }).select(*CYCLE_COLUMNS, *(["pickup_id"] if with_pickup else []))
+    return _with_durations(agg).select(*CYCLE_COLUMNS, *(["pickup_id"] if with_pickup else []))
 
 
 def cycles_from_clean(clean: dict[str, DataFrame], stored: bool = False) -> DataFrame:
     """The cycles of ``cycles_from_labelled``, for jobs that need nothing else of the timeline.
 
-    A ride is kept in a cycle if the boundary before it is the cycle's deployment.  So only
-    the few boundaries are labelled, and rides are sorted once, without ids and positions.
+    All that happens to a deployment follows from the boundary before each event: its rides
+    and its pickup have it there, and so has the deployment that supersedes it.  So events are
+    scanned once, in one direction, and rides are moved without ids and positions.
     ``stored`` is as in ``labelled_timeline``.
     """
-    tasks = stored_timeline(clean | {"rides": clean["rides"].where(F.lit(False))}, stored=stored)
-    starts = (F.col("event_type") == "deployments") & (F.col("status") == "kept")
-    is_ride = F.col("type_rank") == TYPE_RANK["rides"]
-    events = merge_by_name([
-        tasks.select("vehicle_id", *ORDER, starts.alias("starts_cycle")),
-        ride_measures(clean["rides"]).select(
-            "vehicle_id", F.col("time_ride_start").alias("event_time"), F.lit(TYPE_RANK["rides"]).alias("type_rank"),
-            "gross_amount", "distance")])
-    boundary = Fill("boundary", F.when(~is_ride, F.struct(*ORDER, "starts_cycle")), BEFORE, inclusive=False)
+    is_d, is_r, is_p = [F.col("type_rank") == TYPE_RANK[t] for t in ("deployments", "rides", "pickups")]
+    events = _with_distance(build_timeline(clean["deployments"], clean["pickups"], clean["rides"])).select(
+        "vehicle_id", "event_time", "type_rank", F.when(~is_r, F.col("event_id")).alias("event_id"),
+        "time_deployment_created", "qr_code", "time_pickup_done", "gross_amount", "distance")
+    boundary = Fill("boundary", F.when(~is_r, F.struct(*ORDER)), BEFORE, inclusive=False)
     scanned = ordered_scan(events.withColumn("_bucket", time_bucket("event_time", DEFAULT_BUCKET_SECONDS)),
                            "vehicle_id", "_bucket", ORDER, [boundary], materialize_input=not stored)
-    totals = (scanned.where(is_ride & F.col("boundary.starts_cycle"))
-              .groupBy("vehicle_id", F.col("boundary.event_id").alias("deployment_id"))
-              .agg(F.count(F.lit(1)).alias("total_rides"), exact_sum("gross_amount").alias("total_amount"),
-                   exact_sum("distance").alias("total_distance")))
-    cycles = cycles_from_labelled(tasks).drop("total_rides", "total_amount", "total_distance")
-    return (cycles.join(totals, ["vehicle_id", "deployment_id"], "left")
-            .withColumn("total_rides", F.coalesce("total_rides", F.lit(0).cast("long"))).select(*CYCLE_COLUMNS))
+    # A deployment counts for itself and for the one right before it, any other event only for the latter.
+    own = F.when(is_d, F.struct("event_id", "event_time", F.lit(False).alias("superseded")))
+    before = F.when(F.col("boundary.type_rank") == TYPE_RANK["deployments"],
+                    F.struct("boundary.event_id", "boundary.event_time", is_d.alias("superseded")))
+    agg = scanned.withColumn("start", F.explode(F.array_compact(F.array(own, before)))).groupBy(
+        "vehicle_id", F.col("start.event_id").alias("deployment_id"), F.col("start.event_time").alias("time_cycle_started")).agg(
+        F.max("qr_code").alias("qr_code"),
+        F.max("time_deployment_created").alias("time_deployment_created"),
+        F.max(F.when(is_p, F.col("event_time"))).alias("time_cycle_ended"),
+        F.max("time_pickup_done").alias("time_pickup_done"),
+        F.count_if(is_r).alias("total_rides"),
+        exact_sum("gross_amount").alias("total_amount"),
+        exact_sum("distance").alias("total_distance"),
+        F.bool_or("start.superseded").alias("superseded"))
+    return _with_durations(agg.where(~F.col("superseded"))).select(*CYCLE_COLUMNS)
 
 
 def cycle_rides_from_labelled(labelled: DataFrame, columns: Sequence[str] = CYCLE_RIDE_COLUMNS) -> DataFrame:

@@ -4,9 +4,10 @@ import pytest
 
 from fleetcycles.operators import ordered_scan
 from fleetcycles.operators.quality import mark_latest
-from fleetcycles.plans import activity, etl, incremental, reports
+from fleetcycles.plans import activity, cycles, etl, incremental, reports
 from fleetcycles.sources.feeds import FEEDS
 from fleetcycles.sources.sinks import read_partitions, replace_partitions
+from helpers import feeds_from_events, parse_history
 
 
 @pytest.fixture()
@@ -53,6 +54,17 @@ def test_first_load_writes_its_rows_once(spark, feeds, scratch, monkeypatch):
     assert sorted(r[0] for r in events.selectExpr("coalesce(ride_id, task_id)").collect()) == ["D1", "P1", "R1"]
 
 
+def test_cycles_come_from_one_scan_of_the_events(spark, monkeypatch):
+    events = parse_history("r0 P0 D1 r1=P1 r2 P2 D2 r3 D3=r4 r5 D4=P4 D5=D6 r6") + parse_history("D7 P7=r7 D8 r8 r9", "V2", 9000)
+    clean = feeds_from_events(spark, events)
+    want = cycles.cycles_from_labelled(cycles.labelled_timeline(clean, stored=True)).collect()
+    scans, scan = [], cycles.ordered_scan
+    monkeypatch.setattr(cycles, "ordered_scan", lambda *args, **options: scans.append(args) or scan(*args, **options))
+    got = cycles.cycles_from_clean(clean, stored=True).collect()
+    assert sorted(got, key=str) == sorted(want, key=str) and len(scans) == 1
+    assert {r.deployment_id: r.total_rides for r in got} == {"D1": 1, "D4": 0, "D6": 1, "D7": 1, "D8": 2}
+
+
 def test_only_rows_with_repeated_ids_are_compared(spark):
     old, new = (spark.createDataFrame([(i,) for i in ids], "id string") for ids in ("ab", "bccd"))
     marked = incremental.mark_repeated([old, new], "id")
